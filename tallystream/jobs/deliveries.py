@@ -22,8 +22,7 @@ from tallystream.sources.tables import read_table
 def refresh_features(spark: SparkSession, history: str, deliveries: str, output: str) -> DataFrame:
     """Merge deliveries into the stored feature table, correcting the means that late rows change."""
     table = FeatureTable(spark, output)
-    for label, batch in _batches(spark, history, deliveries):
-        table.merge(label, batch)
+    table.merge(dict(_batches(spark, history, deliveries)))
     return table.read()
 
 

@@ -1,61 +1,102 @@
-"""A stored feature table that takes in deliveries without being rewritten.
+"""A stored feature table that takes in deliveries without being rebuilt.
 
 A late transaction changes the mean of every row of its user from its own time on. A delivery
-therefore writes its own rows and just those *restated* ones; everything earlier enters as one
-total per user. Readers drop the rows that a later batch has restated, and every so often the
-batches are compacted into one.
+therefore sorts and writes only its own rows and those *restated* ones. The user's earlier rows enter
+as one total, and other users play no part. Readers drop the rows that a later batch has restated,
+and every so often the batches are compacted into one.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.operators.reuse import cached
-from tallystream.operators.skew import lookup
-from tallystream.plans.features import FEATURES, TIME, USER, add_features, continue_features, user_totals
+from tallystream.operators.lookup import lookup
+from tallystream.operators.reuse import cached, materialize
+from tallystream.operators.running import SUM, Running, with_running
+from tallystream.plans.features import (
+    AMOUNT,
+    FEATURES,
+    TIME,
+    USER,
+    add_features,
+    as_totals,
+    feature_columns,
+    user_totals,
+)
 from tallystream.sources.commits import COMMIT, BatchTable
 
+_BATCHES_PER_SORT = 8
+_TIME_NULLS_FIRST = f"coalesce({TIME}, TIMESTAMP_NTZ '-9999-01-01 00:00:00')"
+
 
 class FeatureTable:
     """Transactions with their features, always equal to a full rebuild over everything merged so far."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._batches = BatchTable(spark, path)
-
-    def merge(self, label: str, transactions: DataFrame) -> None:
-        """Add transactions of any age, unless a batch with this label is in already."""
-        if label in self._batches:
-            return
-        new = transactions.withColumn("restated", F.lit(False))
-        if not self._batches.exists():
-            self._batches.append(label, add_features(new))
-            return
-
-        # Wrapped in a struct, a null time compares as the earliest of all.
-        time = F.struct(TIME)
-        earliest = transactions.groupBy(USER).agg(F.min(time).alias("_earliest"))
-        stored = self._batches.read().where("NOT restated").drop(*FEATURES)
-        of_same_users = lookup(stored, earliest, [USER], "inner")
-        reached = time >= F.col("_earliest")
-        restated = of_same_users.where(reached).drop("_earliest").withColumn("restated", F.lit(True))
-        with (
-            cached(new.unionByName(restated)) as changed,
-            cached(user_totals(of_same_users.where(~reached))) as unchanged,
-        ):
-            self._batches.append(label, continue_features(changed, unchanged))
-        self._batches.compact(lambda: self.read().withColumn("restated", F.lit(False)))
+        self._batches = BatchTable(spark, path, partition_by=["restated"])
+
+    def merge(self, batches: Mapping[str, DataFrame]) -> None:
+        """Commit labelled batches of transactions one at a time, in order, skipping those that are in already."""
+        waiting = [label for label in batches if label not in self._batches]
+        if waiting and not self._batches.exists():
+            first = waiting.pop(0)
+            self._batches.append(first, _as_first_written(add_features(batches[first])))
+        for start in range(0, len(waiting), _BATCHES_PER_SORT):
+            self._merge_in_one_sort({label: batches[label] for label in waiting[start : start + _BATCHES_PER_SORT]})
 
     def read(self) -> DataFrame:
         """Every transaction once, with its current features."""
         rows = self._batches.read_with_commit()
-        time = F.struct(TIME)
-        # A user has one entry per live batch at most, and compaction keeps those few.
-        restatements = (
+        earlier_commits = F.expr(f"sequence({self._batches.oldest_commit}L, {COMMIT} - 1)")
+        outdated = (
             rows.where("restated")
             .groupBy(USER, COMMIT)
-            .agg(F.min(time).alias("since"))
-            .groupBy(USER)
-            .agg(F.collect_list(F.struct(COMMIT, "since")).alias("_restatements"))
+            .agg(F.expr(f"min({_TIME_NULLS_FIRST}) AS _outdated_from"))
+            .withColumn(COMMIT, F.explode(earlier_commits))
+            .groupBy(USER, COMMIT)
+            .agg(F.min("_outdated_from").alias("_outdated_from"))
+        )
+        return (
+            lookup(rows, materialize(outdated, "outdated"), [USER, COMMIT])
+            .where(f"_outdated_from IS NULL OR {_TIME_NULLS_FIRST} < _outdated_from")
+            .drop(COMMIT, "restated", "_outdated_from")
         )
-        outdated = F.exists("_restatements", lambda later: (later[COMMIT] > F.col(COMMIT)) & (later["since"] <= time))
-        current = lookup(rows, restatements, [USER]).where(~outdated.eqNullSafe(True))
-        return current.drop(COMMIT, "restated", "_restatements")
+
+    def _merge_in_one_sort(self, batches: Mapping[str, DataFrame]) -> None:
+        """Waiting batches share a sort: it yields each row's totals after every step, and each step is committed."""
+        stepped = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(batches.values(), 1))
+        new = reduce(DataFrame.unionByName, stepped)
+        totals = {
+            f"_{name}_{step}": Running(SUM, F.expr(f"if(_step <= {step}, amount_{name}, 0)"))
+            for step in range(len(batches) + 1)
+            for name in ("count", "sum")
+        }
+        with (
+            cached(self._with_stored_context(new)) as rows,
+            cached(with_running(rows, [USER], [TIME], totals).where("_is_row")) as running,
+        ):
+            for step, (label, batch) in enumerate(batches.items(), 1):
+                changed = running.where(f"_step = {step} OR _step < {step} AND _count_{step} > _count_{step - 1}")
+                features = feature_columns(F.col(AMOUNT), F.try_divide(f"_sum_{step}", f"_count_{step}"))
+                restated = F.expr(f"_step < {step} AS restated")
+                self._batches.append(label, changed.withColumns(features).select(*batch.columns, *FEATURES, restated))
+                self._batches.compact(lambda: _as_first_written(self.read()))
+
+    def _with_stored_context(self, new: DataFrame) -> DataFrame:
+        """The new rows, the stored rows that they can change, and a total per user of those before."""
+        earliest = materialize(new.groupBy(USER).agg(F.expr(f"min({_TIME_NULLS_FIRST}) AS _earliest")), "earliest")
+        stored = self._batches.read().where("NOT restated").drop("restated", *FEATURES)
+        of_same_users = lookup(stored, earliest, [USER], "inner")
+        is_reached = F.expr(f"{_TIME_NULLS_FIRST} >= _earliest")
+        rows = new.unionByName(of_same_users.where(is_reached).drop("_earliest"), allowMissingColumns=True)
+        return (
+            rows.withColumns({**as_totals(), "_is_row": F.lit(True)})
+            .unionByName(user_totals(of_same_users.where(~is_reached)), allowMissingColumns=True)
+            .fillna({"_step": 0})
+        )
+
+
+def _as_first_written(featured: DataFrame) -> DataFrame:
+    return featured.withColumn("restated", F.lit(False))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.values import is_finite, log_amount
 from tallystream.jobs.timing import timed
+from tallystream.operators.lookup import lookup
 from tallystream.operators.reuse import cached
-from tallystream.operators.skew import lookup
 from tallystream.plans.features import AMOUNT, CATEGORY, USER
 from tallystream.schemas import TRANSACTIONS
 from tallystream.sources.folders import require_separate

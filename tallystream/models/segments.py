@@ -56,15 +56,16 @@ def fit_centres(profiles: DataFrame, segments: int = 4, tolerance: float = 0.01,
     There are fewer than ``segments`` only if there are fewer distinct profiles.
     """
     users = profiles.count()
-    centres = _centres_of(_describe(_equal_groups(profiles, users, segments)), segments)
+    candidate, centres = None, _centres_of(_describe(_equal_groups(profiles, users, segments)), segments)
     for _ in range(max_steps):
-        groups = _describe(profiles.withColumn("nearest", _nearest(centres)).select("*", "nearest.*"))
-        moved_to = _centres_of(groups, segments)
-        if len(groups) == len(centres) == len(moved_to):
-            moving = profiles.where(_nearest(centres)["segment"] != _nearest(moved_to)["segment"]).count()
-            if moving <= tolerance * users:
-                break
-        centres = moved_to
+        placed = profiles.withColumns({"now": _nearest(centres), "before": _nearest(candidate or centres)})
+        groups = _describe(placed.selectExpr(*PROFILE, "now.*", "now.segment != before.segment AS moved"))
+        if not groups or (candidate and sum(group.moved for group in groups) <= tolerance * users):
+            return candidate or centres
+        following = _centres_of(groups, segments)
+        # Centres can only be the answer if none is unused and the next step adds none.
+        candidate = centres if len(groups) == len(centres) == len(following) else None
+        centres = following
     return centres
 
 
@@ -85,11 +86,11 @@ def _nearest(centres: Centres) -> Column:
     if not centres:
         return F.lit(None).cast("struct<distance: double, segment: int>")
 
-    def candidate(segment: int, centre: Sequence[float]) -> str:
+    def choice(segment: int, centre: Sequence[float]) -> str:
         distance = " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(PROFILE, centre))
         return f"struct({distance} AS distance, {segment} AS segment)"
 
-    return F.array_min(F.array(*(F.expr(candidate(*entry)) for entry in enumerate(centres))))
+    return F.expr(f"array_min(array({', '.join(choice(*entry) for entry in enumerate(centres))}))")
 
 
 def _equal_groups(profiles: DataFrame, users: int, segments: int) -> DataFrame:
@@ -98,14 +99,14 @@ def _equal_groups(profiles: DataFrame, users: int, segments: int) -> DataFrame:
     ranked = with_running(profiles, [], [PROFILE[0], USER], {"rank": Running(COUNT, F.lit(1))})
     before = F.col("rank") - 1
     group = F.greatest(F.floor(before / (size + 1)), F.floor((before - larger) / max(size, 1)))
-    return ranked.withColumns({"segment": group, "distance": F.lit(0.0)})
+    return ranked.withColumns({"segment": group, "distance": F.lit(0.0), "moved": F.lit(False)})
 
 
 def _describe(assigned: DataFrame) -> list[Row]:
-    """Per segment that has users, their mean and the one furthest from its centre."""
-    mean = F.array(*(F.avg(name) for name in PROFILE)).alias("mean")
-    furthest = F.max(F.struct("distance", *PROFILE)).alias("furthest")
-    return sorted(assigned.groupBy("segment").agg(mean, furthest).collect())
+    """Per segment that has users: their mean, the one furthest from its centre, and how many just moved in."""
+    mean = f"array({', '.join(f'avg({name})' for name in PROFILE)}) AS mean"
+    furthest = f"max(struct(distance, {', '.join(PROFILE)})) AS furthest"
+    return sorted(assigned.groupBy("segment").agg(*map(F.expr, (mean, furthest, "count_if(moved) AS moved"))).collect())
 
 
 def _centres_of(groups: Sequence[Row], segments: int) -> Centres:

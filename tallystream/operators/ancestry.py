@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallystream.operators.lookup import lookup
 from tallystream.operators.reuse import materialize
-from tallystream.operators.skew import lookup
 
 
 def with_roots(rows: DataFrame, node: str, parent: str) -> DataFrame:

@@ -6,20 +6,18 @@ aggregate. A hot group is first cut into slices by value (see ``skew``). Countin
 which few hold a wanted rank; only those are shuffled and sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.operators.skew import (
+    IS_TIE_SLICE,
+    IS_UNSLICED,
+    KEY_OF_SLICE,
     SLICE,
-    UNSLICED,
     broadcast_per_slice,
-    is_tie_slice,
-    key_of_slice,
     slice_hot_keys,
 )
 
@@ -42,66 +40,65 @@ def aggregate_with_percentiles(
     exact = {name: Decimal(str(fraction)) for name, fraction in fractions.items()}
     if not exact or not all(0 <= fraction <= 1 for fraction in exact.values()):
         raise ValueError(f"need at least one fraction, each from 0 to 1, got {dict(fractions)}")
-    copies = F.when(F.col(value).isNotNull(), F.col(weight) if weight else 1).otherwise(0)
+    groups, measure = [f"`{key}`" for key in keys], f"`{value}`"
+    copies = f"if({measure} IS NULL, 0, {f'`{weight}`' if weight else 1})"
     sliced = slice_hot_keys(rows, keys, [value])
     if sliced is None:
-        ranked = _ranked(rows, keys, value, copies)
+        ranked = _ranked(rows, groups, measure, copies)
     else:
-        ranked = _ranked_in_slices(sliced, keys, value, copies, list(exact.values()))
-    picks = (_percentile(F.col(value), fraction).alias(name) for name, fraction in exact.items())
+        ranked = _ranked_in_slices(sliced, groups, measure, copies, exact.values())
+    picks = (F.expr(f"{_percentile(measure, fraction)} AS `{name}`") for name, fraction in exact.items())
     return ranked.groupBy(*keys).agg(*aggregates, *picks)
 
 
-def _ranked(rows: DataFrame, groups: Sequence[Column | str], order: str, copies: Column) -> DataFrame:
+def _ranked(rows: DataFrame, groups: Sequence[str], order: str, copies: str) -> DataFrame:
     """Add ``_through``, the number of values up to and with this row, and ``_size``, that of its group."""
-    ordered = Window.partitionBy(*groups).orderBy(order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns({"_through": F.sum(copies).over(so_far), "_size": F.sum(copies).over(whole)})
+    ordered = f"PARTITION BY {', '.join(groups)} ORDER BY {order}"
+    return rows.selectExpr(
+        "*",
+        f"sum({copies}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _through",
+        f"sum({copies}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _size",
+    )
 
 
 def _ranked_in_slices(
-    sliced: DataFrame, keys: Sequence[str], value: str, copies: Column, fractions: Sequence[Decimal]
+    sliced: DataFrame, groups: Sequence[str], measure: str, copies: str, fractions: Iterable[Decimal]
 ) -> DataFrame:
-    """Like ``_ranked``, but rows of a slice whose order can't matter all get the slice's last rank."""
-    counts = sliced.groupBy(SLICE).agg(F.sum(copies).alias("_values"))
-    through = F.col("_through")
-    before = through - F.col("_values")
-    holds_a_rank = reduce(
-        or_, (_reaches_lower(through, fraction) & ~_reaches_upper(before, fraction) for fraction in fractions)
+    """Like ``_ranked``, but the rows of a slice whose order can't matter all get the slice's last rank."""
+    counts = sliced.groupBy(SLICE).agg(F.expr(f"sum({copies}) AS _values"))
+    holds_a_rank = " OR ".join(
+        f"{_reaches_lower('_through', fraction)} AND NOT {_reaches_upper('(_through - _values)', fraction)}"
+        for fraction in fractions
     )
-    unsliced = F.col(SLICE) == UNSLICED
-    slices = _ranked(counts, [key_of_slice()], SLICE, F.col("_values")).select(
+    slices = _ranked(counts, [KEY_OF_SLICE], SLICE, "_values").selectExpr(
         SLICE,
-        before.alias("_slice_before"),
-        through.alias("_slice_through"),
-        F.when(~unsliced, F.col("_size")).alias("_key_size"),
-        (unsliced | (holds_a_rank & ~is_tie_slice())).alias("_needs_sort"),
+        "_through - _values AS _slice_before",
+        "_through AS _slice_through",
+        f"if({IS_UNSLICED}, NULL, _size) AS _key_size",
+        f"{IS_UNSLICED} OR ({holds_a_rank}) AND NOT {IS_TIE_SLICE} AS _needs_sort",
     )
     placed = sliced.join(broadcast_per_slice(slices), SLICE)
-    by_row = _ranked(placed.where("_needs_sort"), [*keys, SLICE], value, copies).withColumns(
-        {"_through": F.col("_slice_before") + through, "_size": F.coalesce("_key_size", "_size")}
-    )
-    by_slice = placed.where("NOT _needs_sort").withColumns(
-        {"_through": F.col("_slice_through"), "_size": F.col("_key_size")}
+    by_row = _ranked(placed.where("_needs_sort"), [*groups, SLICE], measure, copies).withColumns(
+        {"_through": F.expr("_slice_before + _through"), "_size": F.expr("coalesce(_key_size, _size)")}
     )
+    by_slice = placed.where("NOT _needs_sort").selectExpr("*", "_slice_through AS _through", "_key_size AS _size")
     return by_row.unionByName(by_slice)
 
 
-def _reaches_lower(values: Column, fraction: Decimal) -> Column:
+def _reaches_lower(values: str, fraction: Decimal) -> str:
     """Whether the smallest ``values`` of a group include the one at or below the wanted rank."""
     numerator, denominator = fraction.as_integer_ratio()
-    return values * denominator > (F.col("_size") - 1) * numerator
+    return f"({values} * {denominator} > (_size - 1) * {numerator})"
 
 
-def _reaches_upper(values: Column, fraction: Decimal) -> Column:
+def _reaches_upper(values: str, fraction: Decimal) -> str:
     """Whether the smallest ``values`` of a group include the one at or above the wanted rank."""
     numerator, denominator = fraction.as_integer_ratio()
-    return (values - 1) * denominator >= (F.col("_size") - 1) * numerator
+    return f"(({values} - 1) * {denominator} >= (_size - 1) * {numerator})"
 
 
-def _percentile(value: Column, fraction: Decimal) -> Column:
-    lower = F.min(F.when(_reaches_lower(F.col("_through"), fraction), value))
-    upper = F.min(F.when(_reaches_upper(F.col("_through"), fraction), value))
-    past_lower = (F.max("_size") - 1) * F.lit(fraction) % 1
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * past_lower)
+def _percentile(measure: str, fraction: Decimal) -> str:
+    lower = f"min({measure}) FILTER (WHERE {_reaches_lower('_through', fraction)})"
+    upper = f"min({measure}) FILTER (WHERE {_reaches_upper('_through', fraction)})"
+    past_lower = f"((max(_size) - 1) * {fraction:f}BD % 1)"
+    return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {past_lower})"

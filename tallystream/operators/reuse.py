@@ -1,9 +1,10 @@
-"""Two ways to compute a DataFrame once and read it several times. Both survive lost executors."""
+"""Ways to compute something once and use it several times. All survive lost executors."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallystream.sources.folders import scratch_path
 from tallystream.sources.tables import replace_table
@@ -20,9 +21,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Lost partitions are computed again."""
+    """Keep ``rows`` on the executors during the block. Lost partitions are computed again.
+
+    What the caller has cached already stays cached.
+    """
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def with_fields_once(rows: DataFrame, fields: Column) -> DataFrame:
+    """Add the fields of an expensive struct as columns that later filters read rather than compute again.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, once for
+    each use. It can't push one below the generator that makes the column.
+    """
+    return rows.withColumn("_fields", fields).selectExpr("*", "inline(array(_fields))").drop("_fields")

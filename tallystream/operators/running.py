@@ -13,7 +13,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.operators.skew import SLICE, broadcast_per_slice, is_tie_slice, key_of_slice, slice_hot_keys
+from tallystream.operators.skew import IS_TIE_SLICE, KEY_OF_SLICE, SLICE, broadcast_per_slice, slice_hot_keys
 
 Scope = Callable[[Column], Column]
 
@@ -107,7 +107,7 @@ def with_running(
         result = _within_groups(rows, groups, order, totals, sort_output)
     else:
         # A tie slice takes its whole answer from the summaries, so its rows may go anywhere.
-        salted = sliced.withColumn("_salt", F.when(is_tie_slice(), F.spark_partition_id()).otherwise(0))
+        salted = sliced.withColumn("_salt", F.expr(f"if({IS_TIE_SLICE}, spark_partition_id(), 0)"))
         groups, helpers = [*keys, SLICE, "_salt"], [SLICE, "_salt", *map(_carried, totals)]
         result = (
             _within_groups(salted, groups, order, totals, sort_output)
@@ -146,14 +146,13 @@ def _from_other_slices(sliced: DataFrame, totals: Mapping[str, Running]) -> Data
     parts = sliced.groupBy(SLICE).agg(
         *(total.fold.of_values(total.value, lambda whole: whole).alias(name) for name, total in totals.items())
     )
+    scopes = {span: _over([F.expr(KEY_OF_SLICE)], [SLICE], span) for span in Span}
 
     def outside(name: str, total: Running) -> Column:
-        def across(span: Span) -> Column:
-            return total.fold.of_parts(F.col(name), _over([key_of_slice()], [SLICE], span))
-
-        if total.span is Span.THROUGH:
-            return F.when(is_tie_slice(), across(Span.THROUGH)).otherwise(across(Span.BEFORE))
-        return across(total.span)
+        in_span = total.fold.of_parts(F.col(name), scopes[total.span])
+        if total.span is not Span.THROUGH:
+            return in_span
+        return F.when(F.expr(IS_TIE_SLICE), in_span).otherwise(total.fold.of_parts(F.col(name), scopes[Span.BEFORE]))
 
     carried = (outside(name, total).alias(_carried(name)) for name, total in totals.items())
     return broadcast_per_slice(parts.select(SLICE, *carried))
@@ -163,7 +162,7 @@ def _combined(name: str, fold: Fold) -> Column:
     outside, inside = F.col(_carried(name)), F.col(name)
     return (
         F.when(outside.isNull(), inside)
-        .when(is_tie_slice() | inside.isNull(), outside)
+        .when(F.expr(IS_TIE_SLICE) | inside.isNull(), outside)
         .otherwise(fold.of_two(outside, inside))
     )
 

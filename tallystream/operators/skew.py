@@ -1,10 +1,10 @@
-"""Finding the keys that are too large for one task, and splitting them.
+"""Finding the keys that are too large for one task, and cutting them into slices.
 
-A key is *hot* if it holds more rows than a *slice*: a quarter of an even share of a shuffle, and
-never less than ``spark.tallystream.minSliceRows``. Hot keys and the places at which to cut them
-come from a sample of fixed size. The sample decides only where rows go, never what they add up
-to. At most about ``MAX_SLICES`` keys and cuts can come out of it however large the input is, which
-is what makes them safe to broadcast.
+A key is *hot* if it holds more rows than a *slice*. A slice has ``spark.tallystream.minSliceRows``
+rows, or more once that would make over ``MAX_SLICES`` of them. Hot keys and the places at which to
+cut them come from a sample of bounded size. The sample decides only where rows go, never what they
+add up to. About ``MAX_SLICES`` keys and cuts at most can come out of it, however large the input
+is, which is what makes them safe to broadcast.
 
 The functions here read their input (a count, then the sampled columns) before they return. Hand
 them a table or a cached DataFrame rather than an expensive plan.
@@ -13,28 +13,21 @@ them a table or a cached DataFrame rather than an expensive plan.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.session import shuffle_partitions
+from tallystream.session import MIN_SLICE_ROWS
 
-MIN_SLICE_ROWS_SETTING = "spark.tallystream.minSliceRows"
 MAX_SLICES = 65_536
 
 SLICE = "_slice"
-UNSLICED = -1
+# SQL about a row's slice: whether its key was left whole, whether all rows of the slice are equal
+# in the order and so need no sorting, and a number that the slices of one hot key share.
+IS_UNSLICED = f"({SLICE} = -1)"
+IS_TIE_SLICE = f"({SLICE} % 2 = 0)"
+KEY_OF_SLICE = f"shiftright({SLICE}, 32)"
 
-_DEFAULT_MIN_SLICE_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_SLOT_BITS = 32
-
-
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null keys equal each other, as they do in a ``groupBy``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -46,35 +39,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if sampled is None:
         return None
     sample, per_slice = sampled
-    sizes = sample.groupBy(*keys).agg(F.floor(F.count("*") / per_slice).alias("_slices"))
-    hot = sizes.where(F.col("_slices") > 0).toArrow()
+    sizes = sample.groupBy(*keys).agg(F.expr(f"count(*) div {per_slice} AS _slices"))
+    hot = sizes.where("_slices > 0").toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key. Null keys equal each other.
-
-    Spark broadcasts the table if it measures it as small. For when it doesn't, the rows of each hot
-    key are salted over several tasks, and the key's table row is copied to each of them.
-    """
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return join_on(rows, table, keys, how)
-    last_salt = F.coalesce("_slices", F.lit(0))
-    salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
-    copied = join_on(table, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(salted.drop("_slices"), copied.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
-
-
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add ``SLICE``, which cuts every hot key into runs along ``order``. None if no key is hot.
 
-    Within a key, slice numbers rise with the order, nulls first, and rows that tie share a slice.
-    Each cut value has a slice to itself, so a huge tie ends up alone (see ``is_tie_slice``).
-    Rows of other keys get ``UNSLICED``. Without keys, the whole input is one hot key.
+    Within a key, slice numbers rise with the order, and rows that tie share a slice. Null and each
+    cut value have a slice to themselves, so a huge tie ends up alone. Without keys, the whole input
+    is one hot key.
     """
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    sampled = _sample(rows.select(*keys, position.alias("_position")), even_if_small=not keys)
+    positioned = rows.withColumn("_position", position)
+    sampled = _sample(positioned.select(*keys, "_position"), even_if_small=not keys)
     if sampled is None:
         return None
     planned = _cuts(*sampled, keys)
@@ -85,67 +64,51 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     cuts = rows.sparkSession.createDataFrame(numbered, planned.schema.add("_hot_key", "long"))
 
     if keys:
-        placed = join_on(rows, F.broadcast(cuts), keys, "left")
+        placed = join_on(positioned, F.broadcast(cuts), keys, "left")
     else:
-        placed = rows.withColumns({"_cuts": cuts.select("_cuts").scalar(), "_hot_key": F.lit(0).cast("long")})
-    placed = _count_cuts_below(placed, position, max(len(key_cuts) for key_cuts in found["_cuts"]))
-    below = F.col("_below")
-    slot = (
-        F.when(position.isNull(), 0)
-        .when(F.get("_cuts", below) == position, 2 * below + 2)
-        .otherwise(2 * below + 1)
-    )
-    number = F.coalesce(F.shiftleft("_hot_key", _SLOT_BITS) + slot, F.lit(UNSLICED))
-    return placed.withColumn(SLICE, number).drop("_cuts", "_hot_key", "_below")
-
-
-def is_tie_slice() -> Column:
-    """Whether all rows of the slice are equal in the order, so that they need no sorting."""
-    return F.col(SLICE) % 2 == 0
+        placed = positioned.withColumns({"_cuts": cuts.select("_cuts").scalar(), "_hot_key": F.expr("0L")})
+    searched = _count_cuts_below(placed, max(len(key_cuts) for key_cuts in found["_cuts"]))
+    slot = "if(_position IS NULL, 0, 2 * _below + if(get(_cuts, _below) = _position, 2, 1))"
+    number = F.expr(f"coalesce(shiftleft(_hot_key, 32) + {slot}, -1)")
+    return searched.withColumn(SLICE, number).drop("_position", "_cuts", "_hot_key", "_below")
 
 
-def key_of_slice() -> Column:
-    """A number that the slices of one hot key share."""
-    return F.shiftright(SLICE, _SLOT_BITS)
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null keys equal each other, as they do in a ``groupBy``."""
+    renamed = {key: f"_right_{place}" for place, key in enumerate(keys)}
+    matches = F.expr(" AND ".join(f"`{key}` <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def broadcast_per_slice(summaries: DataFrame) -> DataFrame:
     """Compute a table with one row per slice now, and mark it for broadcast.
 
-    A cut makes two slices and a hot key two more, so ``MAX_SLICES`` bounds it too.
+    A cut makes two slices and a hot key two more, so ``MAX_SLICES`` bounds this table too.
     """
     return F.broadcast(summaries.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema))
 
 
 def _sample(rows: DataFrame, even_if_small: bool = False) -> tuple[DataFrame, int] | None:
     """A sample, and how many of its rows stand for one slice. None if everything fits in a slice."""
-    spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    if least < 1:
-        raise ValueError(f"{MIN_SLICE_ROWS_SETTING} must be positive, got {least}")
-    total = rows.count()
+    least, total = MIN_SLICE_ROWS.of(rows.sparkSession), rows.count()
     if total <= least and not even_if_small:
         return None
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    slice_rows = max(least, math.ceil(total / slices))
+    slice_rows = max(least, math.ceil(total / MAX_SLICES))
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     return rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice
 
 
 def _cuts(sample: DataFrame, per_slice: int, keys: Sequence[str]) -> DataFrame:
     """Per hot key, every ``per_slice``-th sampled position, as a sorted array without nulls or repeats."""
-    positions = F.sort_array(F.collect_list("_position"))
-    cuts = F.array_distinct(F.filter(positions, lambda _, index: (index + 1) % per_slice == 0))
-    per_key = sample.groupBy(*keys).agg(cuts.alias("_cuts"), F.count("*").alias("_sampled"))
-    return (per_key.where(F.col("_sampled") >= per_slice) if keys else per_key).drop("_sampled")
+    picked = f"filter(sort_array(collect_list(_position)), (cut, place) -> (place + 1) % {per_slice} = 0)"
+    per_key = sample.groupBy(*keys).agg(F.expr(f"array_distinct({picked}) AS _cuts"), F.expr("count(*) AS _sampled"))
+    return (per_key.where(f"_sampled >= {per_slice}") if keys else per_key).drop("_sampled")
 
 
-def _count_cuts_below(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+def _count_cuts_below(rows: DataFrame, most_cuts: int) -> DataFrame:
     """Add ``_below`` by a binary search in ``_cuts``, one projection per step to stay in generated code."""
-    below = F.col("_below")
     rows = rows.withColumn("_below", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        passed = F.get("_cuts", below + (step - 1)) < position
-        rows = rows.withColumn("_below", below + F.when(passed, step).otherwise(0))
+        rows = rows.withColumn("_below", F.expr(f"_below | if(get(_cuts, _below | {step - 1}) < _position, {step}, 0)"))
     return rows

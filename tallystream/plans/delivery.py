@@ -20,8 +20,9 @@ from tallystream.functions.clock import (
 )
 from tallystream.functions.values import purchase_amount
 from tallystream.operators.event_windows import assign_event_closed_windows
+from tallystream.operators.lookup import lookup
 from tallystream.operators.running import COUNT, MAX, Running, with_running
-from tallystream.operators.skew import join_on, lookup
+from tallystream.operators.skew import join_on
 from tallystream.plans.connections import window_origins
 from tallystream.plans.metrics import WINDOW_SECONDS, for_event_closed_windows, measure
 
@@ -37,7 +38,7 @@ def reconcile(sent: DataFrame, received: DataFrame) -> DataFrame:
     sent_count, received_count = F.count("send_id"), F.count("arrival_time")
     outcome = F.when(sent_count == 0, "unlogged").when(received_count < sent_count, "lost").otherwise("duplicated")
     return (
-        sends.unionByName(receipts, True)
+        sends.unionByName(receipts, allowMissingColumns=True)
         .groupBy(*EVENT_KEY)
         .agg(
             sent_count.alias("sent_count"),
@@ -57,21 +58,23 @@ def crash_loss(connections: DataFrame, sent: DataFrame, received: DataFrame) ->
     def on_crashed(log: DataFrame) -> DataFrame:
         return lookup(log, crashed.select("connection_id"), ["connection_id"], "inner")
 
-    consumed = for_event_closed_windows(measure(received), "receipt_id")
+    consumed = on_crashed(for_event_closed_windows(measure(received), "receipt_id"))
     held = (
-        assign_event_closed_windows(on_crashed(consumed), window_origins(crashed), "receipt_id", WINDOW_SECONDS)
+        assign_event_closed_windows(consumed, window_origins(crashed), "receipt_id", WINDOW_SECONDS)
         .groupBy("connection_id", "start_us")
         .agg(F.count("*").alias("open_events"), F.sum("purchase").alias("open_volume"), F.max("closes").alias("closed"))
         .where("NOT closed")
     )
-    sends = (
+    sent_events = (
         on_crashed(sent.select("send_id", "connection_id", *EVENT_KEY, purchase_amount().alias("purchase")))
         .distinct()
+        .groupBy("connection_id", *EVENT_KEY)
+        .agg(F.count("*").alias("sends"), F.sum("purchase").alias("purchase"))
     )
     missing = (
-        join_on(sends, received.select(*EVENT_KEY).distinct(), EVENT_KEY, "anti")
+        join_on(sent_events, received.select(*EVENT_KEY).distinct(), EVENT_KEY, "anti")
         .groupBy("connection_id")
-        .agg(F.count("*").alias("undelivered_events"), F.sum("purchase").alias("undelivered_volume"))
+        .agg(F.sum("sends").alias("undelivered_events"), F.sum("purchase").alias("undelivered_volume"))
     )
     used = sent.select("connection_id").union(received.select("connection_id")).distinct()
     return (
@@ -135,7 +138,7 @@ def backlog_depth(received: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     arriving = timed.withColumn("change", -waits.cast("int"))
     leaving = timed.where(waits).select("connection_id", made_in.alias("window_no"), F.lit(1).alias("change"))
     windows = (
-        arriving.unionByName(leaving, True)
+        arriving.unionByName(leaving, allowMissingColumns=True)
         .groupBy("connection_id", "window_no")
         .agg(F.count("made_us").alias("event_count"), F.sum("change").alias("change"), F.min("made_us").alias("made_us"))
     )

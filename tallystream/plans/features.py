@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div
 from tallystream.functions.values import log_amount
+from tallystream.operators.reuse import with_fields_once
 from tallystream.operators.running import COUNT, MAX, MIN, MOMENTS, SUM, Running, Span, with_running
 from tallystream.schemas import TRANSACTIONS
 
@@ -29,14 +30,14 @@ def with_expanding_mean(
     rows: DataFrame,
     name: str,
     keys: Sequence[str] = (USER,),
-    time: str = TIME,
+    order: Sequence[str] = (TIME,),
     amount: str = AMOUNT,
     *,
     sort_output: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the mean amount of the key's rows at or before each row's time."""
+    """Add ``name``: the mean amount of the key's rows at or before each row in ``order``."""
     totals = {"_count": Running(COUNT, F.col(amount)), "_sum": Running(SUM, F.col(amount))}
-    running = with_running(rows, keys, [time], totals, sort_output=sort_output)
+    running = with_running(rows, keys, order, totals, sort_output=sort_output)
     return running.withColumn(name, F.try_divide("_sum", "_count")).drop(*totals)
 
 
@@ -47,13 +48,18 @@ def add_features(
 
     With ``sort_output`` the result is ordered by key and time, at no extra shuffle.
     """
-    averaged = with_expanding_mean(rows, "_mean", [key], time, amount, sort_output=sort_output)
+    averaged = with_expanding_mean(rows, "_mean", [key], [time], amount, sort_output=sort_output)
     return averaged.withColumns(feature_columns(F.col(amount), F.col("_mean"))).drop("_mean")
 
 
+def as_totals() -> dict[str, Column]:
+    """One transaction's part in ``user_totals``."""
+    return {"amount_count": F.col(AMOUNT).isNotNull().cast("long"), "amount_sum": F.col(AMOUNT)}
+
+
 def user_totals(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Per user, ``amount_count`` and ``amount_sum`` of the transactions, on top of ``earlier`` totals."""
-    parts = transactions.withColumns(_as_totals()).select(USER, "amount_count", "amount_sum")
+    parts = transactions.withColumns(as_totals()).select(USER, "amount_count", "amount_sum")
     return (
         (parts if earlier is None else parts.unionByName(earlier))
         .groupBy(USER)
@@ -64,7 +70,7 @@ def user_totals(transactions: DataFrame, earlier: DataFrame | None = None) -> Da
 def continue_features(transactions: DataFrame, earlier: DataFrame, order: Sequence[str] = (TIME,)) -> DataFrame:
     """Like ``add_features``, but every mean also takes in the user's ``earlier`` (see ``user_totals``)."""
     # The totals lack the order columns, and nulls come first.
-    both = transactions.withColumns({**_as_totals(), "_own": F.lit(True)}).unionByName(earlier, True)
+    both = transactions.withColumns({**as_totals(), "_own": F.lit(True)}).unionByName(earlier, allowMissingColumns=True)
     totals = {"_count": Running(SUM, F.col("amount_count")), "_sum": Running(SUM, F.col("amount_sum"))}
     return (
         with_running(both, [USER], order, totals)
@@ -83,7 +89,7 @@ def features_as_of(moments: DataFrame, history: DataFrame) -> DataFrame:
     known = history.where(F.col(AMOUNT).isNotNull()).select(USER, TIME, F.col(AMOUNT).alias("_known"))
     totals = {"history_count": Running(COUNT, F.col("_known")), "_sum": Running(SUM, F.col("_known"))}
     return (
-        with_running(moments.unionByName(known, True), [USER], [TIME], totals)
+        with_running(moments.unionByName(known, allowMissingColumns=True), [USER], [TIME], totals)
         .where(F.col("_known").isNull())
         .withColumns(feature_columns(F.col(AMOUNT), F.try_divide("_sum", "history_count")))
         .drop("_known", "_sum")
@@ -115,7 +121,7 @@ def add_trailing_week(transactions: DataFrame) -> DataFrame:
     count = F.col("_own_count") + F.col("_echo_count")
     mean = F.try_divide(F.zeroifnull("_own_sum") + F.zeroifnull("_echo_sum"), count)
     return (
-        with_running(own.unionByName(echoes, True), [USER, "_week"], ["_offset"], totals)
+        with_running(own.unionByName(echoes, allowMissingColumns=True), [USER, "_week"], ["_offset"], totals)
         .where(F.col("_echo").isNull())
         .withColumns({"week_count": count, "week_avg_amount": mean, "amount_diff_from_week": F.col(AMOUNT) - mean})
         .drop("_week", "_offset", "_amount", "_echo", *totals)
@@ -141,18 +147,16 @@ def unusual_transactions(transactions: DataFrame, min_history: int = 10, max_z:
         "_lowest": Running(MIN, amount, Span.BEFORE),
         "_highest": Running(MAX, amount, Span.BEFORE),
     }
-    stddev = F.sqrt(F.try_divide(past["scatter"], past["count"] - 1))
-    verdict = {
-        "prior_count": past["count"],
-        "prior_avg": past["mean"],
-        "prior_stddev": stddev,
-        "z_score": F.try_divide(amount - past["mean"], stddev),
-    }
+    prior = F.struct(
+        past["count"].alias("prior_count"),
+        past["mean"].alias("prior_avg"),
+        F.when(F.col("_lowest") < F.col("_highest"), F.sqrt(past["scatter"] / (past["count"] - 1))).alias("prior_stddev"),
+    )
+    running = with_running(complete.withColumn("_micros", epoch_micros(F.col(TIME))), [USER], ["_micros"], totals)
     return (
-        with_running(complete.withColumn("_micros", epoch_micros(F.col(TIME))), [USER], ["_micros"], totals)
-        .withColumns(verdict)
-        .where((past["count"] >= min_history) & (F.col("_lowest") < F.col("_highest")))
-        .where((F.abs("z_score") > max_z) & ~F.isnan("z_score"))
+        with_fields_once(running, prior)
+        .withColumn("z_score", F.try_divide(amount - F.col("prior_avg"), "prior_stddev"))
+        .where((F.col("prior_count") >= min_history) & (F.abs("z_score") > max_z) & ~F.isnan("z_score"))
         .drop("_micros", *totals)
     )
 
@@ -163,7 +167,8 @@ def top_deviations(featured: DataFrame, places: int = 20) -> DataFrame:
     Differences are compared at six decimals, so that the order of summation can't decide a tie.
     Spark keeps only the leaders of each task before it shuffles, so a large category costs nothing extra.
     """
-    ranking = Window.partitionBy(CATEGORY).orderBy(F.round("amount_diff_from_avg", 6).desc(), USER, TIME, AMOUNT)
+    millionths = F.rint(F.col("amount_diff_from_avg") * 1e6)
+    ranking = Window.partitionBy(CATEGORY).orderBy(millionths.desc(), USER, TIME, AMOUNT)
     return (
         featured.where(F.col(AMOUNT).isNotNull())
         .withColumn("place", F.row_number().over(ranking))
@@ -172,6 +177,28 @@ def top_deviations(featured: DataFrame, places: int = 20) -> DataFrame:
     )
 
 
+def serving_skew(history: DataFrame, deliveries: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per ``batch_no``, how far the means served on delivery are from those that a later rebuild trains on.
+
+    Serving knows the history and earlier deliveries whatever their times, and nothing that comes later.
+    A rebuild knows every row, but takes only those up to the transaction's time.
+    """
+    known = deliveries.unionByName(history, allowMissingColumns=True)
+    served = with_expanding_mean(known, "served", order=["batch_no", TIME])
+    gap = F.abs(F.col("served") - F.col("rebuilt"))
+    return (
+        with_expanding_mean(served, "rebuilt")
+        .where("batch_no IS NOT NULL")
+        .groupBy("batch_no")
+        .agg(
+            F.count(gap).alias("compared_rows"),
+            F.count_if(gap > tolerance).alias("skewed_rows"),
+            F.avg(gap).alias("avg_abs_skew"),
+            F.max(gap).alias("max_abs_skew"),
+        )
+    )
+
+
 def restatements(history: DataFrame, additions: DataFrame) -> DataFrame:
     """Per user, how many published rows get a new mean once ``additions`` join ``history``, and by how much."""
     published = history.select(USER, TIME, F.col(AMOUNT).alias("_old"))
@@ -185,7 +212,7 @@ def restatements(history: DataFrame, additions: DataFrame) -> DataFrame:
     old_mean = F.try_divide("_old_sum", "_old_count")
     new_mean = F.try_divide(F.col("_old_sum") + F.col("_new_sum"), F.col("_old_count") + F.col("_new_count"))
     return (
-        with_running(published.unionByName(added, True), [USER], [TIME], totals)
+        with_running(published.unionByName(added, allowMissingColumns=True), [USER], [TIME], totals)
         .where(F.col("_new").isNull() & (F.col("_new_count") > 0))
         .groupBy(USER)
         .agg(
@@ -194,7 +221,3 @@ def restatements(history: DataFrame, additions: DataFrame) -> DataFrame:
             F.max(F.abs(new_mean - old_mean)).alias("max_abs_change"),
         )
     )
-
-
-def _as_totals() -> dict[str, Column]:
-    return {"amount_count": F.col(AMOUNT).isNotNull().cast("long"), "amount_sum": F.col(AMOUNT)}

@@ -14,6 +14,7 @@ from tallystream.functions.clock import (
     MICROS_PER_SECOND,
     aligned_start,
     epoch_micros,
+    floor_div,
     from_epoch_micros,
     seconds,
 )
@@ -25,7 +26,7 @@ from tallystream.operators.running import COUNT, Running, with_running
 WINDOW_SECONDS = 5
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 METRICS = ("event_count", "throughput", *PERCENTILES, "total_purchase_volume")
-GRAIN_SECONDS = {"minute": 60, "hour": 3_600, "day": 86_400}
+GRAINS = {60: "minute", 3_600: "hour", 86_400: "day"}
 
 
 def measure(events: DataFrame) -> DataFrame:
@@ -141,28 +142,30 @@ def number_windows(windows: DataFrame) -> DataFrame:
 
 def metrics_rollup(measured: DataFrame) -> DataFrame:
     """The ``METRICS`` over all connections by minute, hour and day, each from the period's own events."""
-    periods = ["grain", "period_start"]
-    by_minute = latency_histogram(measured.withColumn("moment", aligned_start("arrival_time", 60)), "moment")
-    length = F.create_map(*(F.lit(part) for entry in GRAIN_SECONDS.items() for part in entry))[F.col("grain")]
-    metrics = window_metrics(_in_each_grain(materialize(by_minute, "latencies")), periods, length, weight="events")
-
-    windowed = measured.withColumn("moment", aligned_start("arrival_time", WINDOW_SECONDS))
-    activity = windowed.groupBy("moment", "connection_id").count()
-    connections = _in_each_grain(activity).groupBy(*periods).agg(F.count_distinct("connection_id").alias("connection_count"))
-    peaks = (
-        _in_each_grain(activity.groupBy("moment").agg(F.sum("count").alias("count")))
-        .groupBy(*periods)
-        .agg((F.max("count") / WINDOW_SECONDS).alias("peak_throughput"))
-    )
+    periods = ["grain_seconds", "period_second"]
+    second = floor_div(epoch_micros(F.col("arrival_time")), MICROS_PER_SECOND)
+
+    def cut_to(length: int) -> DataFrame:
+        return measured.withColumn("second", second).withColumn("second", F.expr(f"second - pmod(second, {length})"))
+
+    latencies = materialize(latency_histogram(cut_to(min(GRAINS)), "second"), "latencies")
+    metrics = window_metrics(_in_each_grain(latencies), periods, F.col("grain_seconds"), weight="events")
+    activity = materialize(cut_to(WINDOW_SECONDS).groupBy("second", "connection_id").count(), "activity")
+    connections = _in_each_grain(activity).groupBy(*periods).agg(F.count_distinct("connection_id").alias("active"))
+    per_window = activity.groupBy("second").agg(F.sum("count").alias("count"))
+    peaks = _in_each_grain(per_window).groupBy(*periods).agg(F.max("count").alias("peak"))
+
+    grain = F.coalesce(*(F.when(F.col("grain_seconds") == length, name) for length, name in GRAINS.items()))
     return (
         metrics.join(connections, periods)
         .join(peaks, periods)
         .select(
-            *periods,
+            grain.alias("grain"),
+            from_epoch_micros(F.col("period_second") * MICROS_PER_SECOND).alias("period_start"),
             "event_count",
-            "connection_count",
+            F.col("active").alias("connection_count"),
             "throughput",
-            "peak_throughput",
+            (F.col("peak") / WINDOW_SECONDS).alias("peak_throughput"),
             *PERCENTILES,
             "total_purchase_volume",
         )
@@ -170,13 +173,6 @@ def metrics_rollup(measured: DataFrame) -> DataFrame:
 
 
 def _in_each_grain(rows: DataFrame) -> DataFrame:
-    """Each row once per grain, with the start of the period around its ``moment``."""
-    micros = epoch_micros(F.col("moment"))
-    periods = (
-        F.struct(
-            F.lit(grain).alias("grain"),
-            from_epoch_micros(micros - F.pmod(micros, F.lit(length * MICROS_PER_SECOND))).alias("period_start"),
-        )
-        for grain, length in GRAIN_SECONDS.items()
-    )
-    return rows.select("*", F.inline(F.array(*periods))).drop("moment")
+    """Each row once per grain, with the first second of the period around its epoch ``second``."""
+    grained = rows.withColumn("grain_seconds", F.explode(F.lit(list(GRAINS))))
+    return grained.withColumn("period_second", F.expr("second - pmod(second, grain_seconds)"))

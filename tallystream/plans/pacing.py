@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_SECOND, micros_between
+from tallystream.operators.lookup import lookup
 from tallystream.operators.reuse import materialize
 from tallystream.operators.running import SUM, Running, with_running
-from tallystream.operators.skew import lookup
 
 # A producer's messages per second unless it is told otherwise, and how much faster it runs in a burst.
 DEFAULT_RATE = 100
@@ -38,7 +38,7 @@ def burst_schedule(sent: DataFrame, targets: DataFrame) -> DataFrame:
     )
     logged = sent.select("send_id", "connection_id", "event_time", "in_burst")
     sends = materialize(
-        lookup(logged, per_connection, ["connection_id"])
+        lookup(logged, materialize(per_connection, "first-sends"), ["connection_id"])
         .withColumn("actual_us", micros_between(F.col("first_time"), F.col("event_time")))
         .drop("first_time", "event_time")
         .distinct(),

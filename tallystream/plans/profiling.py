@@ -82,7 +82,7 @@ def _amount_distance(deliveries: DataFrame, history: DataFrame, sizes: DataFrame
 
     So the history is ranked once, with two probes per step sorted in, rather than once per delivery.
     """
-    both = deliveries.select("batch_no", AMOUNT).unionByName(history.select(AMOUNT), True)
+    both = deliveries.select("batch_no", AMOUNT).unionByName(history.select(AMOUNT), allowMissingColumns=True)
     steps = materialize(both.where(F.col(AMOUNT).isNotNull()).groupBy("batch_no", AMOUNT).count(), "amount-counts")
     known = steps.where("batch_no IS NULL").select(AMOUNT, F.lit(0).alias("side"), F.col("count").alias("known"))
     probes = steps.where("batch_no IS NOT NULL").withColumn("side", F.explode(F.lit([-1, 1])))
@@ -90,7 +90,7 @@ def _amount_distance(deliveries: DataFrame, history: DataFrame, sizes: DataFrame
     order = [AMOUNT, "side"]
     passed = F.when(F.col("side") > 0, F.col("count"))
     in_delivery = with_running(probes, ["batch_no"], order, {"delivered": Running(SUM, passed)})
-    in_both = with_running(in_delivery.unionByName(known, True), [], order, {"seen": Running(SUM, F.col("known"))})
+    in_both = with_running(in_delivery.unionByName(known, allowMissingColumns=True), [], order, {"seen": Running(SUM, F.col("known"))})
     gap = F.zeroifnull("delivered") / F.col("amounts") - F.zeroifnull("seen") / known.agg(F.sum("known")).scalar()
     gaps = in_both.join(sizes, "batch_no").select("batch_no", F.abs(gap).alias("gap"))
     return gaps.groupBy("batch_no").agg(F.max("gap").alias("amount_distance"))

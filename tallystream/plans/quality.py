@@ -49,13 +49,13 @@ def tie_audit(transactions: DataFrame) -> DataFrame:
     A tie is ambiguous if its rows differ; in a tie of mere repeats, the order doesn't show.
     """
 
-    def varies(column: Column) -> Column:
-        some_null = F.count(column).between(1, F.count("*") - 1)
-        return some_null | ~F.min(column).eqNullSafe(F.max(column))
+    def varies(column: str) -> Column:
+        partly_null = F.count(column).between(1, F.count("*") - 1)
+        return partly_null | ~F.min(column).eqNullSafe(F.max(column))
 
     ties = (
         transactions.groupBy(USER, TIME)
-        .agg(F.count("*").alias("size"), (varies(F.col(AMOUNT)) | varies(F.col(CATEGORY))).alias("ambiguous"))
+        .agg(F.count("*").alias("size"), (varies(AMOUNT) | varies(CATEGORY)).alias("ambiguous"))
         .where("size > 1")
     )
     return ties.groupBy(USER).agg(

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_MILLI
+from tallystream.operators.lookup import lookup
 from tallystream.operators.reuse import materialize
-from tallystream.operators.skew import join_on, lookup
+from tallystream.operators.skew import join_on
 
 MAX_LATENCIES_PER_TASK = 1_000_000
 

@@ -5,3 +5,23 @@ Jobs write below the shared scratch folder, and streaming jobs read a replay of
 plain SQL can state a result, that SQL (in DuckDB's dialect) stands beside the query, and the tests
 compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query of this package, by the name of its function."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

@@ -180,3 +180,21 @@ FROM compared WHERE batch_no IS NULL AND added > 0 GROUP BY user_id
 def feature_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whose published features change, and by how much, once the deliveries' late rows are added."""
     return features.restatements(load(spark, sf_dir, "user_transactions"), load(spark, sf_dir, "new_transactions"))
+
+
+SERVING_SKEW_SQL = f"""
+WITH {ALL_TRANSACTIONS}, compared AS (
+    SELECT batch_no, abs(avg(transaction_amount) OVER served - avg(transaction_amount) OVER rebuilt) AS gap
+    FROM all_transactions
+    WINDOW served AS (PARTITION BY user_id ORDER BY batch_no NULLS FIRST, event_timestamp NULLS FIRST),
+        rebuilt AS (PARTITION BY user_id ORDER BY event_timestamp NULLS FIRST)
+)
+SELECT batch_no, count(gap) AS compared_rows, count(*) FILTER (gap > 1e-6) AS skewed_rows,
+    avg(gap) AS avg_abs_skew, max(gap) AS max_abs_skew
+FROM compared WHERE batch_no IS NOT NULL GROUP BY batch_no
+"""
+
+
+def serving_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the means that were served on delivery are from those that a rebuild would train on."""
+    return features.serving_skew(load(spark, sf_dir, "user_transactions"), load(spark, sf_dir, "new_transactions"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystream.functions import strict_json
 from tallystream.functions.clock import MICROS_PER_MILLI, add_micros
 from tallystream.jobs import events
+from tallystream.operators.reuse import with_fields_once
 from tallystream.plans import latency, metrics
 from tallystream.plans.connections import connection_targets
 from tallystream.plans.steady_state import steady_latency
@@ -41,6 +42,19 @@ def event_closed_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return events.backfill_windows(spark, log, connections, scratch_path(spark, "backfill"))
 
 
+CONNECTION_WINDOW_METRICS_SQL = f"""
+WITH {MEASURED}
+SELECT connection_id, {window_start("arrival_time")} AS window_start, window_start + INTERVAL 5 SECOND AS window_end,
+    count(*) AS event_count, count(*) / 5 AS throughput, {PERCENTILES}, sum(purchase) AS total_purchase_volume
+FROM measured GROUP BY connection_id, window_start
+"""
+
+
+def connection_window_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The consumer's metrics per connection and clock-aligned 5-second window, rebuilt from its log."""
+    return metrics.tumbling_metrics(load(spark, sf_dir, "received_events"), keys=["connection_id"])
+
+
 LOAD_PROFILE_SQL = f"""
 WITH {MEASURED}, sized AS (
     SELECT *, {window_start("arrival_time")} AS window_start,
@@ -93,12 +107,11 @@ WITH delayed AS (
 
 def site_event_window_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly metrics of the site's events, which log their delay in milliseconds as ``k`` in ``props``."""
-    delay_ms = strict_json.as_integer(F.col("properties")["k"])
-    arrival = F.when(delay_ms.between(0, _MAX_SITE_DELAY_MS), add_micros(F.col("ts"), delay_ms * MICROS_PER_MILLI))
+    logged = F.struct(strict_json.integer_field(F.col("props"), "k").alias("delay_ms"))
     site_events = (
-        spark.read.parquet(path_of(sf_dir, "events"))
-        .withColumn("properties", F.explode(F.array(strict_json.parse_object(F.col("props"), ["k"]))))
-        .withColumn("arrival_time", arrival)
+        with_fields_once(spark.read.parquet(path_of(sf_dir, "events")), logged)
+        .where(F.col("delay_ms").between(0, _MAX_SITE_DELAY_MS))
+        .withColumn("arrival_time", add_micros(F.col("ts"), F.col("delay_ms") * MICROS_PER_MILLI))
     )
     return metrics.tumbling_metrics(site_events, 3_600, event_time="ts", amount="value")
 

@@ -17,7 +17,7 @@ SCHEMAS = {
     "received_events": schemas.RECEIVED_EVENTS,
 }
 STREAM_ORDERS = {
-    "user_transactions": ("event_timestamp",),
+    "user_transactions": (),
     "event_lines": ("arrival_time", "line_id"),
     "sent_events": ("event_time", "send_id"),
     "received_events": ("arrival_time", "receipt_id"),

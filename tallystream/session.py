@@ -1,13 +1,37 @@
-"""Sessions for the command line and for jobs that need settings of their own."""
+"""The library's settings, and sessions for the command line and for jobs with settings of their own."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-def open_session(name: str = "tallystream", master: str | None = None) -> SparkSession:
+@dataclass(frozen=True)
+class Setting:
+    """A positive whole number that the Spark configuration can override. None of them changes a result."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in this session."""
+        value = int(spark.conf.get(self.name, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.name} must be positive, got {value}")
+        return value
+
+
+# A task sorts this many rows in less time than it takes to plan a split.
+MIN_SLICE_ROWS = Setting("spark.tallystream.minSliceRows", 100_000)
+MAX_BROADCAST_BYTES = Setting("spark.tallystream.maxBroadcastBytes", 32 * 2**20)
+
+
+def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(name)
+    # Recording the Python line behind each column costs some ten calls into the JVM per expression.
+    builder = SparkSession.builder.appName("tallystream").config(
+        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,11 +1,12 @@
 """Parquet tables that take in one batch at a time, exactly once.
 
-Each batch is written to a folder of its own, and an empty marker file then makes it visible. A
+Each batch is written to a folder of its own, and a small marker file then makes it visible. A
 crash in between leaves a folder that no reader sees and that the next attempt replaces. The marker
-carries the batch's label, which is how a batch that comes again is recognised. A table has one
-writer at a time.
+holds the schema and is named after the batch's label, which is how a batch that comes again is
+recognised. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -39,15 +40,17 @@ class _Commit:
 class BatchTable:
     """A table made of labelled batches."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._path = path
+        self._partition_by = list(partition_by)
         self._markers = Folder(spark, f"{path}/_commits")
-        self._schema: StructType | None = None
         self._labels: set[str] = set()
         self._live: list[int] = []
-        for name in self._markers.names():
+        markers = self._markers.names()
+        for name in markers:
             self._note(_Commit.from_marker(name))
+        self._schema = StructType.fromJson(json.loads(self._markers.read_file(markers[-1]))) if markers else None
 
     def __contains__(self, label: str) -> bool:
         return label in self._labels
@@ -56,6 +59,11 @@ class BatchTable:
         """Whether any batch has been committed."""
         return bool(self._live)
 
+    @property
+    def oldest_commit(self) -> int:
+        """The ``COMMIT`` number of the first batch that readers see."""
+        return self._live[0]
+
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows``, unless a batch with this label is in already."""
         self._commit(label, rows, replaces=False)
@@ -77,17 +85,15 @@ class BatchTable:
         """The committed rows with ``COMMIT``, a number that rises in the order in which batches came."""
         if not self._live:
             raise FileNotFoundError(f"nothing has been committed to {self._path}")
-        reader = self._spark.read.option("basePath", self._path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*map(self._folder, self._live))
+        reader = self._spark.read.schema(StructType([*self._schema]).add(COMMIT, "long"))
+        return reader.option("basePath", self._path).parquet(*map(self._folder, self._live))
 
     def _commit(self, label: str, rows: DataFrame, replaces: bool) -> None:
         if label in self:
             return
         commit = _Commit(self._live[-1] + 1 if self._live else 0, replaces, label)
-        rows.write.mode("overwrite").parquet(self._folder(commit.number))
-        self._markers.add_file(commit.marker)
+        rows.write.mode("overwrite").partitionBy(self._partition_by).parquet(self._folder(commit.number))
+        self._markers.add_file(commit.marker, rows.schema.json())
         self._schema = rows.schema
         self._note(commit)
 

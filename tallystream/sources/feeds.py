@@ -2,6 +2,7 @@
 
 import math
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,28 +45,39 @@ class Feed:
         return f"{parent}/{{{name}}}"
 
 
-def replay(log: DataFrame, path: str, order: Sequence[str], min_batches: int = 2) -> Feed:
-    """Land a stored log at ``path``, after what is there, so that a stream reads it in ``order``.
+def replay(log: DataFrame, path: str, order: Sequence[str] = (), min_batches: int = 2) -> Feed:
+    """Land a stored log at ``path``, after earlier replays, so that a stream reads it in ``order``.
 
-    Files hold consecutive ranges of the log and are dated in that sequence. Their size is bounded,
-    so a longer log takes more batches rather than larger ones.
+    Files hold consecutive ranges of the log and land in that sequence; without an order, the log
+    is cut up as it lies and needs no shuffle. Files are bounded in size, so a longer log takes more
+    batches rather than larger ones.
     """
     spark = log.sparkSession
     rows = log.count()
     worth_a_task = math.ceil(rows / min_batches / _FEWEST_ROWS_PER_FILE)
     files_per_batch = max(1, min(worth_a_task, spark.sparkContext.defaultParallelism))
-    batches = max(min_batches, math.ceil(rows / files_per_batch / _MOST_ROWS_PER_FILE))
-
-    folder = Folder(spark, path)
-    earlier = set(folder.names())
-    # The source partition comes last in the range key so that a huge tie is split over files too.
-    ranged = log.withColumn("_source", F.spark_partition_id()).repartitionByRange(
-        batches * files_per_batch, *order, "_source"
-    )
-    ranged.drop("_source").write.mode("append").parquet(path)
-
-    landed = sorted(set(folder.names()) - earlier, key=lambda name: int(name.split("-")[1]))
-    first_second = max([int(time.time()) - len(landed), *(folder.modified_millis(name) // 1_000 + 1 for name in earlier)])
-    for second, name in enumerate(landed, first_second):
-        folder.set_modified_millis(name, second * 1_000)
-    return Feed(path, files_per_batch)
+    files = files_per_batch * max(min_batches, math.ceil(rows / files_per_batch / _MOST_ROWS_PER_FILE))
+
+    staging = f"_staging-{uuid.uuid4().hex}"
+    if order:
+        # The source partition comes last in the range key, so that a huge tie is split over files too.
+        ranged = log.withColumn("_source", F.spark_partition_id()).repartitionByRange(files, *order, "_source")
+        writer = ranged.drop("_source").write.option("maxRecordsPerFile", 0)
+    else:
+        writer = log.write.option("maxRecordsPerFile", math.ceil(rows / files))
+    writer.parquet(f"{path}/{staging}")
+
+    parts = sorted(Folder(spark, f"{path}/{staging}").names(), key=lambda name: int(name.split("-")[1]))
+    _land_in_sequence(Folder(spark, path), [f"{staging}/{part}" for part in parts])
+    return Feed(path, files_per_batch if order else math.ceil(files_per_batch * len(parts) / files))
+
+
+def _land_in_sequence(folder: Folder, drafts: Sequence[str]) -> None:
+    """Publish files under rising names and dates, a second apart as some file systems keep no finer time."""
+    earlier = folder.names()
+    first_second = int(time.time()) - len(drafts)
+    if earlier:
+        first_second = max(first_second, folder.modified_millis(earlier[-1]) // 1_000 + 1)
+    for place, draft in enumerate(drafts):
+        folder.set_modified_millis(draft, (first_second + place) * 1_000)
+        folder.publish(draft, f"replayed-{len(earlier) + place:012d}.parquet")

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
@@ -49,23 +50,40 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def add_file(self, name: str, text: str = "") -> None:
-        """Write a small new file. Fails if the name is taken."""
-        stream = self._system.create(self._new_path(self._path, name), False)
+    def add_file(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all. Fails if the name is taken."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a file that was written under a hidden name its visible one. Fails if the name is taken."""
+        target = self._child(name)
+        if self._system.exists(target) or not self._system.rename(self._child(draft), target):
+            raise FileExistsError(f"{self.uri}/{name}")
+
+    def read_file(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def modified_millis(self, name: str) -> int:
         """When a file was last changed."""
-        return self._system.getFileStatus(self._new_path(self._path, name)).getModificationTime()
+        return self._system.getFileStatus(self._child(name)).getModificationTime()
 
     def set_modified_millis(self, name: str, millis: int) -> None:
-        """Date a file. Fails on stores that silently ignore the request."""
-        self._system.setTimes(self._new_path(self._path, name), millis, -1)
-        if self.modified_millis(name) != millis:
-            raise OSError(f"the file system of {self.uri} does not let files be dated")
+        """Date a file. Object stores ignore this, and date a file when it is published."""
+        self._system.setTimes(self._child(name), millis, -1)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(self._path, name)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallystream.functions.clock import seconds
 from tallystream.functions.values import arrived_within, purchase_amount
 from tallystream.jobs.timing import timed
+from tallystream.operators.lookup import salted_join
 from tallystream.operators.reuse import cached
-from tallystream.operators.skew import lookup
 from tallystream.plans import lines
 from tallystream.plans.delivery import EVENT_KEY, STREAM_ORDER
 from tallystream.plans.metrics import WINDOW_SECONDS
@@ -115,7 +115,7 @@ def undelivered_alerts(
         with cached(batch) as both:
             advance_state(both)
             delivered = both.where("send_id IS NULL").select(*EVENT_KEY)
-            missing = lookup(both.where("send_id IS NOT NULL"), delivered, EVENT_KEY, "anti")
+            missing = salted_join(both.where("send_id IS NOT NULL"), delivered, EVENT_KEY, "anti")
             alerts.append(batch_label(batch_id), missing.withColumn("deadline", F.col("event_time") + seconds(deadline_seconds)))
 
     job.each_batch("alerts", settled, raise_alerts)
