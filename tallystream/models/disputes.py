@@ -34,7 +34,8 @@ def train_dispute_model(
     require_separate(spark, output, reviews, history)
     is_early = F.col(TIME) < F.lit(train_before.isoformat()).cast("timestamp_ntz")
     featured = features_as_of(read_table(spark, reviews, REVIEWS), read_table(spark, history, TRANSACTIONS))
-    with cached(featured.withColumn("is_training", (F.col("disputed").isNotNull() & is_early).eqNullSafe(True))) as rows:
+    is_training = (F.col("disputed").isNotNull() & is_early).eqNullSafe(True)
+    with cached(featured.withColumn("is_training", is_training)) as rows:
         fit(rows.where("is_training")).write().overwrite().save(f"{output}/model")
         scored = score(PipelineModel.load(f"{output}/model"), rows)
         scores = replace_table(
@@ -77,7 +78,8 @@ def quality(held_out: DataFrame) -> DataFrame:
 def _inputs() -> Column:
     """Log amount, log mean, how far the first exceeds the second, and flags for gaps and categories."""
     amount, mean = (
-        F.when(is_finite(F.col(name)), log_amount(F.greatest(name, F.lit(0.0)))) for name in (AMOUNT, "rolling_avg_amount")
+        F.when(is_finite(F.col(name)), log_amount(F.greatest(name, F.lit(0.0))))
+        for name in (AMOUNT, "rolling_avg_amount")
     )
     sizes = (amount, mean, F.greatest(amount - mean, F.lit(0.0)))
     flags = (amount.isNull(), mean.isNull(), *(F.col(CATEGORY) == code for code in CATEGORIES))

@@ -78,13 +78,12 @@ def fit(history: DataFrame, path: str) -> AmountModel:
         history.select(USER, CATEGORY, log_amount(AMOUNT).alias("value"))
         .where(is_finite(value))
         .groupBy(USER, CATEGORY)
-        .agg(F.count("*").alias("rows"), F.sum(value).alias("total"), (F.var_pop(value) * F.count("*")).alias("scatter"))
+        .agg(F.count("*").alias("rows"), F.sum(value).alias("total"), F.var_pop(value).alias("variance"))
     )
     with cached(per_cell) as cells:
-        noise = F.try_divide(F.sum("scatter"), rows - F.count("*"))
-        overall = replace_table(
-            cells.agg(F.zeroifnull(total / rows).alias("mean_log"), F.zeroifnull(noise).alias("noise")), f"{path}/overall"
-        )
+        noise = F.try_divide(F.sum(F.col("rows") * F.col("variance")), rows - F.count("*"))
+        pooled = cells.agg(F.zeroifnull(total / rows).alias("mean_log"), F.zeroifnull(noise).alias("noise"))
+        overall = replace_table(pooled, f"{path}/overall")
         mean_log, noise_variance = overall.first()
 
         # Categories are compared within each user, so that a heavy user's habits don't pass for a category's.
@@ -108,5 +107,6 @@ def fit(history: DataFrame, path: str) -> AmountModel:
         )
         spread = per_user.agg(F.greatest(F.avg(F.col("seen") ** 2 - F.col("doubt")), F.lit(0.0))).scalar()
         trust = F.coalesce(F.try_divide("spread", F.col("spread") + F.col("doubt")), F.lit(1.0))
-        user_effects = per_user.withColumn("spread", spread).select(USER, "user_mean", (trust * F.col("seen")).alias("user_effect"))
+        effect = (trust * F.col("seen")).alias("user_effect")
+        user_effects = per_user.withColumn("spread", spread).select(USER, "user_mean", effect)
         return AmountModel(overall, categories, replace_table(user_effects, f"{path}/users"))

@@ -20,10 +20,12 @@ def fit_latency_to_load(measured: DataFrame) -> DataFrame:
         ["connection_id", "window_start"],
         [F.count("*").alias("events")],
     )
-    by_size = materialize(windows.groupBy("events").agg(F.count("*").alias("windows"), *map(_spread, PERCENTILES)), "loads")
+    spreads = map(_spread, PERCENTILES)
+    by_size = materialize(windows.groupBy("events").agg(F.count("*").alias("windows"), *spreads), "loads")
     weight, load = F.col("events") * F.col("windows"), F.log(F.col("events") / WINDOW_SECONDS)
     variables = {"load": load, **{name: F.col(name)["mean"] for name in PERCENTILES}}
-    means = by_size.agg(*((F.sum(weight * value) / F.sum(weight)).alias(name) for name, value in variables.items())).first()
+    weighted = ((F.sum(weight * value) / F.sum(weight)).alias(name) for name, value in variables.items())
+    means = by_size.agg(*weighted).first()
 
     def line(name: str) -> Column:
         spread, x, y = F.col(name), load - means["load"], variables[name] - means[name]

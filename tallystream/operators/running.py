@@ -49,7 +49,7 @@ def _moments(count: Column, mean: Column, scatter: Column) -> Column:
 
 
 def _moments_of_values(value: Column, scope: Scope) -> Column:
-    count = scope(F.count(value))
+    count = F.nullifzero(scope(F.count(value)))
     return _moments(count, scope(F.avg(value)), scope(F.var_pop(value)) * count)
 
 

@@ -140,7 +140,11 @@ def backlog_depth(received: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     windows = (
         arriving.unionByName(leaving, allowMissingColumns=True)
         .groupBy("connection_id", "window_no")
-        .agg(F.count("made_us").alias("event_count"), F.sum("change").alias("change"), F.min("made_us").alias("made_us"))
+        .agg(
+            F.count("made_us").alias("event_count"),
+            F.sum("change").alias("change"),
+            F.min("made_us").alias("made_us"),
+        )
     )
 
     connection = Window.partitionBy("connection_id")

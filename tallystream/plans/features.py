@@ -147,11 +147,8 @@ def unusual_transactions(transactions: DataFrame, min_history: int = 10, max_z:
         "_lowest": Running(MIN, amount, Span.BEFORE),
         "_highest": Running(MAX, amount, Span.BEFORE),
     }
-    prior = F.struct(
-        past["count"].alias("prior_count"),
-        past["mean"].alias("prior_avg"),
-        F.when(F.col("_lowest") < F.col("_highest"), F.sqrt(past["scatter"] / (past["count"] - 1))).alias("prior_stddev"),
-    )
+    stddev = F.when(F.col("_lowest") < F.col("_highest"), F.sqrt(past["scatter"] / (past["count"] - 1)))
+    prior = F.struct(past["count"].alias("prior_count"), past["mean"].alias("prior_avg"), stddev.alias("prior_stddev"))
     running = with_running(complete.withColumn("_micros", epoch_micros(F.col(TIME))), [USER], ["_micros"], totals)
     return (
         with_fields_once(running, prior)

@@ -90,7 +90,8 @@ def _amount_distance(deliveries: DataFrame, history: DataFrame, sizes: DataFrame
     order = [AMOUNT, "side"]
     passed = F.when(F.col("side") > 0, F.col("count"))
     in_delivery = with_running(probes, ["batch_no"], order, {"delivered": Running(SUM, passed)})
-    in_both = with_running(in_delivery.unionByName(known, allowMissingColumns=True), [], order, {"seen": Running(SUM, F.col("known"))})
+    merged = in_delivery.unionByName(known, allowMissingColumns=True)
+    in_both = with_running(merged, [], order, {"seen": Running(SUM, F.col("known"))})
     gap = F.zeroifnull("delivered") / F.col("amounts") - F.zeroifnull("seen") / known.agg(F.sum("known")).scalar()
     gaps = in_both.join(sizes, "batch_no").select("batch_no", F.abs(gap).alias("gap"))
     return gaps.groupBy("batch_no").agg(F.max("gap").alias("amount_distance"))

@@ -29,7 +29,8 @@ FROM paced WINDOW feed AS (PARTITION BY connection_id ORDER BY event_time, send_
 def burst_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each event was due under its producer's rate and bursts, beside when it was really made."""
     listed, load_levels = load(spark, sf_dir, "stream_connections"), load(spark, sf_dir, "load_levels")
-    return pacing.burst_schedule(load(spark, sf_dir, "sent_events"), connections.connection_targets(listed, load_levels))
+    targets = connections.connection_targets(listed, load_levels)
+    return pacing.burst_schedule(load(spark, sf_dir, "sent_events"), targets)
 
 
 FIRST_COPIES_SQL = f"""

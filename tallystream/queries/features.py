@@ -103,7 +103,9 @@ def features_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 TRAILING_WEEK_FEATURES_SQL = """
-WITH timed AS (SELECT *, CASE WHEN event_timestamp IS NOT NULL THEN transaction_amount END AS counted FROM user_transactions)
+WITH timed AS (
+    SELECT *, CASE WHEN event_timestamp IS NOT NULL THEN transaction_amount END AS counted FROM user_transactions
+)
 SELECT * EXCLUDE (counted), count(counted) OVER recent AS week_count, avg(counted) OVER recent AS week_avg_amount,
     transaction_amount - avg(counted) OVER recent AS amount_diff_from_week
 FROM timed

@@ -104,7 +104,8 @@ def running_volumes(
         with cached(batch) as closed:
             both = closed if earlier is None else closed.unionByName(earlier, allowMissingColumns=True)
             table.append(batch_label(batch_id), both.withColumns(running).where("window_start IS NOT NULL"))
-            totals.save(both.groupBy("connection_id").agg(*(F.sum(name).alias(name) for name in volumes.values())), batch_id)
+            sums = (F.sum(name).alias(name) for name in volumes.values())
+            totals.save(both.groupBy("connection_id").agg(*sums), batch_id)
 
     windows = (
         job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time", closable=True)

@@ -116,7 +116,8 @@ def undelivered_alerts(
             advance_state(both)
             delivered = both.where("send_id IS NULL").select(*EVENT_KEY)
             missing = salted_join(both.where("send_id IS NOT NULL"), delivered, EVENT_KEY, "anti")
-            alerts.append(batch_label(batch_id), missing.withColumn("deadline", F.col("event_time") + seconds(deadline_seconds)))
+            deadline = F.col("event_time") + seconds(deadline_seconds)
+            alerts.append(batch_label(batch_id), missing.withColumn("deadline", deadline))
 
     job.each_batch("alerts", settled, raise_alerts)
     job.run(until)

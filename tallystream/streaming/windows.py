@@ -110,7 +110,10 @@ def window_report(
     window_seconds: int = WINDOW_SECONDS,
     until: Until = Until.CAUGHT_UP,
 ) -> DataFrame:
-    """A readable entry per connection and closed window, as text in ``output/text`` and as rows in ``output/metrics``."""
+    """Write a readable entry per connection and closed window to ``output/text``.
+
+    The same entries go to ``output/metrics`` as rows.
+    """
 
     def publish(histograms: DataFrame, label: str, table: BatchTable) -> None:
         with cached(report.report_lines(histograms, window_seconds)) as entries:

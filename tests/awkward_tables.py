@@ -19,7 +19,7 @@ _CODES = ["A", "B", "C", "C", "C", "D", "a", "", " A", "Ｃ", None]
 _TYPES = ["purchase", "purchase", "purchase", "refund", "view", "Purchase", "", None]
 _LATENCIES = [0, 0.001, 0.001, 0.05, -0.2, 5, 10, -10, 10.000001, 60, -60, 60.000001, 600, -600, 600.000001]
 _LEVELS = [("low", 100, 50.0), ("high", 10_000, 5_000.0), ("unpaced", 0, None), ("unused", 5, 1.0)]
-_NON_EVENTS = [None, "", " \t　", "{oops", "[1]", "{}", '{"timestamp": 5}', '{"timestamp": 5, "type": "purchase"}']
+_NON_EVENTS = [None, "", " \t\u3000", "{oops", "[1]", "{}", '{"timestamp": 5}', '{"timestamp": 5, "type": "purchase"}']
 _PROPS = ['{"k": 0}', '{"k": 86400000}', '{"k": 86400001}', '{"k": -1}', '{"k": "7"}', '{"k": 7.0}', "{", None]
 _OTHER_SCHEMAS = {
     "nano_transactions": schema_of(

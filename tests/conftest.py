@@ -32,6 +32,13 @@ def skewed_spark(spark: SparkSession) -> SparkSession:
     return fork_session(spark, limits)
 
 
+@pytest.fixture(scope="session")
+def wide_spark(skewed_spark: SparkSession) -> SparkSession:
+    """A session with 32 tasks per shuffle that Spark leaves as they are, to see how rows spread over them."""
+    layout = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    return fork_session(skewed_spark, {**layout, MIN_SLICE_ROWS.name: "1000"})
+
+
 @pytest.fixture(params=["whole keys", "sliced keys"])
 def either_spark(request: pytest.FixtureRequest, spark: SparkSession, skewed_spark: SparkSession) -> SparkSession:
     return spark if request.param == "whole keys" else skewed_spark

@@ -26,7 +26,8 @@ def at(seconds: float) -> datetime:
 
 def event_line(event_id: object, time: datetime, amount: object = 10.0, kind: object = "purchase") -> str:
     """An event as a producer writes it."""
-    return json.dumps({"event_id": event_id, "timestamp": (time - EPOCH).total_seconds(), "amount": amount, "type": kind})
+    seconds = (time - EPOCH).total_seconds()
+    return json.dumps({"event_id": event_id, "timestamp": seconds, "amount": amount, "type": kind})
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
