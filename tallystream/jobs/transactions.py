@@ -13,7 +13,7 @@ from tallystream.plans import quality
 from tallystream.plans.features import TIME, add_features
 from tallystream.plans.summaries import category_summary
 from tallystream.schemas import TRANSACTIONS
-from tallystream.session import fork_session
+from tallystream.session import fork_session, side_by_side
 from tallystream.sources import synthetic
 from tallystream.sources.folders import require_separate
 from tallystream.sources.tables import DEFAULT_CHUNK_SIZE, read_table, replace_table
@@ -26,10 +26,15 @@ def build_features(spark: SparkSession, source: str, output: str) -> DataFrame:
     ``output/features`` is sorted across its files by user and time, and ``output/summary`` by
     category. A rerun replaces both. Returns the features.
     """
-    require_separate(spark, f"{output}/features", source)
-    build_summary(spark, source, output)
-    features = add_features(read_table(spark, source, TRANSACTIONS), sort_output=True)
-    return replace_table(features, f"{output}/features")
+    for table in ("summary", "features"):
+        require_separate(spark, f"{output}/{table}", source)
+    transactions = read_table(spark, source, TRANSACTIONS)
+    _, features = side_by_side(
+        spark,
+        lambda: replace_table(category_summary(transactions), f"{output}/summary"),
+        lambda: replace_table(add_features(transactions, sort_output=True), f"{output}/features"),
+    )
+    return features
 
 
 @timed
@@ -48,9 +53,13 @@ def validate(spark: SparkSession, source: str, output: str) -> DataFrame:
     require_separate(spark, output, source)
     transactions = read_table(spark, source, TRANSACTIONS)
     failing = transactions.where(quality.breaks_a_rule()).withColumn("broken_rules", quality.broken_rules())
-    replace_table(transactions.where(~quality.breaks_a_rule()), f"{output}/clean")
-    replace_table(failing, f"{output}/quarantine")
-    return replace_table(quality.rule_report(transactions), f"{output}/report")
+    *_, report = side_by_side(
+        spark,
+        lambda: replace_table(transactions.where(~quality.breaks_a_rule()), f"{output}/clean"),
+        lambda: replace_table(failing, f"{output}/quarantine"),
+        lambda: replace_table(quality.rule_report(transactions), f"{output}/report"),
+    )
+    return report
 
 
 @timed

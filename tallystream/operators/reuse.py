@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallystream.sources.folders import scratch_path
 from tallystream.sources.tables import replace_table

@@ -6,7 +6,7 @@ equal each other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import (
@@ -21,7 +21,8 @@ from tallystream.functions.clock import (
 from tallystream.functions.values import purchase_amount
 from tallystream.operators.event_windows import assign_event_closed_windows
 from tallystream.operators.lookup import lookup
-from tallystream.operators.running import COUNT, MAX, Running, with_running
+from tallystream.operators.reuse import materialize
+from tallystream.operators.running import COUNT, MAX, MIN, SUM, Running, Span, with_running
 from tallystream.operators.skew import join_on
 from tallystream.plans.connections import window_origins
 from tallystream.plans.metrics import WINDOW_SECONDS, for_event_closed_windows, measure
@@ -123,9 +124,9 @@ def id_collisions(received: DataFrame) -> DataFrame:
 def backlog_depth(received: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Per connection and window with arrivals, the events made but not yet arrived when the window ended.
 
-    A waiting event adds one to the backlog in the window where it is made, and takes one away in the
-    window where it arrives. These changes are summed per window before any sorting, so a connection
-    then has one row per window, however many events it carried and however long they waited.
+    An event that waits across a window's end counts +1 in the window where it arrives, and -1 in the
+    one where it was made. A window's backlog is then the sum over all later windows, so no event is
+    copied into each window that it waits through.
     """
     length = window_seconds * MICROS_PER_SECOND
     timed = measure(received).select(
@@ -135,30 +136,34 @@ def backlog_depth(received: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     )
     made_in = floor_div(F.col("made_us"), length)
     waits = made_in < F.col("window_no")
-    arriving = timed.withColumn("change", -waits.cast("int"))
-    leaving = timed.where(waits).select("connection_id", made_in.alias("window_no"), F.lit(1).alias("change"))
+    arrived = timed.withColumn("waiting", waits.cast("int"))
+    made = timed.where(waits).select("connection_id", made_in.alias("window_no"), F.lit(-1).alias("waiting"))
     windows = (
-        arriving.unionByName(leaving, allowMissingColumns=True)
+        arrived.unionByName(made, allowMissingColumns=True)
         .groupBy("connection_id", "window_no")
         .agg(
             F.count("made_us").alias("event_count"),
-            F.sum("change").alias("change"),
+            F.sum("waiting").alias("waiting"),
             F.min("made_us").alias("made_us"),
         )
     )
-
-    connection = Window.partitionBy("connection_id")
-    later = connection.orderBy(F.desc("window_no")).rowsBetween(Window.unboundedPreceding, -1)
-    backlog = -F.zeroifnull(F.sum("change").over(later))
+    later = {
+        "backlog": Running(SUM, F.col("waiting"), Span.AFTER),
+        "oldest_us": Running(MIN, F.col("made_us"), Span.AFTER),
+    }
     end = (F.col("window_no") + 1) * length
-    return windows.select(
-        "connection_id",
-        from_epoch_micros(end - length).alias("window_start"),
-        from_epoch_micros(end).alias("window_end"),
-        "event_count",
-        backlog.alias("backlog"),
-        F.when(backlog > 0, (end - F.min("made_us").over(later)) / MICROS_PER_MILLI).alias("oldest_wait_ms"),
-    ).where("event_count > 0")
+    return (
+        with_running(materialize(windows, "backlog"), ["connection_id"], ["window_no"], later)
+        .where("event_count > 0")
+        .select(
+            "connection_id",
+            from_epoch_micros(end - length).alias("window_start"),
+            from_epoch_micros(end).alias("window_end"),
+            "event_count",
+            F.zeroifnull("backlog").alias("backlog"),
+            F.when(F.col("backlog") > 0, (end - F.col("oldest_us")) / MICROS_PER_MILLI).alias("oldest_wait_ms"),
+        )
+    )
 
 
 def lateness_profile(received: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:

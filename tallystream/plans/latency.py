@@ -3,11 +3,12 @@
 The functions take measured events (see ``metrics.measure``).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_MILLI, aligned_start, seconds
 from tallystream.operators.reuse import materialize
+from tallystream.operators.running import COUNT, Running, with_running
 from tallystream.operators.skew import join_on
 from tallystream.plans.connections import with_load_level
 from tallystream.plans.metrics import PERCENTILES, WINDOW_SECONDS, latency_percentiles
@@ -55,12 +56,12 @@ def breach_episodes(measured: DataFrame, targets: DataFrame) -> DataFrame:
         ["connection_id", "window_start"],
         [F.count("*").alias("events")],
     )
-    breaches = windows.join(targets, "connection_id").where(F.col("p99_ms") > F.col("p99_budget_ms"))
-    # However busy a connection is, it has one row per window here. Moving its n-th breach back by n
-    # windows lands all breaches of a run on the same time.
-    place = F.row_number().over(Window.partitionBy("connection_id").orderBy("window_start"))
+    in_breach = windows.join(targets, "connection_id").where(F.col("p99_ms") > F.col("p99_budget_ms"))
+    breaches = materialize(in_breach.select("connection_id", "window_start", "events", "p99_ms"), "breaches")
+    # Moving a connection's n-th breach back by n windows lands all breaches of a run on the same time.
     return (
-        breaches.withColumn("run", F.col("window_start") - seconds(WINDOW_SECONDS) * place)
+        with_running(breaches, ["connection_id"], ["window_start"], {"place": Running(COUNT, F.lit(1))})
+        .withColumn("run", F.col("window_start") - seconds(WINDOW_SECONDS) * F.col("place"))
         .groupBy("connection_id", "run")
         .agg(
             F.min("window_start").alias("episode_start"),

@@ -1,10 +1,15 @@
 """The library's settings, and sessions for the command line and for jobs with settings of their own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -25,13 +30,17 @@ class Setting:
 MIN_SLICE_ROWS = Setting("spark.tallystream.minSliceRows", 100_000)
 MAX_BROADCAST_BYTES = Setting("spark.tallystream.maxBroadcastBytes", 32 * 2**20)
 
+_SESSION_SETTINGS = {
+    # Recording the Python line behind each column costs some ten calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With Spark's 100 entries, a micro-batch of several steps evicts the code that the next one needs.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Without ``master``, spark-submit decides where it runs."""
-    # Recording the Python line behind each column costs some ten calls into the JVM per expression.
-    builder = SparkSession.builder.appName("tallystream").config(
-        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tallystream").config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -45,6 +54,21 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return fork
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that each fills the cores that the others leave idle.
+
+    All of them end before this returns or raises. They inherit the caller's job group, so cancelling reaches them.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,8 @@ from pathlib import Path
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tallystream.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +29,7 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._path.toString()
 
-    def is_local(self) -> bool:
+    def is_posix(self) -> bool:
         """Whether the path is on a POSIX file system rather than a distributed store."""
         return self.uri.startswith("file:")
 
@@ -94,7 +96,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         shared = Path(tempfile.mkdtemp(prefix="tallystream-")).as_uri()
         spark.sparkContext.setCheckpointDir(shared)

@@ -1,6 +1,7 @@
 """Parquet tables and folders of text lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystream.schemas import require_columns
@@ -15,6 +16,11 @@ def read_table(spark: SparkSession, path: str, expected: StructType) -> DataFram
     return table
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. Unlike ``createDataFrame([])``, it starts no Python tasks."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def replace_table(rows: DataFrame, path: str, chunk_size: int | None = None) -> DataFrame:
     """Write ``rows`` in place of the table at ``path``, and return that table.
 

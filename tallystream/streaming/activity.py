@@ -4,16 +4,18 @@ The events must land in order of arrival. Each aggregate has a state row of fixe
 reduce their own rows first, so a busy connection or window adds no skew.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_MILLI, MICROS_PER_SECOND, aligned_start
 from tallystream.functions.values import amount_of_type, purchase_amount
 from tallystream.jobs.timing import timed
 from tallystream.operators.reuse import cached
+from tallystream.operators.running import SUM, Running, with_running
 from tallystream.plans.connections import connection_targets
 from tallystream.plans.metrics import PERCENTILES, WINDOW_SECONDS, measure
 from tallystream.schemas import CONNECTIONS, LOAD_LEVELS, RECEIVED_EVENTS
+from tallystream.session import side_by_side
 from tallystream.sources.commits import UpsertTable
 from tallystream.sources.feeds import Feed
 from tallystream.sources.tables import read_table
@@ -95,17 +97,20 @@ def running_volumes(
     job = StreamJob(spark, output)
     table, totals = job.batch_table("volumes"), Carry(job.path("totals"))
     volumes = {"running_purchases": "purchase_volume", "running_refunds": "refund_volume"}
-    # A connection has one row per window of the batch. Its carried totals have no window, so they come first.
-    so_far = Window.partitionBy("connection_id").orderBy("window_start")
-    running = {name: F.zeroifnull(F.sum(volume).over(so_far)) for name, volume in volumes.items()}
+    running = {name: Running(SUM, F.zeroifnull(volume)) for name, volume in volumes.items()}
+    sums = [F.sum(volume).alias(volume) for volume in volumes.values()]
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
         earlier = totals.load(spark, batch_id)
         with cached(batch) as closed:
+            # The carried totals have no window, and nulls come first.
             both = closed if earlier is None else closed.unionByName(earlier, allowMissingColumns=True)
-            table.append(batch_label(batch_id), both.withColumns(running).where("window_start IS NOT NULL"))
-            sums = (F.sum(name).alias(name) for name in volumes.values())
-            totals.save(both.groupBy("connection_id").agg(*sums), batch_id)
+            so_far = with_running(both, ["connection_id"], ["window_start"], running)
+            side_by_side(
+                spark,
+                lambda: table.append(batch_label(batch_id), so_far.where("window_start IS NOT NULL")),
+                lambda: totals.save(both.groupBy("connection_id").agg(*sums), batch_id),
+            )
 
     windows = (
         job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time", closable=True)

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallystream.functions.clock import from_instant, to_instant
-from tallystream.session import fork_session
+from tallystream.session import fork_session, is_local, shuffle_partitions
 from tallystream.sources.commits import BatchTable
 from tallystream.sources.folders import Folder
+from tallystream.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +65,7 @@ class StreamJob:
     """The streaming queries that write below one output folder. Build streams on its ``spark``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        is_tunable = Folder(spark, output).is_local() and spark.conf.get(_FILE_MANAGER, None) is None
-        self.spark = fork_session(spark, {_FILE_MANAGER: _LOCAL_FILE_MANAGER} if is_tunable else {})
+        self.spark = fork_session(spark, _stream_settings(spark, output))
         self._caller = spark
         self._output = output
         self._queries: list[_Query] = []
@@ -126,7 +126,7 @@ class StreamJob:
         for query in self._queries:
             if query.handler and not Folder(self.spark, f"{self._checkpoint(query)}/commits").names():
                 # Nothing has landed yet. An empty batch gives the output tables their columns.
-                query.handler(self.spark.createDataFrame([], query.schema), -1)
+                query.handler(empty_table(self.spark, query.schema), -1)
 
     def _run_queries(self, until: Until, flush: bool) -> None:
         """With ``flush``, a last batch without data writes out the windows that the final rows closed."""
@@ -181,6 +181,17 @@ def advance_state(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+def _stream_settings(spark: SparkSession, output: str) -> dict[str, str]:
+    settings = {}
+    if Folder(spark, output).is_posix() and spark.conf.get(_FILE_MANAGER, None) is None:
+        settings[_FILE_MANAGER] = _LOCAL_FILE_MANAGER
+    if is_local(spark):
+        # Every state partition writes files in every batch, and Spark never merges small ones.
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
+    return settings
+
+
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
     dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)

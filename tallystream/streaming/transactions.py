@@ -8,6 +8,7 @@ from tallystream.operators.reuse import cached
 from tallystream.plans import summaries
 from tallystream.plans.features import CATEGORY, TIME, continue_features, user_totals
 from tallystream.schemas import DELIVERIES, TRANSACTIONS
+from tallystream.session import side_by_side
 from tallystream.sources.feeds import Feed
 from tallystream.sources.tables import read_table
 from tallystream.streaming.job import Carry, StreamJob, Until, batch_label
@@ -31,8 +32,12 @@ def serve_features(
     def serve(batch: DataFrame, batch_id: int) -> None:
         carried = totals.load(spark, batch_id)
         with cached(user_totals(read_table(spark, history, TRANSACTIONS)) if carried is None else carried) as earlier:
-            features.append(batch_label(batch_id), continue_features(batch, earlier, ["batch_no", TIME]))
-            totals.save(user_totals(batch, earlier), batch_id)
+            served = continue_features(batch, earlier, ["batch_no", TIME])
+            side_by_side(
+                spark,
+                lambda: features.append(batch_label(batch_id), served),
+                lambda: totals.save(user_totals(batch, earlier), batch_id),
+            )
 
     job.each_batch("features", source.rows(job.spark, DELIVERIES), serve)
     job.run(until)

@@ -161,7 +161,8 @@ def _on_closed_windows(
             advance_state(closed)
             return
         with cached(closed) as histograms:
-            publish(histograms, batch_label(batch_id), table)
+            if not table.exists() or histograms.count():
+                publish(histograms, batch_label(batch_id), table)
 
     histograms = latency_histogram(events, *keys, window)
     job.each_batch("metrics", histograms.select("*", window_edge("start")).drop("window"), handle)

@@ -63,6 +63,13 @@ def test_an_event_joins_and_closes_its_window(spark, tmp_path, files):
     assert rows_of(BatchTable(spark, f"{tmp_path}/out/rejects").read()) == [(*LINES[-1], "not_object")]
 
 
+@pytest.mark.parametrize(("forget_after_seconds", "closed"), [(None, 1), (100, 1), (99, 0)])
+def test_an_idle_connections_window_is_kept_unless_told_otherwise(spark, tmp_path, forget_after_seconds, closed):
+    files = [[(second, connection, at(second), LINES[0][3])] for connection, second in ((1, 0), (2, 100), (1, 101))]
+    feed, output = feed_of(tmp_path / "in", files, EVENT_LINES), f"{tmp_path}/out"
+    assert consumer.stream_metrics(spark, feed, output, forget_after_seconds=forget_after_seconds).count() == closed
+
+
 def test_aligned_windows_hold_back_the_last_and_let_go_of_the_others(spark, tmp_path):
     feed = feed_of(tmp_path / "in", [LINES[:2], LINES[2:]], EVENT_LINES)
     result = windows.tumbling_metrics(spark, feed, f"{tmp_path}/out")
