@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _OPTION_KINDS = {
     str: {},
     str | None: {},
+    bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
     Sequence[str]: {"nargs": "+"},

@@ -24,11 +24,12 @@ def build_features(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the category summary and the per-user features of a folder of transactions.
 
     ``output/features`` is sorted across its files by user and time, and ``output/summary`` by
-    category. A rerun replaces both. Returns the features.
+    category. A rerun replaces both. The four columns may have any suitable types, and further
+    columns pass through. Returns the features.
     """
     for table in ("summary", "features"):
         require_separate(spark, f"{output}/{table}", source)
-    transactions = read_table(spark, source, TRANSACTIONS)
+    transactions = read_table(spark, source, TRANSACTIONS, any_type=True)
     _, features = side_by_side(
         spark,
         lambda: replace_table(category_summary(transactions), f"{output}/summary"),
@@ -41,7 +42,8 @@ def build_features(spark: SparkSession, source: str, output: str) -> DataFrame:
 def build_summary(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the transaction count and volume per category, sorted, to ``output/summary``."""
     require_separate(spark, f"{output}/summary", source)
-    return replace_table(category_summary(read_table(spark, source, TRANSACTIONS)), f"{output}/summary")
+    transactions = read_table(spark, source, TRANSACTIONS, any_type=True)
+    return replace_table(category_summary(transactions), f"{output}/summary")
 
 
 @timed

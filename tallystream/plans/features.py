@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div
 from tallystream.functions.values import log_amount
-from tallystream.operators.reuse import with_fields_once
+from tallystream.operators.reuse import materialize, with_fields_once
 from tallystream.operators.running import COUNT, MAX, MIN, MOMENTS, SUM, Running, Span, with_running
 from tallystream.schemas import TRANSACTIONS
 
@@ -30,14 +30,14 @@ def with_expanding_mean(
     rows: DataFrame,
     name: str,
     keys: Sequence[str] = (USER,),
-    order: Sequence[str] = (TIME,),
+    time: str = TIME,
     amount: str = AMOUNT,
     *,
     sort_output: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the mean amount of the key's rows at or before each row in ``order``."""
+    """Add ``name``: the mean amount of the key's rows at or before each row's time."""
     totals = {"_count": Running(COUNT, F.col(amount)), "_sum": Running(SUM, F.col(amount))}
-    running = with_running(rows, keys, order, totals, sort_output=sort_output)
+    running = with_running(rows, keys, [time], totals, sort_output=sort_output)
     return running.withColumn(name, F.try_divide("_sum", "_count")).drop(*totals)
 
 
@@ -48,7 +48,7 @@ def add_features(
 
     With ``sort_output`` the result is ordered by key and time, at no extra shuffle.
     """
-    averaged = with_expanding_mean(rows, "_mean", [key], [time], amount, sort_output=sort_output)
+    averaged = with_expanding_mean(rows, "_mean", [key], time, amount, sort_output=sort_output)
     return averaged.withColumns(feature_columns(F.col(amount), F.col("_mean"))).drop("_mean")
 
 
@@ -108,10 +108,9 @@ def add_trailing_week(transactions: DataFrame) -> DataFrame:
     placed = transactions.withColumn("_micros", epoch_micros(F.col(TIME))).withColumns(
         {"_week": floor_div(micros, _WEEK_MICROS), "_offset": F.pmod(micros, F.lit(_WEEK_MICROS))}
     )
-    own = placed.withColumns({"_amount": F.when(micros.isNotNull(), F.col(AMOUNT))}).drop("_micros")
-    echoes = placed.dropna(subset=[TIME]).where(F.col(AMOUNT).isNotNull()).select(
-        USER, (F.col("_week") + 1).alias("_week"), "_offset", F.col(AMOUNT).alias("_echo")
-    )
+    own = placed.withColumn("_amount", F.when(micros.isNotNull(), F.col(AMOUNT))).drop("_micros")
+    counted = placed.where(F.col(TIME).isNotNull() & F.col(AMOUNT).isNotNull())
+    echoes = counted.selectExpr(USER, "_week + 1 AS _week", "_offset", f"{AMOUNT} AS _echo")
     totals = {
         "_own_count": Running(COUNT, F.col("_amount")),
         "_own_sum": Running(SUM, F.col("_amount")),
@@ -180,11 +179,11 @@ def serving_skew(history: DataFrame, deliveries: DataFrame, tolerance: float = 1
     Serving knows the history and earlier deliveries whatever their times, and nothing that comes later.
     A rebuild knows every row, but takes only those up to the transaction's time.
     """
-    known = deliveries.unionByName(history, allowMissingColumns=True)
-    served = with_expanding_mean(known, "served", order=["batch_no", TIME])
-    gap = F.abs(F.col("served") - F.col("rebuilt"))
+    served = continue_features(deliveries, materialize(user_totals(history), "user-totals"), ["batch_no", TIME])
+    everything = materialize(served, "served").unionByName(history, allowMissingColumns=True)
+    gap = F.abs(F.col("rolling_avg_amount") - F.col("rebuilt"))
     return (
-        with_expanding_mean(served, "rebuilt")
+        with_expanding_mean(everything, "rebuilt")
         .where("batch_no IS NOT NULL")
         .groupBy("batch_no")
         .agg(

@@ -70,7 +70,7 @@ class SchemaError(ValueError):
     """An input lacks a column, or holds it with the wrong type."""
 
 
-def require_columns(actual: StructType, expected: StructType, source: str) -> None:
+def require_columns(actual: StructType, expected: StructType, source: str, *, any_type: bool = False) -> None:
     """Raise one ``SchemaError`` that names every missing or mistyped column. Extra columns are fine."""
     found = {field.name: field.dataType for field in actual}
     problems = []
@@ -78,7 +78,7 @@ def require_columns(actual: StructType, expected: StructType, source: str) -> No
         wanted = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"column {field.name} ({wanted}) is missing")
-        elif found[field.name] != field.dataType:
+        elif not any_type and found[field.name] != field.dataType:
             problems.append(f"column {field.name} is {found[field.name].simpleString()}, not {wanted}")
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -48,9 +50,13 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session with the caller's settings plus ``settings``; the caller's own is left untouched."""
     fork = spark.newSession()
     inherited = fork.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            fork.conf.set(name, value)
+            # A builder can leave application-wide settings in a session, which no session may set.
+            with suppress(AnalysisException):
+                fork.conf.set(name, value)
+    for name, value in settings.items():
+        fork.conf.set(name, value)
     return fork
 
 

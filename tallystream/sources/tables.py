@@ -9,10 +9,10 @@ from tallystream.schemas import require_columns
 DEFAULT_CHUNK_SIZE = 1_000_000
 
 
-def read_table(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
-    """Read Parquet with the files' own schema, which must include ``expected``."""
+def read_table(spark: SparkSession, path: str, expected: StructType, *, any_type: bool = False) -> DataFrame:
+    """Read Parquet with the files' own schema. It must include ``expected``, or with ``any_type`` its names."""
     table = spark.read.parquet(path)
-    require_columns(table.schema, expected, path)
+    require_columns(table.schema, expected, path, any_type=any_type)
     return table
 
 

@@ -116,7 +116,9 @@ def window_report(
     """
 
     def publish(histograms: DataFrame, label: str, table: BatchTable) -> None:
-        with cached(report.report_lines(histograms, window_seconds)) as entries:
+        keys = ["connection_id", "window_start"]
+        metrics = window_metrics(histograms, keys, window_seconds, weight="events", as_type=report.TWO_DECIMALS)
+        with cached(report.report_lines(metrics, window_seconds)) as entries:
             replace_lines(report.report_text(entries, window_seconds), f"{output}/text/{label}")
             table.append(label, entries)
 

@@ -1,4 +1,4 @@
-"""The command line, and where scratch tables go."""
+"""The command line, sessions, and where scratch tables go."""
 
 from types import SimpleNamespace
 
@@ -6,6 +6,7 @@ import pytest
 
 from tallystream import cli
 from tallystream.schemas import EVENT_LINES
+from tallystream.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, fork_session
 from tallystream.sources.folders import SHARED_FOLDER_SETTING, scratch_path
 from tests.support import at, event_line, files_of, land
 
@@ -26,8 +27,9 @@ def test_generate_and_then_build_features(spark, tmp_path):
 def test_consume_and_show_the_result(spark, tmp_path, capsys):
     source = land(tmp_path / "in", [(n, 1, at(n), event_line(n, at(n), 1.5)) for n in range(3)], EVENT_LINES)
     options = ["--source", source, "--output", f"{tmp_path}/out", "--window-seconds", "2", "--until", "end"]
-    cli.main(["--show", "5", "consume", *options, "--files-per-batch", "1"])
+    cli.main(["--show", "5", "consume", *options, "--files-per-batch", "1", "--text-report"])
     assert "|4.5 " in capsys.readouterr().out
+    assert "Throughput: 1.50 msg/s\n" in "".join(file.read_text() for file in tmp_path.glob("out/text/*/part-*"))
 
 
 def test_a_query_runs_by_name(spark, small_tables, tmp_path):
@@ -37,6 +39,14 @@ def test_a_query_runs_by_name(spark, small_tables, tmp_path):
         cli.main(["query", "--name", "nothing", "--tables", small_tables, "--output", str(tmp_path)])
 
 
+def test_a_forked_session_inherits_settings_and_leaves_the_callers_alone(spark):
+    caller = fork_session(spark, {MIN_SLICE_ROWS.name: "5"})
+    caller._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "1g")
+    fork = fork_session(caller, {MAX_BROADCAST_BYTES.name: "7"})
+    assert (MIN_SLICE_ROWS.of(fork), MAX_BROADCAST_BYTES.of(fork)) == (5, 7)
+    assert MAX_BROADCAST_BYTES.of(caller) == MAX_BROADCAST_BYTES.default
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -56,10 +56,28 @@ def test_a_rerun_replaces_both_outputs_and_extra_columns_pass_through(spark, tmp
     assert written_rows(f"{output}/summary") == [("A", 1, 10.0)]
 
 
-@pytest.mark.parametrize("job", [transactions.build_features, transactions.validate])
-def test_a_wrong_schema_is_named_logged_and_raised(spark, tmp_path, caplog, job):
+def test_features_take_other_column_types(either_spark, tmp_path):
+    other_types = either_spark.range(40).selectExpr(
+        "'ann' AS user_id",
+        "CAST(id AS DECIMAL(9, 2)) AS transaction_amount",
+        "timestamp_seconds(id) AS event_timestamp",
+        "7 AS category_code",
+    )
+    other_types.write.parquet(f"{tmp_path}/in")
+    result = transactions.build_features(either_spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(rows_of(result.select("rolling_avg_amount"))) == [(number / 2,) for number in range(40)]
+
+
+@pytest.mark.parametrize(
+    ("job", "message"),
+    [
+        (transactions.build_features, r"event_timestamp \S+ is missing; column category_code \S+ is missing"),
+        (transactions.validate, r"user_id is string, not bigint; column event_timestamp \S+ is missing"),
+    ],
+)
+def test_a_wrong_schema_is_named_logged_and_raised(spark, tmp_path, caplog, job, message):
     pq.write_table(pa.table({"user_id": ["x"], "transaction_amount": [1.0]}), tmp_path / "in.parquet")
-    with pytest.raises(SchemaError, match=r"user_id is string, not bigint; column event_timestamp \S+ is missing"):
+    with pytest.raises(SchemaError, match=message):
         job(spark, str(tmp_path / "in.parquet"), str(tmp_path / "out"))
     assert f"{job.__name__} failed after" in caplog.text
 
