@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallystream.jobs.feature_table import FeatureTable
 from tallystream.jobs.timing import timed
 from tallystream.plans import summaries
-from tallystream.plans.features import AMOUNT, CATEGORY, TIME, USER, feature_columns
+from tallystream.plans.features import AMOUNT, CATEGORY, TIME, USER, as_totals, feature_columns
 from tallystream.schemas import DELIVERIES, TRANSACTIONS
 from tallystream.sources.commits import UpsertTable
 from tallystream.sources.tables import read_table
@@ -47,24 +47,21 @@ def refresh_user_snapshot(spark: SparkSession, history: str, deliveries: str, ou
     displaces a newer one and the order of the deliveries doesn't matter.
     """
     table = UpsertTable(spark, output, [USER])
-    sums = {"transaction_count": F.count("*"), "amount_count": F.count(AMOUNT), "amount_sum": F.sum(AMOUNT)}
-    merges = [*(F.sum(name).alias(name) for name in sums), F.max("latest").alias("latest")]
+    latest = F.max(F.struct("last_timestamp", "last_amount"))
+    columns = {
+        "transaction_count": F.sum("transaction_count"),
+        "last_timestamp": latest["last_timestamp"],
+        "last_amount": latest["last_amount"],
+        **feature_columns(latest["last_amount"], F.try_divide(F.sum("amount_sum"), F.sum("amount_count"))),
+        "amount_count": F.sum("amount_count"),
+        "amount_sum": F.sum("amount_sum"),
+    }
+    merges = [value.alias(name) for name, value in columns.items()]
+    single = {"transaction_count": F.lit(1), "last_timestamp": F.col(TIME), "last_amount": F.col(AMOUNT), **as_totals()}
     for label, batch in _batches(spark, history, deliveries):
-        changes = (
-            batch.where(F.col(USER).isNotNull())
-            .groupBy(USER)
-            .agg(*(value.alias(name) for name, value in sums.items()), F.max(F.struct(TIME, AMOUNT)).alias("latest"))
-        )
+        changes = batch.where(F.col(USER).isNotNull()).withColumns(single).groupBy(USER).agg(*merges)
         table.upsert(label, changes, merges)
-    latest = F.col("latest")
-    features = feature_columns(latest[AMOUNT], F.try_divide("amount_sum", "amount_count"))
-    return table.read().select(
-        USER,
-        "transaction_count",
-        latest[TIME].alias("last_timestamp"),
-        latest[AMOUNT].alias("last_amount"),
-        *(value.alias(name) for name, value in features.items()),
-    )
+    return table.read().drop("amount_count", "amount_sum")
 
 
 def _batches(spark: SparkSession, history: str, deliveries: str) -> Iterator[tuple[str, DataFrame]]:

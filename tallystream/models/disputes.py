@@ -21,6 +21,9 @@ from tallystream.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
+# The L2 penalty on the unscaled inputs. Scaling them would let a rare flag outweigh the amounts in a small sample.
+_PENALTY = 10
+
 
 @timed
 def train_dispute_model(
@@ -52,7 +55,7 @@ def fit(labelled: DataFrame) -> PipelineModel:
     if disputed in (0, total):
         stage = SQLTransformer(statement=f"SELECT *, {(disputed + 1) / (total + 2)!r}D AS score FROM __THIS__")
     else:
-        stage = LogisticRegression(regParam=5 / total, maxIter=50, tol=1e-4)
+        stage = LogisticRegression(regParam=_PENALTY / total, standardization=False, maxIter=50, tol=1e-4)
     examples = labelled.select(_inputs().alias("features"), F.col("disputed").cast("double").alias("label"))
     return Pipeline(stages=[stage]).fit(examples)
 
@@ -76,11 +79,11 @@ def quality(held_out: DataFrame) -> DataFrame:
 
 
 def _inputs() -> Column:
-    """Log amount, log mean, how far the first exceeds the second, and flags for gaps and categories."""
+    """The log mean, the log amount's distance from it and its excess over it, and flags for nulls and categories."""
     amount, mean = (
         F.when(is_finite(F.col(name)), log_amount(F.greatest(name, F.lit(0.0))))
         for name in (AMOUNT, "rolling_avg_amount")
     )
-    sizes = (amount, mean, F.greatest(amount - mean, F.lit(0.0)))
+    sizes = (mean, amount - mean, F.greatest(amount - mean, F.lit(0.0)))
     flags = (amount.isNull(), mean.isNull(), *(F.col(CATEGORY) == code for code in CATEGORIES))
     return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in (*sizes, *flags))))

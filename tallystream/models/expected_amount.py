@@ -24,6 +24,11 @@ log = logging.getLogger(__name__)
 
 # A category counts as if it also had this many rows without any effect, which quiets stray codes.
 _CATEGORY_PRIOR_ROWS = 20
+_TABLES = {
+    "overall": "mean_log double",
+    "categories": f"{CATEGORY} string, category_effect double",
+    "users": f"{USER} long, user_mean double, user_effect double",
+}
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,7 @@ class AmountModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AmountModel":
         """Read a model that ``fit`` saved."""
-        return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("overall", "categories", "users")))
+        return cls(**{name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _TABLES.items()})
 
     def predict(self, transactions: DataFrame) -> DataFrame:
         """Add ``predicted_log`` and ``baseline_log``. Unknown users and categories have no effect."""
@@ -58,7 +63,8 @@ def predict_amounts(spark: SparkSession, history: str, source: str, output: str)
     mean squared error beside that of each user's plain mean.
     """
     require_separate(spark, output, history, source)
-    model = fit(read_table(spark, history, TRANSACTIONS), f"{output}/model")
+    fit(read_table(spark, history, TRANSACTIONS), f"{output}/model")
+    model = AmountModel.load(spark, f"{output}/model")
     actual = F.col("log_transaction")
     observed = read_table(spark, source, TRANSACTIONS).withColumn("log_transaction", log_amount(AMOUNT))
     predictions = replace_table(model.predict(observed), f"{output}/predictions")
@@ -71,8 +77,8 @@ def predict_amounts(spark: SparkSession, history: str, source: str, output: str)
     return predictions.drop("baseline_log")
 
 
-def fit(history: DataFrame, path: str) -> AmountModel:
-    """Learn the model in one pass over ``history``, save it at ``path``, and return the saved copy."""
+def fit(history: DataFrame, path: str) -> None:
+    """Learn the model in one pass over ``history``, and save it at ``path``."""
     value, rows, total = F.col("value"), F.sum("rows"), F.sum("total")
     per_cell = (
         history.select(USER, CATEGORY, log_amount(AMOUNT).alias("value"))
@@ -83,8 +89,7 @@ def fit(history: DataFrame, path: str) -> AmountModel:
     with cached(per_cell) as cells:
         noise = F.try_divide(F.sum(F.col("rows") * F.col("variance")), rows - F.count("*"))
         pooled = cells.agg(F.zeroifnull(total / rows).alias("mean_log"), F.zeroifnull(noise).alias("noise"))
-        overall = replace_table(pooled, f"{path}/overall")
-        mean_log, noise_variance = overall.first()
+        mean_log, noise_variance = replace_table(pooled, f"{path}/overall").first()
 
         # Categories are compared within each user, so that a heavy user's habits don't pass for a category's.
         beyond_user = F.sum(F.col("total") - F.col("rows") * F.col("user_mean"))
@@ -109,4 +114,4 @@ def fit(history: DataFrame, path: str) -> AmountModel:
         trust = F.coalesce(F.try_divide("spread", F.col("spread") + F.col("doubt")), F.lit(1.0))
         effect = (trust * F.col("seen")).alias("user_effect")
         user_effects = per_user.withColumn("spread", spread).select(USER, "user_mean", effect)
-        return AmountModel(overall, categories, replace_table(user_effects, f"{path}/users"))
+        replace_table(user_effects, f"{path}/users")

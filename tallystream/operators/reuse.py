@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from tallystream.sources.folders import scratch_path
 from tallystream.sources.tables import replace_table
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder.
@@ -27,7 +29,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
-    rows.persist()
+    _persist_adaptively(rows)
     try:
         yield rows
     finally:
@@ -41,3 +43,16 @@ def with_fields_once(rows: DataFrame, fields: Column) -> DataFrame:
     each use. It can't push one below the generator that makes the column.
     """
     return rows.withColumn("_fields", fields).selectExpr("*", "inline(array(_fields))").drop("_fields")
+
+
+def _persist_adaptively(rows: DataFrame) -> None:
+    """Unless the session has its own say, let Spark merge small partitions and split skewed ones before caching."""
+    settings = rows.sparkSession.conf
+    if settings.get(_ADAPTIVE_CACHE, None) is not None:
+        rows.persist()
+        return
+    settings.set(_ADAPTIVE_CACHE, True)
+    try:
+        rows.persist()
+    finally:
+        settings.unset(_ADAPTIVE_CACHE)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.plans import connections, delivery, pacing
 from tallystream.queries.shared_sql import MEASURED, event_closed_windows, window_start
 from tallystream.queries.tables import as_feed, load
+from tallystream.sources.feeds import SMALL_FILE_ROWS
 from tallystream.sources.folders import scratch_path
 from tallystream.streaming import replays
 from tallystream.streaming.job import Until
@@ -41,7 +42,8 @@ SELECT * EXCLUDE (latency_ms, purchase) FROM measured WHERE abs(latency_ms) <= 6
 
 def dedup_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first copy of each event of the at-least-once feed."""
-    return replays.drop_replays(spark, as_feed(spark, sf_dir, "received_events"), scratch_path(spark, "first-copies"))
+    feed = as_feed(spark, sf_dir, "received_events", file_rows=SMALL_FILE_ROWS)
+    return replays.drop_replays(spark, feed, scratch_path(spark, "first-copies"))
 
 
 UNDELIVERED_ALERTS_SQL = f"""
@@ -56,7 +58,8 @@ WHERE NOT EXISTS (
 
 def undelivered_event_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert for each event that was not delivered within a minute."""
-    sent, received = as_feed(spark, sf_dir, "sent_events"), as_feed(spark, sf_dir, "received_events")
+    sent = as_feed(spark, sf_dir, "sent_events", file_rows=SMALL_FILE_ROWS)
+    received = as_feed(spark, sf_dir, "received_events", file_rows=SMALL_FILE_ROWS)
     return replays.undelivered_alerts(spark, sent, received, scratch_path(spark, "alerts"), until=Until.END)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.queries.shared_sql import MEASURED, PERCENTILES, metrics_per_window, window_start
 from tallystream.queries.tables import as_feed, path_of
+from tallystream.sources.feeds import SMALL_FILE_ROWS
 from tallystream.sources.folders import scratch_path
 from tallystream.streaming import activity, windows
 from tallystream.streaming.job import Until
@@ -27,7 +28,8 @@ FROM closed
 
 def window_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The entries of the readable report, one per connection and closed window."""
-    return windows.window_report(spark, as_feed(spark, sf_dir, "received_events"), scratch_path(spark, "report"))
+    feed = as_feed(spark, sf_dir, "received_events", file_rows=SMALL_FILE_ROWS)
+    return windows.window_report(spark, feed, scratch_path(spark, "report"))
 
 
 SLIDING_METRICS_SQL = f"""
@@ -41,7 +43,8 @@ FROM slid GROUP BY window_start HAVING window_end <= (SELECT max(arrival_time) F
 
 def sliding_window_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last 30 seconds over all connections, every 5 seconds."""
-    return windows.sliding_metrics(spark, as_feed(spark, sf_dir, "received_events"), scratch_path(spark, "sliding"))
+    feed = as_feed(spark, sf_dir, "received_events", file_rows=SMALL_FILE_ROWS)
+    return windows.sliding_metrics(spark, feed, scratch_path(spark, "sliding"))
 
 
 EVENT_TIME_METRICS_SQL = f"""
@@ -52,8 +55,8 @@ WITH {MEASURED}, on_time AS (SELECT * FROM measured WHERE abs(latency_ms) <= 100
 
 def late_event_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Metrics by event time, with events more than 10 seconds off set aside."""
-    feed, output = as_feed(spark, sf_dir, "received_events"), scratch_path(spark, "event-time")
-    return windows.event_time_metrics(spark, feed, output, until=Until.END)
+    feed = as_feed(spark, sf_dir, "received_events", file_rows=SMALL_FILE_ROWS)
+    return windows.event_time_metrics(spark, feed, scratch_path(spark, "event-time"), until=Until.END)
 
 
 ACTIVITY_SESSIONS_SQL = """

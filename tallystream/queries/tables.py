@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream import schemas
-from tallystream.sources.feeds import Feed, replay
+from tallystream.sources.feeds import FILE_ROWS, Feed, replay
 from tallystream.sources.folders import scratch_path
 
 SCHEMAS = {
@@ -34,6 +34,6 @@ def load(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path_of(sf_dir, table))
 
 
-def as_feed(spark: SparkSession, sf_dir: str, table: str, min_batches: int = 2) -> Feed:
+def as_feed(spark: SparkSession, sf_dir: str, table: str, min_batches: int = 2, file_rows: int = FILE_ROWS) -> Feed:
     """A whole stored log, landed again in the order in which it first came."""
-    return replay(load(spark, sf_dir, table), scratch_path(spark, "feed"), STREAM_ORDERS[table], min_batches)
+    return replay(load(spark, sf_dir, table), scratch_path(spark, "feed"), STREAM_ORDERS[table], min_batches, file_rows)

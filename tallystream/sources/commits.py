@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystream.operators.reuse import cached
 from tallystream.operators.skew import join_on
 from tallystream.sources.folders import Folder
 
@@ -133,10 +134,12 @@ class UpsertTable:
         """
         if label in self:
             return
-        if self.exists():
+        if not self.exists():
+            self._batches.append(label, changes)
+            return
+        with cached(changes):
             touched = join_on(self._batches.read_with_commit(), changes.select(*self._keys), self._keys, "semi")
-            changes = self._newest(touched).unionByName(changes).groupBy(*self._keys).agg(*merges)
-        self._batches.append(label, changes)
+            self._batches.append(label, self._newest(touched).unionByName(changes).groupBy(*self._keys).agg(*merges))
         self._batches.compact(self.read)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

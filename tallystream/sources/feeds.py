@@ -13,8 +13,11 @@ from pyspark.sql.types import StructType
 
 from tallystream.sources.folders import Folder
 
-_FEWEST_ROWS_PER_FILE = 10_000
-_MOST_ROWS_PER_FILE = 500_000
+FILE_ROWS = 1_000_000
+# For jobs whose state may take a row or more per event of a batch.
+SMALL_FILE_ROWS = 250_000
+
+_ROWS_WORTH_A_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,18 +48,20 @@ class Feed:
         return f"{parent}/{{{name}}}"
 
 
-def replay(log: DataFrame, path: str, order: Sequence[str] = (), min_batches: int = 2) -> Feed:
+def replay(
+    log: DataFrame, path: str, order: Sequence[str] = (), min_batches: int = 2, file_rows: int = FILE_ROWS
+) -> Feed:
     """Land a stored log at ``path``, after earlier replays, so that a stream reads it in ``order``.
 
     Files hold consecutive ranges of the log and land in that sequence; without an order, the log
-    is cut up as it lies and needs no shuffle. Files are bounded in size, so a longer log takes more
-    batches rather than larger ones.
+    is cut up as it lies and needs no shuffle. Files hold about ``file_rows`` at most, so a longer log
+    takes more batches rather than larger ones.
     """
     spark = log.sparkSession
     rows = log.count()
-    worth_a_task = math.ceil(rows / min_batches / _FEWEST_ROWS_PER_FILE)
+    worth_a_task = math.ceil(rows / min_batches / _ROWS_WORTH_A_TASK)
     files_per_batch = max(1, min(worth_a_task, spark.sparkContext.defaultParallelism))
-    files = files_per_batch * max(min_batches, math.ceil(rows / files_per_batch / _MOST_ROWS_PER_FILE))
+    files = files_per_batch * max(min_batches, math.ceil(rows / files_per_batch / file_rows))
 
     staging = f"_staging-{uuid.uuid4().hex}"
     if order:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallystream.functions.clock import from_instant, to_instant
+from tallystream.operators.reuse import cached
 from tallystream.session import fork_session, is_local, shuffle_partitions
 from tallystream.sources.commits import BatchTable
 from tallystream.sources.folders import Folder
@@ -27,6 +28,7 @@ _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 BatchHandler = Callable[[DataFrame, int], None]
+Publisher = Callable[[DataFrame, str, BatchTable], None]
 TableReader = Callable[[], DataFrame]
 
 
@@ -111,12 +113,27 @@ class StreamJob:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             if batch_label(batch_id) in table:
-                advance_state(batch)
+                _advance_state(batch)
             write(batch_label(batch_id), batch)
 
         self.each_batch(name, stream, handle, mode)
         return table.read
 
+    def on_closed(self, name: str, stream: DataFrame, publish: Publisher) -> TableReader:
+        """Have ``publish`` work on the rows that leave an aggregate's state, and commit its result under the label."""
+        table = self.batch_table(name)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if batch_label(batch_id) in table:
+                _advance_state(batch)
+                return
+            with cached(batch) as closed:
+                if not table.exists() or closed.count():
+                    publish(closed, batch_label(batch_id), table)
+
+        self.each_batch(name, stream, handle)
+        return table.read
+
     def run(self, until: Until) -> None:
         """Run the queries side by side. If one fails, the others are stopped and its error is raised."""
         if until is Until.END and self._end_marker is not None and not self._end_marker.names():
@@ -176,7 +193,7 @@ class Carry:
         return f"{self._path}/{'odd' if batch_id % 2 else 'even'}"
 
 
-def advance_state(batch: DataFrame) -> None:
+def _advance_state(batch: DataFrame) -> None:
     """Evaluate a batch whose output is committed already: Spark updates its state only as rows are read."""
     batch.write.format("noop").mode("append").save()
 

@@ -12,14 +12,14 @@ from tallystream.functions.clock import seconds
 from tallystream.functions.values import arrived_within, purchase_amount
 from tallystream.jobs.timing import timed
 from tallystream.operators.lookup import salted_join
-from tallystream.operators.reuse import cached
 from tallystream.plans import lines
 from tallystream.plans.delivery import EVENT_KEY, STREAM_ORDER
 from tallystream.plans.metrics import WINDOW_SECONDS
 from tallystream.schemas import EVENT_LINES, RECEIVED_EVENTS, SENT_EVENTS
+from tallystream.sources.commits import BatchTable
 from tallystream.sources.feeds import Feed
 from tallystream.streaming.consumer import LINE_ORDER
-from tallystream.streaming.job import CLOCK, StreamJob, Until, advance_state, batch_label, window_edge
+from tallystream.streaming.job import CLOCK, StreamJob, Until, window_edge
 
 # Spark drops a row that is exactly at the watermark, so the watermark stays this much further behind.
 _MARGIN_SECONDS = 1
@@ -99,26 +99,20 @@ def undelivered_alerts(
     wait in one state under their event time, and leave it together once both feeds have moved on.
     """
     job = StreamJob(spark, output)
-    alerts = job.batch_table("alerts")
     details = ["send_id", "connection_id", *EVENT_KEY, "amount", "event_type"]
     sends = sent.rows(job.spark, SENT_EVENTS).select(*details)
     receipts = received.rows(job.spark, RECEIVED_EVENTS).where(arrived_within(deadline_seconds)).select(*EVENT_KEY)
-    settled = (
-        job.on_clock(sends, "event_time", _MARGIN_SECONDS, closable=True)
-        .unionByName(job.on_clock(receipts, "event_time", 2 * deadline_seconds + _MARGIN_SECONDS, closable=True), True)
-        .groupBy(CLOCK, *details)
-        .count()
-        .select(*details)
+    # A timely receipt can be a deadline early, and the next one a deadline late.
+    receipt_delay = 2 * deadline_seconds + _MARGIN_SECONDS
+    waiting = job.on_clock(sends, "event_time", _MARGIN_SECONDS, closable=True).unionByName(
+        job.on_clock(receipts, "event_time", receipt_delay, closable=True), allowMissingColumns=True
     )
 
-    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as both:
-            advance_state(both)
-            delivered = both.where("send_id IS NULL").select(*EVENT_KEY)
-            missing = salted_join(both.where("send_id IS NOT NULL"), delivered, EVENT_KEY, "anti")
-            deadline = F.col("event_time") + seconds(deadline_seconds)
-            alerts.append(batch_label(batch_id), missing.withColumn("deadline", deadline))
+    def raise_alerts(settled: DataFrame, label: str, alerts: BatchTable) -> None:
+        delivered = settled.where("send_id IS NULL").select(*EVENT_KEY)
+        missing = salted_join(settled.where("send_id IS NOT NULL"), delivered, EVENT_KEY, "anti")
+        alerts.append(label, missing.withColumn("deadline", F.col("event_time") + seconds(deadline_seconds)))
 
-    job.each_batch("alerts", settled, raise_alerts)
+    read = job.on_closed("alerts", waiting.groupBy(CLOCK, *details).count().select(*details), raise_alerts)
     job.run(until)
-    return alerts.read()
+    return read()

@@ -5,8 +5,6 @@ window is therefore spread over every state partition. When the watermark closes
 counts leave the state together and the percentiles are taken from them.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from tallystream.schemas import EVENT_LINES, RECEIVED_EVENTS
 from tallystream.sources.commits import BatchTable
 from tallystream.sources.feeds import Feed
 from tallystream.sources.tables import replace_lines
-from tallystream.streaming.job import CLOCK, StreamJob, TableReader, Until, advance_state, batch_label, window_edge
+from tallystream.streaming.job import CLOCK, StreamJob, TableReader, Until, window_edge
 
 
 @timed
@@ -124,7 +122,8 @@ def window_report(
 
     job = StreamJob(spark, output)
     events = job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time")
-    read = _on_closed_windows(job, events, F.window(CLOCK, f"{window_seconds} seconds"), ["connection_id"], publish)
+    per_connection = _histograms(events, F.window(CLOCK, f"{window_seconds} seconds"), "connection_id")
+    read = job.on_closed("metrics", per_connection, publish)
     job.run(until)
     return read()
 
@@ -145,27 +144,8 @@ def _write_metrics(
         table.append(label, metrics.select("window_start", window_end, *METRICS))
 
     window = F.window(CLOCK, f"{window_seconds} seconds", f"{slide_seconds or window_seconds} seconds")
-    return _on_closed_windows(job, events, window, [], publish)
+    return job.on_closed("metrics", _histograms(events, window), publish)
 
 
-def _on_closed_windows(
-    job: StreamJob,
-    events: DataFrame,
-    window: Column,
-    keys: Sequence[str],
-    publish: Callable[[DataFrame, str, BatchTable], None],
-) -> TableReader:
-    """Have ``publish`` commit the latency histograms of the windows that each batch closes."""
-    table = job.batch_table("metrics")
-
-    def handle(closed: DataFrame, batch_id: int) -> None:
-        if batch_label(batch_id) in table:
-            advance_state(closed)
-            return
-        with cached(closed) as histograms:
-            if not table.exists() or histograms.count():
-                publish(histograms, batch_label(batch_id), table)
-
-    histograms = latency_histogram(events, *keys, window)
-    job.each_batch("metrics", histograms.select("*", window_edge("start")).drop("window"), handle)
-    return table.read
+def _histograms(events: DataFrame, window: Column, *keys: str) -> DataFrame:
+    return latency_histogram(events, *keys, window).select("*", window_edge("start")).drop("window")

@@ -2,9 +2,11 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallystream.queries.consumers import live_clock_metrics_job
 from tallystream.queries.shared_sql import DECODED_LINES
@@ -121,6 +123,19 @@ def test_replays_are_known_for_the_whole_horizon_and_then_forgotten(spark, tmp_p
     assert state_rows(spark, f"{tmp_path}/out", "events") == 1
 
 
+def test_a_restart_counts_a_replay_once_and_a_further_run_changes_nothing(spark, tmp_path):
+    def run(events, until):
+        rows = [(n, 1, at(arrival), event_line(name, at(made), amount)) for n, arrival, name, made, amount in events]
+        feed = feed_of(tmp_path / "in", [rows] if rows else [], EVENT_LINES)
+        return sorted(rows_of(replays.exactly_once_totals(spark, feed, f"{tmp_path}/out", until=until)))
+
+    assert run([(1, 1, 1, 1, 10.0), (2, 2, 2, 2, 20.0)], Until.CAUGHT_UP) == []
+    replayed, reused_id, too_late = (3, 3, 2, 2, 99.0), (4, 3, 1, 3, 30.0), (5, 60, 5, 4, 1.0)
+    totals = run([replayed, reused_id, too_late, (6, 60, 3, 60, 40.0)], Until.END)
+    assert totals == [(at(0), at(5), 3, 60.0), (at(60), at(65), 1, 40.0)]
+    assert run([], Until.END) == totals
+
+
 def test_a_gap_of_exactly_five_seconds_continues_a_session_across_batches(spark, tmp_path):
     other = (2, 2, *receipt(2, 5, 5)[2:])
     files = [[receipt(1, 0, 0), other], [(3, *other[1:])], [receipt(4, 5, None), receipt(5, 10.000001, 10)]]
@@ -162,6 +177,24 @@ def test_a_job_started_before_anything_lands_has_an_empty_table_and_then_goes_on
     assert consumer.stream_metrics(spark, feed, f"{tmp_path}/out").count() == 3
 
 
+def test_a_following_job_takes_files_as_they_land_and_raises_a_failure(spark, tmp_path):
+    def move_in(file):
+        file.rename(tmp_path / "in" / file.name)
+
+    land(tmp_path / "staged", LINES, EVENT_LINES)
+    # A file that is not Parquet, made up to fail the job.
+    (tmp_path / "staged/broken.parquet").write_text("not a table")
+    (tmp_path / "in").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(consumer.ingest, spark, Feed(f"{tmp_path}/in"), f"{tmp_path}/out", Until.STOPPED)
+        move_in(tmp_path / "staged/file-000.parquet")
+        while not (tmp_path / "out/checkpoints/events/commits/0").exists() and not following.done():
+            time.sleep(0.1)
+        move_in(tmp_path / "staged/broken.parquet")
+        assert isinstance(following.exception(), StreamingQueryException)
+    assert spark.read.parquet(f"{tmp_path}/out/events").count() == len(EVENTS)
+
+
 def test_a_replay_lands_ordered_files_after_earlier_ones(spark, tmp_path):
     for first in (0, 50_000):
         feed = replay(spark.range(first, first + 50_000).repartition(5), str(tmp_path), ["id"], min_batches=2)
