@@ -7,7 +7,7 @@ partitioning. A step is one small aggregate over the stored profiles.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions.values import is_valid_amount, log_amount
@@ -47,7 +47,7 @@ def spend_profiles(transactions: DataFrame) -> DataFrame:
 
 def assign_segments(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Add ``segment``, the number of the nearest centre. Works as well for users that the fit never saw."""
-    return profiles.withColumn("segment", _nearest(centres)["segment"])
+    return profiles.withColumn("segment", _nearest(centres))
 
 
 def fit_centres(profiles: DataFrame, segments: int = 4, tolerance: float = 0.01, max_steps: int = 100) -> Centres:
@@ -55,16 +55,20 @@ def fit_centres(profiles: DataFrame, segments: int = 4, tolerance: float = 0.01,
 
     There are fewer than ``segments`` only if there are fewer distinct profiles.
     """
+    if segments < 1:
+        raise ValueError(f"segments must be positive, got {segments}")
     users = profiles.count()
-    candidate, centres = None, _centres_of(_describe(_equal_groups(profiles, users, segments)), segments)
+    if not users:
+        return []
+    candidate, (centres, _) = None, _means(_equal_groups(profiles, users, segments), F.lit(False))
     for _ in range(max_steps):
-        placed = profiles.withColumns({"now": _nearest(centres), "before": _nearest(candidate or centres)})
-        groups = _describe(placed.selectExpr(*PROFILE, "now.*", "now.segment != before.segment AS moved"))
-        if not groups or (candidate and sum(group.moved for group in groups) <= tolerance * users):
-            return candidate or centres
-        following = _centres_of(groups, segments)
+        has_moved = F.col("segment") != _nearest(candidate) if candidate else F.lit(True)
+        means, moved = _means(assign_segments(profiles, centres), has_moved)
+        if candidate and moved <= tolerance * users:
+            return candidate
+        following = _filled_up(profiles, means, segments)
         # Centres can only be the answer if none is unused and the next step adds none.
-        candidate = centres if len(groups) == len(centres) == len(following) else None
+        candidate = centres if len(means) == len(centres) == len(following) else None
         centres = following
     return centres
 
@@ -81,16 +85,18 @@ def load_centres(spark: SparkSession, path: str) -> Centres:
     return [row.centre for row in sorted(rows)]
 
 
-def _nearest(centres: Centres) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and its ``segment``."""
-    if not centres:
-        return F.lit(None).cast("struct<distance: double, segment: int>")
+def _distances(centres: Centres) -> str:
+    """SQL for the array of a profile's squared distances to the centres."""
+
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"({name} - {value!r}D) * ({name} - {value!r}D)" for name, value in zip(PROFILE, centre))
 
-    def choice(segment: int, centre: Sequence[float]) -> str:
-        distance = " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(PROFILE, centre))
-        return f"struct({distance} AS distance, {segment} AS segment)"
+    return f"CAST(array({', '.join(map(distance, centres))}) AS ARRAY<DOUBLE>)"
 
-    return F.expr(f"array_min(array({', '.join(choice(*entry) for entry in enumerate(centres))}))")
+
+def _nearest(centres: Centres) -> Column:
+    distances = _distances(centres)
+    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
 
 
 def _equal_groups(profiles: DataFrame, users: int, segments: int) -> DataFrame:
@@ -99,17 +105,22 @@ def _equal_groups(profiles: DataFrame, users: int, segments: int) -> DataFrame:
     ranked = with_running(profiles, [], [PROFILE[0], USER], {"rank": Running(COUNT, F.lit(1))})
     before = F.col("rank") - 1
     group = F.greatest(F.floor(before / (size + 1)), F.floor((before - larger) / max(size, 1)))
-    return ranked.withColumns({"segment": group, "distance": F.lit(0.0), "moved": F.lit(False)})
+    return ranked.withColumn("segment", group)
 
 
-def _describe(assigned: DataFrame) -> list[Row]:
-    """Per segment that has users: their mean, the one furthest from its centre, and how many just moved in."""
-    mean = f"array({', '.join(f'avg({name})' for name in PROFILE)}) AS mean"
-    furthest = f"max(struct(distance, {', '.join(PROFILE)})) AS furthest"
-    return sorted(assigned.groupBy("segment").agg(*map(F.expr, (mean, furthest, "count_if(moved) AS moved"))).collect())
+def _means(assigned: DataFrame, has_moved: Column) -> tuple[Centres, int]:
+    """The mean of each segment that has users, and the number of users who have moved."""
+    mean = F.array(*(F.avg(name) for name in PROFILE)).alias("mean")
+    groups = sorted(assigned.groupBy("segment").agg(mean, F.count_if(has_moved).alias("moved")).collect())
+    return [group.mean for group in groups], sum(group.moved for group in groups)
 
 
-def _centres_of(groups: Sequence[Row], segments: int) -> Centres:
-    """The groups' means. Segments that fell empty start again at the worst-served users."""
-    outliers = sorted((group.furthest for group in groups if group.furthest.distance > _NEGLIGIBLE), reverse=True)
-    return [*(group.mean for group in groups), *(list(outlier[1:]) for outlier in outliers)][:segments]
+def _filled_up(profiles: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Start each segment that fell empty again, at the user furthest from all centres."""
+    while len(centres) < segments:
+        distance = F.expr(f"array_min({_distances(centres)})")
+        gap, *furthest = profiles.agg(F.max(F.struct(distance, *PROFILE))).first()[0]
+        if gap <= _NEGLIGIBLE:
+            break
+        centres = [*centres, furthest]
+    return centres

@@ -11,18 +11,26 @@ from tallystream.streaming.job import Until
 
 _IS_CLOSED = "window_start + INTERVAL 5 SECOND <= (SELECT max(arrival_time) FROM measured)"
 
+# DuckDB's own quantiles interpolate in floating point, which can tip an exact half the wrong way.
 WINDOW_REPORT_SQL = f"""
 WITH {MEASURED}, closed AS (
     SELECT connection_id, {window_start("arrival_time")} AS window_start, count(*) AS events,
-        quantile_cont(latency_ms::DECIMAL(24, 3)::DECIMAL(30, 9), [0.5, 0.95, 0.99])::DECIMAL(26, 5)[] AS latency,
+        list_sort(list(epoch_us(arrival_time)::HUGEINT - epoch_us(event_time))) AS micros,
         sum(purchase) AS total_purchase_volume
     FROM measured GROUP BY 1, 2 HAVING {_IS_CLOSED}
+), interpolated AS (
+    SELECT *, [
+        (micros[place // 100 + 1] * (100 - place % 100) + micros[(place + 99) // 100 + 1] * (place % 100))
+            ::DECIMAL(30, 0) * 0.00001
+        FOR place IN [50 * (events - 1), 95 * (events - 1), 99 * (events - 1)]
+    ] AS latency
+    FROM closed
 )
 SELECT connection_id, window_start, 'Throughput: ' || (events * 0.20) || ' msg/s' AS throughput_line,
     'Latencies - p50: ' || round(latency[1], 2) || 'ms | p95: ' || round(latency[2], 2)
         || 'ms | p99: ' || round(latency[3], 2) || 'ms' AS latency_line,
     total_purchase_volume
-FROM closed
+FROM interpolated
 """
 
 

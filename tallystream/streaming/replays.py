@@ -23,6 +23,8 @@ from tallystream.streaming.job import CLOCK, StreamJob, Until, window_edge
 
 # Spark drops a row that is exactly at the watermark, so the watermark stays this much further behind.
 _MARGIN_SECONDS = 1
+# A watermark starts at 1970, so it would drop the sends of a producer whose clock was never set.
+_WITHIN_WATERMARK_RANGE = "least(greatest(event_time, TIMESTAMP_NTZ '1971-01-01'), TIMESTAMP_NTZ '9000-01-01')"
 
 
 @timed
@@ -102,11 +104,13 @@ def undelivered_alerts(
     details = ["send_id", "connection_id", *EVENT_KEY, "amount", "event_type"]
     sends = sent.rows(job.spark, SENT_EVENTS).select(*details)
     receipts = received.rows(job.spark, RECEIVED_EVENTS).where(arrived_within(deadline_seconds)).select(*EVENT_KEY)
+
+    def clocked(stream: DataFrame, delay_seconds: int) -> DataFrame:
+        placed = stream.withColumn("waits_at", F.expr(_WITHIN_WATERMARK_RANGE))
+        return job.on_clock(placed, "waits_at", delay_seconds + _MARGIN_SECONDS, closable=True)
+
     # A timely receipt can be a deadline early, and the next one a deadline late.
-    receipt_delay = 2 * deadline_seconds + _MARGIN_SECONDS
-    waiting = job.on_clock(sends, "event_time", _MARGIN_SECONDS, closable=True).unionByName(
-        job.on_clock(receipts, "event_time", receipt_delay, closable=True), allowMissingColumns=True
-    )
+    waiting = clocked(sends, 0).unionByName(clocked(receipts, 2 * deadline_seconds), allowMissingColumns=True)
 
     def raise_alerts(settled: DataFrame, label: str, alerts: BatchTable) -> None:
         delivered = settled.where("send_id IS NULL").select(*EVENT_KEY)

@@ -18,6 +18,7 @@ _CLOCK_CHANGE = datetime(2024, 3, 10, 1, 58)
 _CODES = ["A", "B", "C", "C", "C", "D", "a", "", " A", "Ｃ", None]
 _TYPES = ["purchase", "purchase", "purchase", "refund", "view", "Purchase", "", None]
 _LATENCIES = [0, 0.001, 0.001, 0.05, -0.2, 5, 10, -10, 10.000001, 60, -60, 60.000001, 600, -600, 600.000001]
+_WRONG_CLOCKS = [datetime(1969, 12, 31, 23, 59, 58, 500), datetime(1970, 1, 1), datetime(2100, 1, 1)]
 _LEVELS = [("low", 100, 50.0), ("high", 10_000, 5_000.0), ("unpaced", 0, None), ("unused", 5, 1.0)]
 _NON_EVENTS = [None, "", " \t\u3000", "{oops", "[1]", "{}", '{"timestamp": 5}', '{"timestamp": 5, "type": "purchase"}']
 _PROPS = ['{"k": 0}', '{"k": 86400000}', '{"k": 86400001}', '{"k": -1}', '{"k": "7"}', '{"k": 7.0}', "{", None]
@@ -49,7 +50,8 @@ def _transaction_tables(chance: random.Random, size: int) -> dict[str, list[tupl
         amount = chance.choice([None, 0.0, -1.0, -7.5, 12.5, *(round(chance.expovariate(0.02), 2) for _ in range(9))])
         week_apart = _CLOCK_CHANGE - timedelta(weeks=chance.randrange(4), microseconds=chance.choice([0, 0, 1]))
         any_time = _CLOCK_CHANGE + timedelta(minutes=chance.choice([30, -chance.randrange(80_000)]))
-        return user, amount, chance.choice([None, week_apart, *[any_time] * 6]), chance.choice(_CODES)
+        times = [None, week_apart, *[any_time] * 6] * 4 + [chance.choice(_WRONG_CLOCKS)]
+        return user, amount, chance.choice(times), chance.choice(_CODES)
 
     history = [transaction() for _ in range(size)]
     history += history[: size // 20] + [(1, 12.5, _CLOCK_CHANGE, "C")] * (size // 8)
@@ -76,6 +78,7 @@ def _event_tables(chance: random.Random, size: int) -> dict[str, list[tuple]]:
     for send_id in range(size):
         source, arrival = connection(), moment()
         made = arrival - timedelta(seconds=chance.choice([*_LATENCIES, *(chance.expovariate(20) for _ in range(30))]))
+        made = chance.choice(_WRONG_CLOCKS) if chance.random() < 0.03 else made
         amount = chance.choice([None, *(round(chance.uniform(5, 500), 2) for _ in range(9))])
         event = (chance.choice([None, 1, 2, chance.randrange(3, 99)]), made, amount, chance.choice(_TYPES))
         sent += [(send_id, source, *event, chance.choice([True, False, None]))] * chance.choice([0, 1, 1, 1, 2])
