@@ -8,17 +8,18 @@ counts leave the state together and the percentiles are taken from them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.functions.clock import from_instant, seconds
+from tallystream.functions.clock import MICROS_PER_SECOND, from_epoch_micros, from_instant, seconds
 from tallystream.functions.values import arrived_within
 from tallystream.jobs.timing import timed
 from tallystream.operators.reuse import cached
 from tallystream.plans import lines, report
 from tallystream.plans.metrics import METRICS, WINDOW_SECONDS, latency_histogram, measure, window_metrics
 from tallystream.schemas import EVENT_LINES, RECEIVED_EVENTS
+from tallystream.session import side_by_side
 from tallystream.sources.commits import BatchTable
 from tallystream.sources.feeds import Feed
 from tallystream.sources.tables import replace_lines
-from tallystream.streaming.job import CLOCK, StreamJob, TableReader, Until, window_edge
+from tallystream.streaming.job import CLOCK, Carry, StreamJob, TableReader, Until, batch_label, window_edge
 
 
 @timed
@@ -69,12 +70,44 @@ def sliding_metrics(
     slide_seconds: int = WINDOW_SECONDS,
     until: Until = Until.CAUGHT_UP,
 ) -> DataFrame:
-    """Metrics of received events over the last ``window_seconds``, refreshed every ``slide_seconds``."""
+    """Metrics of received events over the last ``window_seconds``, refreshed every ``slide_seconds``.
+
+    The state holds an event's latency only under the first of its windows to close. The others get a
+    row without a latency, which just tells when they close, and take the latency over from there.
+    """
+    if slide_seconds < 1 or window_seconds % slide_seconds:
+        raise ValueError(f"slide_seconds must divide window_seconds, got {slide_seconds} and {window_seconds}")
     job = StreamJob(spark, output)
+    table, recent = job.batch_table("metrics"), Carry(job.path("recent_latencies"))
+    reach = window_seconds - slide_seconds
+
+    def publish(latencies: DataFrame, first: int | None, last: int | None, label: str) -> None:
+        spread = latencies.withColumn("second", F.expr(f"explode(sequence(second, second + {reach}, {slide_seconds}))"))
+        in_closed = spread.where(F.col("second").between(first, last))
+        start = from_epoch_micros(F.col("second") * MICROS_PER_SECOND)
+        metrics = window_metrics(in_closed, ["second"], window_seconds, weight="events")
+        table.append(label, _with_edges(metrics, start, window_seconds))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = recent.load(spark, batch_id)
+        with cached(batch) as closed:
+            first, last = closed.agg(F.min("second"), F.max("second")).first()
+            latencies = (closed if earlier is None else closed.unionByName(earlier)).where("latency_us IS NOT NULL")
+            still_needed = latencies if last is None else latencies.where(F.col("second") + reach > last)
+            side_by_side(
+                spark,
+                lambda: publish(latencies, first, last, batch_label(batch_id)),
+                lambda: recent.save(still_needed, batch_id),
+            )
+
     events = job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time")
-    read = _write_metrics(job, events, window_seconds, slide_seconds)
+    windowed = events.withColumn("window", F.window(CLOCK, f"{window_seconds} seconds", f"{slide_seconds} seconds"))
+    closes_first = F.unix_seconds(CLOCK) >= F.unix_seconds("window.start") + reach
+    kept_once = windowed.withColumn("latency_us", F.when(closes_first, F.col("latency_us")))
+    histograms = latency_histogram(kept_once, "window")
+    job.each_batch("metrics", histograms.withColumn("second", F.unix_seconds("window.start")).drop("window"), handle)
     job.run(until)
-    return read()
+    return table.read()
 
 
 @timed
@@ -122,8 +155,7 @@ def window_report(
 
     job = StreamJob(spark, output)
     events = job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time")
-    per_connection = _histograms(events, F.window(CLOCK, f"{window_seconds} seconds"), "connection_id")
-    read = job.on_closed("metrics", per_connection, publish)
+    read = job.on_closed("metrics", _histograms(events, window_seconds, "connection_id"), publish)
     job.run(until)
     return read()
 
@@ -135,17 +167,18 @@ def _decode(job: StreamJob, raw: DataFrame) -> DataFrame:
     return measure(classified.where(lines.is_event()))
 
 
-def _write_metrics(
-    job: StreamJob, events: DataFrame, window_seconds: int, slide_seconds: int | None = None
-) -> TableReader:
+def _write_metrics(job: StreamJob, events: DataFrame, window_seconds: int) -> TableReader:
     def publish(histograms: DataFrame, label: str, table: BatchTable) -> None:
         metrics = window_metrics(histograms, ["window_start"], window_seconds, weight="events")
-        window_end = (F.col("window_start") + seconds(window_seconds)).alias("window_end")
-        table.append(label, metrics.select("window_start", window_end, *METRICS))
+        table.append(label, _with_edges(metrics, F.col("window_start"), window_seconds))
+
+    return job.on_closed("metrics", _histograms(events, window_seconds), publish)
+
 
-    window = F.window(CLOCK, f"{window_seconds} seconds", f"{slide_seconds or window_seconds} seconds")
-    return job.on_closed("metrics", _histograms(events, window), publish)
+def _histograms(events: DataFrame, window_seconds: int, *keys: str) -> DataFrame:
+    histograms = latency_histogram(events, *keys, F.window(CLOCK, f"{window_seconds} seconds"))
+    return histograms.select("*", window_edge("start")).drop("window")
 
 
-def _histograms(events: DataFrame, window: Column, *keys: str) -> DataFrame:
-    return latency_histogram(events, *keys, window).select("*", window_edge("start")).drop("window")
+def _with_edges(metrics: DataFrame, start: Column, window_seconds: int) -> DataFrame:
+    return metrics.select(start.alias("window_start"), (start + seconds(window_seconds)).alias("window_end"), *METRICS)

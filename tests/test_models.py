@@ -1,7 +1,5 @@
 """The learned models: their quality on held-out rows, their saved copies, and odd inputs."""
 
-from datetime import datetime
-
 import numpy as np
 import pytest
 
@@ -86,10 +84,12 @@ def test_held_out_labels_change_the_report_but_no_score(spark, awkward_tables, t
     assert [area for _, area in results] == [1, 0]
 
 
-def test_without_training_rows_every_dispute_score_is_even(spark, awkward_tables, tmp_path):
-    reviews, history = (path_of(awkward_tables, table) for table in ("transaction_reviews", "user_transactions"))
-    scores = disputes.train_dispute_model(spark, reviews, history, str(tmp_path), datetime(1990, 1, 1))
-    assert rows_of(scores.select("score").distinct()) == [(0.5,)]
+@pytest.mark.parametrize(("training_rows", "rate"), [(0, 0.5), (3, 0.2)])
+def test_without_both_labels_every_dispute_score_is_the_smoothed_rate(spark, tmp_path, training_rows, rate):
+    reviews = land(tmp_path / "reviews", [(n, 1, 10.0 * n, at(n), "A", n > 2) for n in range(5)], REVIEWS)
+    history = land(tmp_path / "history", [(1, 5.0, at(0), "A")], TRANSACTIONS)
+    scores = disputes.train_dispute_model(spark, reviews, history, f"{tmp_path}/out", train_before=at(training_rows))
+    assert rows_of(scores.select("score").distinct()) == [(rate,)]
 
 
 def test_expected_amounts_beat_each_users_mean(spark, medium_tables):

@@ -85,6 +85,19 @@ def test_aligned_windows_hold_back_the_last_and_let_go_of_the_others(spark, tmp_
     assert state_rows(spark, f"{tmp_path}/out", "metrics") == 2
 
 
+def test_sliding_windows_keep_a_latency_once_and_close_over_later_runs(spark, tmp_path):
+    def run(received):
+        feed = feed_of(tmp_path / "in", [received], RECEIVED_EVENTS)
+        result = windows.sliding_metrics(spark, feed, f"{tmp_path}/out")
+        return sorted(rows_of(result.select("window_end", "event_count", "p50_ms")))
+
+    assert run([receipt(number, 1, 1 - number / 1_000) for number in range(21)]) == []
+    assert state_rows(spark, f"{tmp_path}/out", "metrics") == 21 + 5
+    assert run([receipt(30, 10, 9)]) == [(at(5), 21, 10.0), (at(10), 21, 10.0)]
+    later = [*((at(end), 22, 10.5) for end in (15, 20, 25, 30)), (at(35), 1, 1_000.0), (at(40), 1, 1_000.0)]
+    assert run([receipt(31, 500, 500)])[2:] == later
+
+
 def test_a_stopped_connection_stays_stopped_and_its_line_is_reported(spark, tmp_path):
     consumer.strict_consume(spark, feed_of(tmp_path / "in", [LINES], EVENT_LINES), f"{tmp_path}/out")
     later = [(10, 1, at(70), LINES[0][3]), (11, 1, at(70), "[]"), (12, 2, at(70), LINES[0][3])]
