@@ -20,20 +20,22 @@ from tallystream.sources.tables import DEFAULT_CHUNK_SIZE, read_table, replace_t
 
 
 @timed
-def build_features(spark: SparkSession, source: str, output: str) -> DataFrame:
+def build_features(spark: SparkSession, source: str, output: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Write the category summary and the per-user features of a folder of transactions.
 
-    ``output/features`` is sorted across its files by user and time, and ``output/summary`` by
-    category. A rerun replaces both. The four columns may have any suitable types, and further
+    ``output/features`` is sorted across its files by user, time and then the ``tie_breakers``, and
+    ``output/summary`` by category. Tie-breakers that tell all rows apart give the same order in every
+    run. A rerun replaces both tables. The four columns may have any suitable types, and further
     columns pass through. Returns the features.
     """
     for table in ("summary", "features"):
         require_separate(spark, f"{output}/{table}", source)
     transactions = read_table(spark, source, TRANSACTIONS, any_type=True)
+    sorting = {"sort_output": True, "tie_breakers": tie_breakers}
     _, features = side_by_side(
         spark,
         lambda: replace_table(category_summary(transactions), f"{output}/summary"),
-        lambda: replace_table(add_features(transactions, sort_output=True), f"{output}/features"),
+        lambda: replace_table(add_features(transactions, **sorting), f"{output}/features"),
     )
     return features
 

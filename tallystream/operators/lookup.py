@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tallystream.operators.skew import hot_keys, join_on
+from tallystream.operators.names import helper_name
+from tallystream.operators.skew import SLICE_COUNT, hot_keys, join_on
 from tallystream.session import MAX_BROADCAST_BYTES
 
+_SALT = helper_name("salt")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join by broadcast if ``table`` is measured to be small, and else by ``salted_join``.
@@ -26,17 +29,37 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     if hot is None:
         return join_on(rows, table, keys, how)
     # Unlike a random number, a row's input partition stays the same when a lost task is run again.
-    own_salt = F.expr("spark_partition_id() % (zeroifnull(_slices) + 1)")
-    every_salt = F.expr("explode(sequence(0L, zeroifnull(_slices)))")
-    salted = join_on(rows, hot, keys, "left").withColumn("_salt", own_salt).drop("_slices")
-    copied = join_on(table, hot, keys, "left").withColumn("_salt", every_salt).drop("_slices")
-    return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    own_salt = F.expr(f"spark_partition_id() % (zeroifnull({SLICE_COUNT}) + 1)")
+    every_salt = F.expr(f"explode(sequence(0L, zeroifnull({SLICE_COUNT})))")
+    salted = join_on(rows, hot, keys, "left").withColumn(_SALT, own_salt).drop(SLICE_COUNT)
+    copied = join_on(table, hot, keys, "left").withColumn(_SALT, every_salt).drop(SLICE_COUNT)
+    return join_on(salted, copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def rows_with_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of ``wanted``, which has just the key columns and is read twice.
+
+    The range of the first key reaches the scan, which skips the files outside it. As long as ``wanted`` is
+    measured to be small, no stored row is shuffled.
+    """
+    first, kind = f"`{wanted.columns[0]}`", wanted.schema[0].dataType
+    size, low, high, has_null = wanted.selectExpr(
+        _table_bytes(wanted), f"string(min({first}))", f"string(max({first}))", f"any({first} IS NULL)"
+    ).first()
+    in_range = F.col(first).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+    pruned = stored.where(in_range | F.col(first).isNull() if has_null else in_range)
+    if size <= MAX_BROADCAST_BYTES.of(wanted.sparkSession):
+        return join_on(pruned, F.broadcast(wanted), wanted.columns, "semi")
+    return salted_join(pruned, wanted, wanted.columns, "semi")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's rows take up no more than ``spark.tallystream.maxBroadcastBytes``."""
-    row_bytes = " + ".join(["16L", *map(_field_bytes, table.schema)])
-    return table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES.of(table.sparkSession)
+    return table.selectExpr(_table_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES.of(table.sparkSession)
+
+
+def _table_bytes(table: DataFrame) -> str:
+    return f"zeroifnull(sum({' + '.join(['16L', *map(_field_bytes, table.schema)])}))"
 
 
 def _field_bytes(field: StructField) -> str:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
+from tallystream.operators.names import helper_name
 from tallystream.sources.folders import scratch_path
 from tallystream.sources.tables import replace_table
 
@@ -42,7 +43,8 @@ def with_fields_once(rows: DataFrame, fields: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projection's expressions into it, once for
     each use. It can't push one below the generator that makes the column.
     """
-    return rows.withColumn("_fields", fields).selectExpr("*", "inline(array(_fields))").drop("_fields")
+    packed = helper_name("fields")
+    return rows.withColumn(packed, fields).selectExpr("*", f"inline(array({packed}))").drop(packed)
 
 
 def _persist_adaptively(rows: DataFrame) -> None:

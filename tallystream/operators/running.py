@@ -13,7 +13,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.operators.skew import IS_TIE_SLICE, KEY_OF_SLICE, SLICE, broadcast_per_slice, slice_hot_keys
+from tallystream.operators.names import helper_name
+from tallystream.operators.skew import IS_TIE_SLICE, KEY_OF_SLICE, SLICE, Sample, broadcast_per_slice, slice_hot_keys
 
 Scope = Callable[[Column], Column]
 
@@ -95,27 +96,40 @@ def with_running(
     totals: Mapping[str, Running],
     *,
     sort_output: bool = False,
+    tie_breakers: Sequence[str] = (),
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add a column for each of ``totals``. Null keys form one group; nulls come first in the order.
 
-    With ``sort_output`` the one shuffle is by range, which leaves the result sorted by keys and
-    order across partitions, without the second shuffle that an ``orderBy`` would cost.
+    With ``sort_output`` the one shuffle is by range, which leaves the result sorted by keys, order and
+    ``tie_breakers`` across partitions, without the second shuffle that an ``orderBy`` would cost. The
+    tie-breakers change no total. A ``sample`` of the same rows spares counting and sampling them again.
     """
-    sliced = slice_hot_keys(rows, keys, order)
+
+    def within(grouped: DataFrame, groups: Sequence[str]) -> DataFrame:
+        if sort_output:
+            grouped = grouped.repartitionByRange(*groups).sortWithinPartitions(*groups, *order, *tie_breakers)
+        scopes = {span: _over(groups, order, span) for span in {total.span for total in totals.values()}}
+        return grouped.withColumns(
+            {name: total.fold.of_values(total.value, scopes[total.span]) for name, total in totals.items()}
+        )
+
+    sliced = slice_hot_keys(rows, keys, order, sample)
     if sliced is None:
         groups, helpers = list(keys), []
-        result = _within_groups(rows, groups, order, totals, sort_output)
+        result = within(rows, groups)
     else:
         # A tie slice takes its whole answer from the summaries, so its rows may go anywhere.
-        salted = sliced.withColumn("_salt", F.expr(f"if({IS_TIE_SLICE}, spark_partition_id(), 0)"))
-        groups, helpers = [*keys, SLICE, "_salt"], [SLICE, "_salt", *map(_carried, totals)]
+        spread = enumerate([*map(F.col, tie_breakers), F.spark_partition_id()])
+        salts = {helper_name(f"salt{place}"): F.when(F.expr(IS_TIE_SLICE), value) for place, value in spread}
+        groups, helpers = [*keys, SLICE, *salts], [SLICE, *salts, *map(_carried, totals)]
         result = (
-            _within_groups(salted, groups, order, totals, sort_output)
+            within(sliced.withColumns(salts), groups)
             .join(_from_other_slices(sliced, totals), SLICE, "left")
             .withColumns({name: _combined(name, total.fold) for name, total in totals.items()})
         )
     if sort_output:
-        result = result.sortWithinPartitions(*groups, *order)
+        result = result.sortWithinPartitions(*groups, *order, *tie_breakers)
     return result.drop(*helpers)
 
 
@@ -127,20 +141,6 @@ def _over(groups: Sequence[Column | str], order: Sequence[str], span: Span) -> S
     return lambda aggregate: aggregate.over(framed)
 
 
-def _within_groups(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Running],
-    by_range: bool,
-) -> DataFrame:
-    scopes = {span: _over(groups, order, span) for span in {total.span for total in totals.values()}}
-    placed = rows.repartitionByRange(*groups) if by_range else rows
-    return placed.withColumns(
-        {name: total.fold.of_values(total.value, scopes[total.span]) for name, total in totals.items()}
-    )
-
-
 def _from_other_slices(sliced: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
     """Per slice, what its rows take in from outside; for a tie slice, all that they take in."""
     parts = sliced.groupBy(SLICE).agg(
@@ -168,4 +168,4 @@ def _combined(name: str, fold: Fold) -> Column:
 
 
 def _carried(name: str) -> str:
-    return f"_carried_{name}"
+    return helper_name(f"carried_{name}")

@@ -12,15 +12,20 @@ them a table or a cached DataFrame rather than an expensive plan.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.operators.names import helper_name
 from tallystream.session import MIN_SLICE_ROWS
 
 MAX_SLICES = 65_536
 
-SLICE = "_slice"
+SLICE = helper_name("slice")
+SLICE_COUNT = helper_name("slices")
 # SQL about a row's slice: whether its key was left whole, whether all rows of the slice are equal
 # in the order and so need no sorting, and a number that the slices of one hot key share.
 IS_UNSLICED = f"({SLICE} = -1)"
@@ -28,54 +33,81 @@ IS_TIE_SLICE = f"({SLICE} % 2 = 0)"
 KEY_OF_SLICE = f"shiftright({SLICE}, 32)"
 
 _SAMPLES_PER_SLICE = 32
+_POSITION, _HOT_KEY, _FIRST_CUT, _CUTS, _BELOW = map(helper_name, ("position", "hot_key", "first_cut", "cuts", "below"))
+
+
+@dataclass(frozen=True)
+class Sample:
+    """Some of an input's ``rows``, of which ``per_slice`` stand for one slice."""
+
+    rows: DataFrame
+    per_slice: int
+    input_fits_a_slice: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Sample":
+        """Count the rows and plan the sample. Cache its rows to slice one input in several ways."""
+        least, total = MIN_SLICE_ROWS.of(rows.sparkSession), rows.count()
+        slice_rows = max(least, math.ceil(total / MAX_SLICES))
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        return cls(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice, total <= least)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys, marked for broadcast, with the number of slices each fills as ``_slices``.
+    """The hot keys, marked for broadcast, with the number of slices each fills as ``SLICE_COUNT``.
 
     None if there are none.
     """
-    sampled = _sample(rows.select(*keys))
-    if sampled is None:
+    sample = Sample.of(rows.select(*keys))
+    if sample.input_fits_a_slice:
         return None
-    sample, per_slice = sampled
-    sizes = sample.groupBy(*keys).agg(F.expr(f"count(*) div {per_slice} AS _slices"))
-    hot = sizes.where("_slices > 0").toArrow()
+    sizes = sample.rows.groupBy(*keys).agg(F.expr(f"count(*) div {sample.per_slice} AS {SLICE_COUNT}"))
+    hot = sizes.where(f"{SLICE_COUNT} > 0").toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sample | None = None
+) -> DataFrame | None:
     """Add ``SLICE``, which cuts every hot key into runs along ``order``. None if no key is hot.
 
     Within a key, slice numbers rise with the order, and rows that tie share a slice. Null and each
     cut value have a slice to themselves, so a huge tie ends up alone. Without keys, the whole input
     is one hot key.
     """
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    positioned = rows.withColumn("_position", position)
-    sampled = _sample(positioned.select(*keys, "_position"), even_if_small=not keys)
-    if sampled is None:
+    sample = sample or Sample.of(rows.select(*dict.fromkeys([*keys, *order])))
+    if keys and sample.input_fits_a_slice:
         return None
-    planned = _cuts(*sampled, keys)
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    planned = _cuts(sample.rows.withColumn(_POSITION, position), sample.per_slice, keys)
     found = planned.toArrow()
     if not found.num_rows:
         return None
-    numbered = found.append_column("_hot_key", [range(found.num_rows)])
-    cuts = rows.sparkSession.createDataFrame(numbered, planned.schema.add("_hot_key", "long"))
 
+    # All keys' cuts are one constant array, and a row gets only its key's range in it. An array that was
+    # joined to the rows would be copied for each of them wherever Spark can't generate code, as on wide tables.
+    spark, per_key = rows.sparkSession, found[_CUTS].combine_chunks()
+    counts = per_key.value_lengths().to_numpy()
+    in_one_row = pa.table({_CUTS: pa.ListArray.from_arrays([0, counts.sum()], per_key.flatten())})
+    cuts = spark.createDataFrame(in_one_row, planned.select(_CUTS).schema).scalar()
+    ranges = {_HOT_KEY: np.arange(len(counts)), _FIRST_CUT: np.cumsum(counts) - counts, _CUTS: counts}
     if keys:
-        placed = join_on(positioned, F.broadcast(cuts), keys, "left")
+        index = {key: found[key] for key in keys} | {name: pa.array(each, pa.int32()) for name, each in ranges.items()}
+        schema = planned.select(*keys, *(F.lit(0).alias(name) for name in ranges)).schema
+        placed = join_on(rows, F.broadcast(spark.createDataFrame(pa.table(index), schema)), keys, "left")
     else:
-        placed = positioned.withColumns({"_cuts": cuts.select("_cuts").scalar(), "_hot_key": F.expr("0L")})
-    searched = _count_cuts_below(placed, max(len(key_cuts) for key_cuts in found["_cuts"]))
-    slot = "if(_position IS NULL, 0, 2 * _below + if(get(_cuts, _below) = _position, 2, 1))"
-    number = F.expr(f"coalesce(shiftleft(_hot_key, 32) + {slot}, -1)")
-    return searched.withColumn(SLICE, number).drop("_position", "_cuts", "_hot_key", "_below")
+        placed = rows.withColumns({name: F.lit(int(each[0])) for name, each in ranges.items()})
+
+    searched = _count_cuts_below(placed.withColumn(_POSITION, position), cuts, int(counts.max()))
+    is_at_cut = (_cut(cuts, _BELOW) == F.col(_POSITION)).eqNullSafe(True).cast("int")
+    slot = F.when(F.col(_POSITION).isNull(), 0).otherwise(F.expr(f"2 * {_BELOW} + 1") + is_at_cut)
+    number = F.coalesce(F.expr(f"shiftleft(bigint({_HOT_KEY}), 32)") + slot, F.lit(-1))
+    return searched.withColumn(SLICE, number).drop(_POSITION, _BELOW, *ranges)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys equal each other, as they do in a ``groupBy``."""
-    renamed = {key: f"_right_{place}" for place, key in enumerate(keys)}
+    renamed = {key: helper_name(f"right{place}") for place, key in enumerate(keys)}
     matches = F.expr(" AND ".join(f"`{key}` <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
@@ -88,27 +120,26 @@ def broadcast_per_slice(summaries: DataFrame) -> DataFrame:
     return F.broadcast(summaries.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema))
 
 
-def _sample(rows: DataFrame, even_if_small: bool = False) -> tuple[DataFrame, int] | None:
-    """A sample, and how many of its rows stand for one slice. None if everything fits in a slice."""
-    least, total = MIN_SLICE_ROWS.of(rows.sparkSession), rows.count()
-    if total <= least and not even_if_small:
-        return None
-    slice_rows = max(least, math.ceil(total / MAX_SLICES))
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    return rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice
-
-
 def _cuts(sample: DataFrame, per_slice: int, keys: Sequence[str]) -> DataFrame:
     """Per hot key, every ``per_slice``-th sampled position, as a sorted array without nulls or repeats."""
-    picked = f"filter(sort_array(collect_list(_position)), (cut, place) -> (place + 1) % {per_slice} = 0)"
-    per_key = sample.groupBy(*keys).agg(F.expr(f"array_distinct({picked}) AS _cuts"), F.expr("count(*) AS _sampled"))
-    return (per_key.where(f"_sampled >= {per_slice}") if keys else per_key).drop("_sampled")
+    picked = f"filter(sort_array(collect_list({_POSITION})), (cut, place) -> (place + 1) % {per_slice} = 0)"
+    sampled = helper_name("sampled")
+    per_key = sample.groupBy(*keys).agg(F.expr(f"array_distinct({picked}) AS {_CUTS}"), F.count("*").alias(sampled))
+    return (per_key.where(f"{sampled} >= {per_slice}") if keys else per_key).drop(sampled)
+
 
+def _cut(cuts: Column, place: str) -> Column:
+    """The cut of the row's own key at a ``place`` given in SQL; its last cut also fills all later places."""
+    return F.get(cuts, F.expr(f"{_FIRST_CUT} + least({place}, {_CUTS} - 1)"))
 
-def _count_cuts_below(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Add ``_below`` by a binary search in ``_cuts``, one projection per step to stay in generated code."""
-    rows = rows.withColumn("_below", F.lit(0))
+
+def _count_cuts_below(rows: DataFrame, cuts: Column, most_cuts: int) -> DataFrame:
+    """Add ``_BELOW`` by a binary search, one projection per step to stay in generated code.
+
+    Mention ``_BELOW`` at most twice per step: planning a join on the result multiplies the mentions of all steps.
+    """
+    rows = rows.withColumn(_BELOW, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn("_below", F.expr(f"_below | if(get(_cuts, _below | {step - 1}) < _position, {step}, 0)"))
+        is_below = _cut(cuts, f"{_BELOW} | {(1 << bit) - 1}") < F.col(_POSITION)
+        rows = rows.withColumn(_BELOW, F.col(_BELOW).bitwiseOR(F.when(is_below, 1 << bit).otherwise(0)))
     return rows

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_SECOND, epoch_micros, floor_div
 from tallystream.functions.values import log_amount
-from tallystream.operators.reuse import materialize, with_fields_once
+from tallystream.operators.names import helper_name
+from tallystream.operators.reuse import cached, materialize, with_fields_once
 from tallystream.operators.running import COUNT, MAX, MIN, MOMENTS, SUM, Running, Span, with_running
+from tallystream.operators.skew import Sample
 from tallystream.schemas import TRANSACTIONS
 
 USER, AMOUNT, TIME, CATEGORY = TRANSACTIONS.names
 FEATURES = ("log_transaction", "rolling_avg_amount", "amount_diff_from_avg")
 
 _WEEK_MICROS = 7 * 24 * 3600 * MICROS_PER_SECOND
+_COUNT, _SUM, _MEAN, _MICROS, _IS_OWN = map(helper_name, ("count", "sum", "mean", "micros", "is_own"))
 
 
 def feature_columns(amount: Column, mean: Column) -> dict[str, Column]:
@@ -27,29 +30,29 @@ def feature_columns(amount: Column, mean: Column) -> dict[str, Column]:
 
 
 def with_expanding_mean(
+    rows: DataFrame, name: str, keys: Sequence[str] = (USER,), time: str = TIME, amount: str = AMOUNT, **options: object
+) -> DataFrame:
+    """Add ``name``: the mean amount of the key's rows at or before each row's time. See ``with_running``'s options."""
+    totals = {_COUNT: Running(COUNT, F.col(amount)), _SUM: Running(SUM, F.col(amount))}
+    running = with_running(rows, keys, [time], totals, **options)
+    return running.withColumn(name, F.try_divide(_SUM, _COUNT)).drop(*totals)
+
+
+def add_features(
     rows: DataFrame,
-    name: str,
-    keys: Sequence[str] = (USER,),
+    key: str = USER,
     time: str = TIME,
     amount: str = AMOUNT,
     *,
     sort_output: bool = False,
-) -> DataFrame:
-    """Add ``name``: the mean amount of the key's rows at or before each row's time."""
-    totals = {"_count": Running(COUNT, F.col(amount)), "_sum": Running(SUM, F.col(amount))}
-    running = with_running(rows, keys, [time], totals, sort_output=sort_output)
-    return running.withColumn(name, F.try_divide("_sum", "_count")).drop(*totals)
-
-
-def add_features(
-    rows: DataFrame, key: str = USER, time: str = TIME, amount: str = AMOUNT, *, sort_output: bool = False
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Add the log amount, the key's mean amount so far, and the amount's distance from that mean.
 
-    With ``sort_output`` the result is ordered by key and time, at no extra shuffle.
+    With ``sort_output`` the result is ordered by key, time and ``tie_breakers``, at no extra shuffle.
     """
-    averaged = with_expanding_mean(rows, "_mean", [key], time, amount, sort_output=sort_output)
-    return averaged.withColumns(feature_columns(F.col(amount), F.col("_mean"))).drop("_mean")
+    averaged = with_expanding_mean(rows, _MEAN, [key], time, amount, sort_output=sort_output, tie_breakers=tie_breakers)
+    return averaged.withColumns(feature_columns(F.col(amount), F.col(_MEAN))).drop(_MEAN)
 
 
 def as_totals() -> dict[str, Column]:
@@ -70,13 +73,13 @@ def user_totals(transactions: DataFrame, earlier: DataFrame | None = None) -> Da
 def continue_features(transactions: DataFrame, earlier: DataFrame, order: Sequence[str] = (TIME,)) -> DataFrame:
     """Like ``add_features``, but every mean also takes in the user's ``earlier`` (see ``user_totals``)."""
     # The totals lack the order columns, and nulls come first.
-    both = transactions.withColumns({**as_totals(), "_own": F.lit(True)}).unionByName(earlier, allowMissingColumns=True)
-    totals = {"_count": Running(SUM, F.col("amount_count")), "_sum": Running(SUM, F.col("amount_sum"))}
+    own = transactions.withColumns({**as_totals(), _IS_OWN: F.lit(True)})
+    totals = {_COUNT: Running(SUM, F.col("amount_count")), _SUM: Running(SUM, F.col("amount_sum"))}
     return (
-        with_running(both, [USER], order, totals)
-        .where("_own")
-        .withColumns(feature_columns(F.col(AMOUNT), F.try_divide("_sum", "_count")))
-        .drop("_own", "amount_count", "amount_sum", *totals)
+        with_running(own.unionByName(earlier, allowMissingColumns=True), [USER], order, totals)
+        .where(_IS_OWN)
+        .withColumns(feature_columns(F.col(AMOUNT), F.try_divide(_SUM, _COUNT)))
+        .drop(_IS_OWN, "amount_count", "amount_sum", *totals)
     )
 
 
@@ -86,13 +89,14 @@ def features_as_of(moments: DataFrame, history: DataFrame) -> DataFrame:
     Adds ``history_count`` and the ``FEATURES``. This as-of join sorts both sides into one sequence
     instead of pairing each moment with each earlier transaction.
     """
-    known = history.where(F.col(AMOUNT).isNotNull()).select(USER, TIME, F.col(AMOUNT).alias("_known"))
-    totals = {"history_count": Running(COUNT, F.col("_known")), "_sum": Running(SUM, F.col("_known"))}
+    past = helper_name("past_amount")
+    known = history.where(F.col(AMOUNT).isNotNull()).select(USER, TIME, F.col(AMOUNT).alias(past))
+    totals = {"history_count": Running(COUNT, F.col(past)), _SUM: Running(SUM, F.col(past))}
     return (
         with_running(moments.unionByName(known, allowMissingColumns=True), [USER], [TIME], totals)
-        .where(F.col("_known").isNull())
-        .withColumns(feature_columns(F.col(AMOUNT), F.try_divide("_sum", "history_count")))
-        .drop("_known", "_sum")
+        .where(F.col(past).isNull())
+        .withColumns(feature_columns(F.col(AMOUNT), F.try_divide(_SUM, "history_count")))
+        .drop(past, _SUM)
     )
 
 
@@ -104,33 +108,38 @@ def add_trailing_week(transactions: DataFrame) -> DataFrame:
     grow with the rows in a week, and no amount is ever subtracted: one that has left the week leaves
     no rounding error behind. Rows without a time belong to no week.
     """
-    micros = F.col("_micros")
-    placed = transactions.withColumn("_micros", epoch_micros(F.col(TIME))).withColumns(
-        {"_week": floor_div(micros, _WEEK_MICROS), "_offset": F.pmod(micros, F.lit(_WEEK_MICROS))}
+    week, offset, echo_count, echo_sum = map(helper_name, ("week", "offset", "echo_count", "echo_sum"))
+    micros, is_own = F.col(_MICROS), F.col(_IS_OWN)
+    # Each row also appears in the following week, as an echo.
+    doubled = transactions.select("*", epoch_micros(F.col(TIME)).alias(_MICROS)).withColumn(
+        _IS_OWN, F.explode(F.lit([True, False]))
+    )
+    placed = doubled.withColumns(
+        {week: floor_div(micros, _WEEK_MICROS) + (~is_own).cast("long"), offset: F.pmod(micros, F.lit(_WEEK_MICROS))}
     )
-    own = placed.withColumn("_amount", F.when(micros.isNotNull(), F.col(AMOUNT))).drop("_micros")
-    counted = placed.where(F.col(TIME).isNotNull() & F.col(AMOUNT).isNotNull())
-    echoes = counted.selectExpr(USER, "_week + 1 AS _week", "_offset", f"{AMOUNT} AS _echo")
+    own, echo = (F.when(side & F.col(offset).isNotNull(), F.col(AMOUNT)) for side in (is_own, ~is_own))
     totals = {
-        "_own_count": Running(COUNT, F.col("_amount")),
-        "_own_sum": Running(SUM, F.col("_amount")),
-        "_echo_count": Running(COUNT, F.col("_echo"), Span.AFTER),
-        "_echo_sum": Running(SUM, F.col("_echo"), Span.AFTER),
+        _COUNT: Running(COUNT, own),
+        _SUM: Running(SUM, own),
+        echo_count: Running(COUNT, echo, Span.AFTER),
+        echo_sum: Running(SUM, echo, Span.AFTER),
     }
-    count = F.col("_own_count") + F.col("_echo_count")
-    mean = F.try_divide(F.zeroifnull("_own_sum") + F.zeroifnull("_echo_sum"), count)
+    count = F.col(_COUNT) + F.col(echo_count)
+    mean = F.try_divide(F.zeroifnull(_SUM) + F.zeroifnull(echo_sum), count)
     return (
-        with_running(own.unionByName(echoes, allowMissingColumns=True), [USER, "_week"], ["_offset"], totals)
-        .where(F.col("_echo").isNull())
+        with_running(placed, [USER, week], [offset], totals)
+        .where(is_own)
         .withColumns({"week_count": count, "week_avg_amount": mean, "amount_diff_from_week": F.col(AMOUNT) - mean})
-        .drop("_week", "_offset", "_amount", "_echo", *totals)
+        .drop(_MICROS, _IS_OWN, week, offset, *totals)
     )
 
 
 def add_category_means(transactions: DataFrame) -> DataFrame:
     """Add the mean so far of the row's category, over all users and for its own user."""
-    shared = with_expanding_mean(transactions, "category_avg_amount", [CATEGORY])
-    return with_expanding_mean(shared, "user_category_avg_amount", [USER, CATEGORY])
+    sample = Sample.of(transactions.select(USER, CATEGORY, TIME))
+    with cached(sample.rows):
+        shared = with_expanding_mean(transactions, "category_avg_amount", [CATEGORY], sample=sample)
+        return with_expanding_mean(shared, "user_category_avg_amount", [USER, CATEGORY], sample=sample)
 
 
 def unusual_transactions(transactions: DataFrame, min_history: int = 10, max_z: float = 3.0) -> DataFrame:
@@ -139,21 +148,22 @@ def unusual_transactions(transactions: DataFrame, min_history: int = 10, max_z:
     Rows without a user, amount or time play no part. A past that is shorter than ``min_history``,
     or that never varied, gives no verdict.
     """
-    amount, past = F.col(AMOUNT), F.col("_past")
+    moments, lowest, highest = map(helper_name, ("moments", "lowest", "highest"))
+    amount, past = F.col(AMOUNT), F.col(moments)
     complete = transactions.where(F.col(USER).isNotNull() & amount.isNotNull() & F.col(TIME).isNotNull())
     totals = {
-        "_past": Running(MOMENTS, amount, Span.BEFORE),
-        "_lowest": Running(MIN, amount, Span.BEFORE),
-        "_highest": Running(MAX, amount, Span.BEFORE),
+        moments: Running(MOMENTS, amount, Span.BEFORE),
+        lowest: Running(MIN, amount, Span.BEFORE),
+        highest: Running(MAX, amount, Span.BEFORE),
     }
-    stddev = F.when(F.col("_lowest") < F.col("_highest"), F.sqrt(past["scatter"] / (past["count"] - 1)))
+    stddev = F.when(F.col(lowest) < F.col(highest), F.sqrt(past["scatter"] / (past["count"] - 1)))
     prior = F.struct(past["count"].alias("prior_count"), past["mean"].alias("prior_avg"), stddev.alias("prior_stddev"))
-    running = with_running(complete.withColumn("_micros", epoch_micros(F.col(TIME))), [USER], ["_micros"], totals)
+    running = with_running(complete.withColumn(_MICROS, epoch_micros(F.col(TIME))), [USER], [_MICROS], totals)
     return (
         with_fields_once(running, prior)
         .withColumn("z_score", F.try_divide(amount - F.col("prior_avg"), "prior_stddev"))
         .where((F.col("prior_count") >= min_history) & (F.abs("z_score") > max_z) & ~F.isnan("z_score"))
-        .drop("_micros", *totals)
+        .drop(_MICROS, *totals)
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.jobs import deliveries, transactions
+from tallystream.operators.numbering import number_rows, with_file_places
 from tallystream.plans import features
 from tallystream.queries.shared_sql import ALL_TRANSACTIONS, LOG_AMOUNT, with_features
 from tallystream.queries.tables import load, path_of
@@ -19,6 +20,20 @@ def transaction_features_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transactions.build_features(spark, path_of(sf_dir, "user_transactions"), scratch_path(spark, "features"))
 
 
+NUMBERED_FEATURES_SQL = f"""
+SELECT row_number() OVER (
+    ORDER BY user_id NULLS FIRST, event_timestamp NULLS FIRST, transaction_amount NULLS FIRST, category_code NULLS FIRST
+) AS row_no, * FROM ({TRANSACTION_FEATURES_SQL})
+"""
+
+
+def reproducible_features_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feature table in an order that every run repeats, each row with its place in the written files."""
+    source, output = path_of(sf_dir, "user_transactions"), scratch_path(spark, "features")
+    written = transactions.build_features(spark, source, output, tie_breakers=[features.AMOUNT, features.CATEGORY])
+    return number_rows(with_file_places(written))
+
+
 ORDER_SPEND_FEATURES_SQL = """
 SELECT o_orderkey, o_custkey, CASE WHEN o_totalprice > -1 THEN ln(1 + o_totalprice) END AS log_transaction,
     avg(o_totalprice) OVER so_far AS rolling_avg_amount,

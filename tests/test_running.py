@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystream.operators.running import COUNT, MAX, MIN, MOMENTS, SUM, Running, Span, with_running
 from tallystream.operators.skew import IS_TIE_SLICE, IS_UNSLICED, SLICE, slice_hot_keys
+from tallystream.plans.features import add_features
 from tallystream.session import MIN_SLICE_ROWS, fork_session
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -83,6 +84,31 @@ def test_no_task_gets_a_key_with_a_third_of_the_rows(wide_spark, hot_time):
     assert max(most for *_, most in per_task) == 30_000
 
 
+def test_tie_breakers_give_one_order_for_any_input_order(either_spark):
+    rows = random_rows([None, *range(9), *[7] * 30], [None, *range(20)])
+    expected = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    for tasks in (1, 7):
+        source = frame(either_spark, random.Random(tasks).sample(rows, len(rows)), "k string, t long, v long")
+        options = {"sort_output": True, "tie_breakers": ["v"]}
+        result = with_running(source.repartition(tasks), ["k"], ["t"], {"n": Running(COUNT, F.lit(1))}, **options)
+        assert [row[:3] for row in rows_of(result)] == expected
+
+
+def test_columns_named_like_helpers_pass_through(either_spark):
+    names = ["_count", "_sum", "_mean", "_salt", "_position", "_slice", "_cuts", "_below", "_right_0", "_carried__sum"]
+    source = frame(either_spark, random_rows(range(50), [1]), "k string, t long, v long")
+    featured = add_features(source.withColumns({name: F.lit(name) for name in names}), "k", "t", "v", sort_output=True)
+    assert rows_of(featured.select(*names, "rolling_avg_amount").distinct()) == [(*names, 1.0)]
+
+
+def test_no_row_carries_its_keys_cuts(skewed_spark):
+    sliced = slice_hot_keys(skewed_spark.range(500).selectExpr("id % 2 AS k", "id"), ["k"], ["id"])
+    step = sliced._jdf.queryExecution().optimizedPlan()
+    while step.children().nonEmpty():
+        assert "array" not in step.schema().simpleString()
+        step = step.children().last()
+
+
 def test_only_hot_keys_are_sliced_and_a_large_tie_gets_its_own_slice(skewed_spark):
     rows = [("hot", time) for time in [*range(40), *[20] * 40]] + [("cold", time) for time in range(5)]
     sliced = slice_hot_keys(frame(skewed_spark, rows, "k string, t long"), ["k"], ["t"])
