@@ -49,15 +49,18 @@ def train_dispute_model(
     return scores
 
 
-def fit(labelled: DataFrame) -> PipelineModel:
+def fit(labelled: DataFrame, max_steps: int = 50) -> PipelineModel:
     """A model of ``disputed``. Without examples of both labels, it gives everyone the smoothed base rate."""
     total, disputed = labelled.agg(F.count("*"), F.count_if("disputed")).first()
     if disputed in (0, total):
         stage = SQLTransformer(statement=f"SELECT *, {(disputed + 1) / (total + 2)!r}D AS score FROM __THIS__")
     else:
-        stage = LogisticRegression(regParam=_PENALTY / total, standardization=False, maxIter=50, tol=1e-4)
+        stage = LogisticRegression(regParam=_PENALTY / total, standardization=False, maxIter=max_steps, tol=1e-4)
     examples = labelled.select(_inputs().alias("features"), F.col("disputed").cast("double").alias("label"))
-    return Pipeline(stages=[stage]).fit(examples)
+    model = Pipeline(stages=[stage]).fit(examples)
+    if isinstance(stage, LogisticRegression) and model.stages[0].summary.totalIterations >= max_steps:
+        log.warning("the dispute model had not converged after %d steps; its scores may be poor", max_steps)
+    return model
 
 
 def score(model: PipelineModel, featured: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ do. Every step can only improve on that start, and the result doesn't depend on
 partitioning. A step is one small aggregate over the stored profiles.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tallystream.schemas import CATEGORIES, TRANSACTIONS
 from tallystream.sources.folders import require_separate
 from tallystream.sources.tables import read_table, replace_table
 
+log = logging.getLogger(__name__)
+
 PROFILE = ("log_avg_amount", *(f"share_{code.lower()}" for code in CATEGORIES))
 
 # Squared distances below this are rounding noise between equal profiles.
@@ -70,6 +73,7 @@ def fit_centres(profiles: DataFrame, segments: int = 4, tolerance: float = 0.01,
         # Centres can only be the answer if none is unused and the next step adds none.
         candidate = centres if len(means) == len(centres) == len(following) else None
         centres = following
+    log.warning("the segments had not settled after %d steps; their centres may be poor", max_steps)
     return centres
 
 

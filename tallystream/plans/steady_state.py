@@ -1,53 +1,49 @@
 """Each load level's steady-state latency, found by trimming outliers again and again.
 
 A trim removes every latency further than ``sigmas`` standard deviations from the mean of those
-still kept. The work is done on counts per distinct latency. While a level has too many of these
-for one task, Spark trims it one pass at a time. The first trims narrow the range sharply, and once
-a level is checked to be small, a task does its remaining trims in one go.
+still kept. What is kept is therefore always an interval. A round holds two bounds per level and
+aggregates the stored counts per distinct latency between them; the counts are never rewritten.
 """
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_MILLI
-from tallystream.operators.lookup import lookup
+from tallystream.operators.lookup import fits_broadcast, salted_join
 from tallystream.operators.reuse import materialize
 from tallystream.operators.skew import join_on
 
-MAX_LATENCIES_PER_TASK = 1_000_000
+_LEVEL = ["load_level"]
 
-_RESULT = "load_level string, trim_rounds int, kept_count long, mean_us double, stddev_us double"
 
+def steady_latency(latencies: DataFrame, sigmas: float = 3.0, max_trims: int = 30) -> DataFrame:
+    """Per level of ``latency.latencies_by_level``: the trims that removed something, and what is left.
 
-def steady_latency(
-    latencies: DataFrame, sigmas: float = 3.0, max_trims: int = 30, task_limit: int = MAX_LATENCIES_PER_TASK
-) -> DataFrame:
-    """Per level of ``latency.latencies_by_level``: the trims that removed something, and what is left."""
+    A level whose ``trim_rounds`` equal ``max_trims`` may not have settled.
+    """
     if sigmas < 1:
         raise ValueError(f"sigmas below 1 could trim a level to nothing, got {sigmas}")
-    results = []
-    kept, trims = latencies, 0
-    while kept.count() > task_limit:
-        levels = materialize(_describe(kept, sigmas), "level-spread")
-        settled = F.lit(trims == max_trims) | F.col("nothing_to_trim")
-        results.append(levels.where(settled).withColumn("trim_rounds", F.lit(trims)))
-        trimmed = lookup(kept, levels.where(~settled), ["load_level"], "inner").where(
-            F.abs(F.col("latency_us") - F.col("mean_us")) <= sigmas * F.col("stddev_us")
-        )
-        is_small = (F.col("distinct_count") <= task_limit).alias("is_small")
-        remaining, trims = materialize(trimmed.select(*latencies.columns, is_small), "latencies"), trims + 1
-        results.append(_finish_in_tasks(remaining.where("is_small"), sigmas, trims, max_trims))
-        kept = remaining.where("NOT is_small").drop("is_small")
-    results.append(_finish_in_tasks(kept, sigmas, trims, max_trims))
+    extents = "sum(events) AS event_count", "double(min(latency_us)) AS low", "double(max(latency_us)) AS high"
+    levels = materialize(latencies.groupBy(*_LEVEL).agg(*map(F.expr, extents)), "levels")
+    # No later table of levels has more rows or columns than this one with a mean.
+    are_few = fits_broadcast(levels.withColumn("mean_us", F.lit(0.0)))
+    lowest, highest = (F.expr(f"mean_us {sign} {float(sigmas)!r}D * stddev_us") for sign in "-+")
+    is_tight = (F.col("low") == F.col("high")) | ((F.col("low") >= lowest) & (F.col("high") <= highest))
 
-    sizes = latencies.groupBy("load_level").agg(F.sum("events").alias("event_count"))
-    outcome = reduce(DataFrame.unionByName, (part.select(*results[-1].columns) for part in results))
-    return join_on(sizes, outcome, ["load_level"]).select(
-        "load_level",
+    settled = []
+    for trims in range(max_trims + 1):
+        progress, is_settled = Observation(), is_tight | F.lit(trims == max_trims)
+        described = _describe(latencies, levels, are_few).observe(progress, F.count_if(~is_settled).alias("open"))
+        described = materialize(described, "levels")
+        settled.append(described.where(is_settled).withColumn("trim_rounds", F.lit(trims)))
+        if not progress.get["open"]:
+            break
+        narrowed = F.greatest("low", lowest).alias("low"), F.least("high", highest).alias("high")
+        levels = described.where(~is_settled).select(*_LEVEL, "event_count", *narrowed)
+    return reduce(DataFrame.union, settled).select(
+        *_LEVEL,
         "event_count",
         "trim_rounds",
         "kept_count",
@@ -56,44 +52,20 @@ def steady_latency(
     )
 
 
-def _describe(kept: DataFrame, sigmas: float) -> DataFrame:
-    """Each level's size, mean and spread; in two passes, as sums of squares would lose precision."""
-    latency, events = F.col("latency_us").cast("double"), F.col("events")
-    means = kept.groupBy("load_level").agg((F.sum(latency * events) / F.sum(events)).alias("mean_us"))
-    distance = F.abs(latency - F.col("mean_us"))
-    stddev = F.sqrt(F.try_divide(F.sum(events * distance * distance), F.sum(events) - 1))
-    return (
-        lookup(kept, materialize(means, "level-means"), ["load_level"], "inner")
-        .groupBy("load_level", "mean_us")
-        .agg(
-            F.sum(events).alias("kept_count"),
-            F.count("*").alias("distinct_count"),
-            stddev.alias("stddev_us"),
-            ((F.count("*") == 1) | (F.max(distance) <= sigmas * stddev)).alias("nothing_to_trim"),
-        )
-    )
-
+def _describe(latencies: DataFrame, levels: DataFrame, are_few: bool) -> DataFrame:
+    """What each level keeps: its extent, size, mean and spread. Two passes, as sums of squares would lose precision."""
 
-def _finish_in_tasks(kept: DataFrame, sigmas: float, trims_done: int, max_trims: int) -> DataFrame:
-    def finish(level: pa.Table) -> pa.Table:
-        latency, events = level["latency_us"].to_numpy().astype(float), level["events"].to_numpy()
-        for trims in range(trims_done, max_trims + 1):
-            count = int(events.sum())
-            mean = np.average(latency, weights=events)
-            distance = np.abs(latency - mean)
-            stddev = np.sqrt(np.sum(events * distance**2) / (count - 1)) if count > 1 else None
-            if len(latency) == 1 or distance.max() <= sigmas * stddev:
-                break
-            inside = distance <= sigmas * stddev
-            latency, events = latency[inside], events[inside]
-        return pa.table(
-            {
-                "load_level": level["load_level"].slice(0, 1),
-                "trim_rounds": pa.array([trims], pa.int32()),
-                "kept_count": [count],
-                "mean_us": [mean],
-                "stddev_us": pa.array([stddev], pa.float64()),
-            }
-        )
+    def kept(bounds: DataFrame) -> DataFrame:
+        if are_few:
+            return join_on(latencies, F.broadcast(bounds), _LEVEL).where("latency_us BETWEEN low AND high")
+        return salted_join(latencies, bounds, _LEVEL, "inner").where("latency_us BETWEEN low AND high")
 
-    return kept.select("load_level", "latency_us", "events").groupBy("load_level").applyInArrow(finish, _RESULT)
+    mean = F.expr("sum(double(latency_us) * events) / sum(events) AS mean_us")
+    spread = (
+        "double(min(latency_us)) AS low",
+        "double(max(latency_us)) AS high",
+        "sum(events) AS kept_count",
+        "sqrt(try_divide(sum(events * power(latency_us - mean_us, 2)), sum(events) - 1)) AS stddev_us",
+    )
+    means = kept(levels).groupBy(*levels.columns).agg(mean)
+    return kept(means).groupBy(*_LEVEL, "event_count", "mean_us").agg(*map(F.expr, spread))

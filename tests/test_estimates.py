@@ -86,8 +86,7 @@ def test_a_user_at_the_threshold_is_found_in_any_row_order(spark, heavy):
     assert rows_of(summaries.heavy_users(rows)) == [(-1, 1_000, 100_000)]
 
 
-@pytest.mark.parametrize("task_limit", [0, 62, 1_000], ids=["all in Spark", "handed over", "all in tasks"])
-def test_trimming_matches_brute_force(spark, task_limit):
+def test_trimming_matches_brute_force(either_spark):
     chance = random.Random(5)
     levels = {
         "stalls": [*(round(chance.gauss(5_000, 300)) for _ in range(60)), 10**5, 10**7, -(10**9)],
@@ -104,5 +103,5 @@ def test_trimming_matches_brute_force(spark, task_limit):
         return level, len(levels[level]), trims, len(kept), mean / 1e3, None if spread is None else spread / 1e3
 
     counts = [(level, value, values.count(value)) for level, values in levels.items() for value in set(values)]
-    result = steady_latency(frame(spark, counts, "load_level string, latency_us long, events long"), 3, 4, task_limit)
+    result = steady_latency(frame(either_spark, counts, "load_level string, latency_us long, events long"), 3, 4)
     assert_same_rows(result, [trimmed(*level) for level in levels.items()])
