@@ -7,27 +7,15 @@ and every so often the batches are compacted into one.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators.lookup import lookup
 from tallystream.operators.reuse import cached, materialize
-from tallystream.operators.running import SUM, Running, with_running
-from tallystream.plans.features import (
-    AMOUNT,
-    FEATURES,
-    TIME,
-    USER,
-    add_features,
-    as_totals,
-    feature_columns,
-    user_totals,
-)
+from tallystream.plans.features import FEATURES, TIME, USER, add_features, continue_features, user_totals
 from tallystream.sources.commits import COMMIT, BatchTable
 
-_BATCHES_PER_SORT = 8
 _TIME_NULLS_FIRST = f"coalesce({TIME}, TIMESTAMP_NTZ '-9999-01-01 00:00:00')"
 
 
@@ -39,12 +27,12 @@ class FeatureTable:
 
     def merge(self, batches: Mapping[str, DataFrame]) -> None:
         """Commit labelled batches of transactions one at a time, in order, skipping those that are in already."""
-        waiting = [label for label in batches if label not in self._batches]
-        if waiting and not self._batches.exists():
-            first = waiting.pop(0)
-            self._batches.append(first, _as_first_written(add_features(batches[first])))
-        for start in range(0, len(waiting), _BATCHES_PER_SORT):
-            self._merge_in_one_sort({label: batches[label] for label in waiting[start : start + _BATCHES_PER_SORT]})
+        for label, batch in batches.items():
+            if not self._batches.exists():
+                self._batches.append(label, _as_first_written(add_features(batch)))
+            elif label not in self._batches:
+                self._merge_one(label, batch)
+                self._batches.compact(lambda: _as_first_written(self.read()))
 
     def read(self) -> DataFrame:
         """Every transaction once, with its current features."""
@@ -64,38 +52,16 @@ class FeatureTable:
             .drop(COMMIT, "restated", "_outdated_from")
         )
 
-    def _merge_in_one_sort(self, batches: Mapping[str, DataFrame]) -> None:
-        """Waiting batches share a sort: it yields each row's totals after every step, and each step is committed."""
-        stepped = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(batches.values(), 1))
-        new = reduce(DataFrame.unionByName, stepped)
-        totals = {
-            f"_{name}_{step}": Running(SUM, F.expr(f"if(_step <= {step}, amount_{name}, 0)"))
-            for step in range(len(batches) + 1)
-            for name in ("count", "sum")
-        }
-        with (
-            cached(self._with_stored_context(new)) as rows,
-            cached(with_running(rows, [USER], [TIME], totals).where("_is_row")) as running,
-        ):
-            for step, (label, batch) in enumerate(batches.items(), 1):
-                changed = running.where(f"_step = {step} OR _step < {step} AND _count_{step} > _count_{step - 1}")
-                features = feature_columns(F.col(AMOUNT), F.try_divide(f"_sum_{step}", f"_count_{step}"))
-                restated = F.expr(f"_step < {step} AS restated")
-                self._batches.append(label, changed.withColumns(features).select(*batch.columns, *FEATURES, restated))
-                self._batches.compact(lambda: _as_first_written(self.read()))
-
-    def _with_stored_context(self, new: DataFrame) -> DataFrame:
-        """The new rows, the stored rows that they can change, and a total per user of those before."""
-        earliest = materialize(new.groupBy(USER).agg(F.expr(f"min({_TIME_NULLS_FIRST}) AS _earliest")), "earliest")
+    def _merge_one(self, label: str, batch: DataFrame) -> None:
+        """One scan of the table yields both the rows that the batch can change and those that enter as a total."""
         stored = self._batches.read().where("NOT restated").drop("restated", *FEATURES)
-        of_same_users = lookup(stored, earliest, [USER], "inner")
-        is_reached = F.expr(f"{_TIME_NULLS_FIRST} >= _earliest")
-        rows = new.unionByName(of_same_users.where(is_reached).drop("_earliest"), allowMissingColumns=True)
-        return (
-            rows.withColumns({**as_totals(), "_is_row": F.lit(True)})
-            .unionByName(user_totals(of_same_users.where(~is_reached)), allowMissingColumns=True)
-            .fillna({"_step": 0})
-        )
+        with cached(batch.groupBy(USER).agg(F.expr(f"min({_TIME_NULLS_FIRST}) AS _earliest"))) as earliest:
+            is_reached = F.expr(f"{_TIME_NULLS_FIRST} >= _earliest")
+            of_same_users = lookup(stored, earliest, [USER], "inner").withColumn("restated", is_reached)
+            with cached(of_same_users.drop("_earliest")) as known:
+                changing = _as_first_written(batch).unionByName(known.where("restated"))
+                featured = continue_features(changing, user_totals(known.where("NOT restated")))
+                self._batches.append(label, featured.select(*batch.columns, *FEATURES, "restated"))
 
 
 def _as_first_written(featured: DataFrame) -> DataFrame:
