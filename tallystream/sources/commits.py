@@ -7,6 +7,7 @@ recognised. A table has one writer at a time.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,39 +15,47 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystream.operators.lookup import rows_with_keys
 from tallystream.operators.reuse import cached
-from tallystream.operators.skew import join_on
 from tallystream.sources.folders import Folder
 
 COMMIT = "commit_no"
 MAX_LIVE_COMMITS = 16
+# Batches of this size read well as they are.
+LARGE_COMMIT_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """A batch, which takes the place of those numbered ``replaces_from`` and up."""
+
     number: int
-    replaces: bool
+    replaces_from: int
     label: str
 
     @classmethod
     def from_marker(cls, name: str) -> "_Commit":
         number, kind, label = name.split(".", 2)
-        return cls(int(number), kind == "replace", label)
+        return cls(int(number), int({"append": number, "replace": 0}.get(kind, kind.removeprefix("from"))), label)
 
     @property
     def marker(self) -> str:
-        return f"{self.number:012d}.{'replace' if self.replaces else 'append'}.{self.label}"
+        kind = {0: "replace", self.number: "append"}.get(self.replaces_from, f"from{self.replaces_from}")
+        return f"{self.number:012d}.{kind}.{self.label}"
 
 
 class BatchTable:
-    """A table made of labelled batches."""
+    """A table made of labelled batches. With ``merge_small``, small ones are merged as they pile up."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), *, merge_small: bool = False
+    ) -> None:
         self._spark = spark
         self._path = path
         self._partition_by = list(partition_by)
+        self._merge_small = merge_small
         self._markers = Folder(spark, f"{path}/_commits")
-        self._labels: set[str] = set()
+        self._numbers: dict[str, int] = {}
         self._live: list[int] = []
         markers = self._markers.names()
         for name in markers:
@@ -54,7 +63,7 @@ class BatchTable:
         self._schema = StructType.fromJson(json.loads(self._markers.read_file(markers[-1]))) if markers else None
 
     def __contains__(self, label: str) -> bool:
-        return label in self._labels
+        return label in self._numbers
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
@@ -67,49 +76,77 @@ class BatchTable:
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows``, unless a batch with this label is in already."""
-        self._commit(label, rows, replaces=False)
+        self._commit(label, rows)
+        if self._merge_small:
+            self.merge_recent(lambda recent: recent.drop(COMMIT).hint("rebalance"), LARGE_COMMIT_BYTES)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table at a stroke. Earlier folders stay, for readers that are under way."""
-        self._commit(label, rows, replaces=True)
+        self._commit(label, rows, replaces_from=0)
 
     def compact(self, contents: Callable[[], DataFrame]) -> None:
         """Once there are more than ``MAX_LIVE_COMMITS`` batches, replace them with ``contents()``."""
         if len(self._live) > MAX_LIVE_COMMITS:
             self.replace(f"compaction-{self._live[-1]}", contents())
 
+    def merge_recent(self, combine: Callable[[DataFrame], DataFrame], max_bytes: float = math.inf) -> None:
+        """Replace the latest batches with ``combine`` of their rows, once there are over ``MAX_LIVE_COMMITS``.
+
+        A batch counts among the latest only if those after it add up to half its size, and it has at most
+        ``max_bytes``. So a large old batch is left alone, and no row is rewritten more than logarithmically often.
+        """
+        if len(self._live) <= MAX_LIVE_COMMITS:
+            return
+        recent, total = [], 0
+        for number in reversed(self._live):
+            size = Folder(self._spark, self._folder(number)).size()
+            if size > max_bytes or (recent and size > 2 * total):
+                break
+            recent.append(number)
+            total += size
+        if len(recent) > MAX_LIVE_COMMITS:
+            self._commit(f"compaction-{recent[0]}", combine(self._read(recent)), replaces_from=recent[-1])
+
     def read(self) -> DataFrame:
         """The committed rows."""
         return self.read_with_commit().drop(COMMIT)
 
+    def read_batch(self, label: str) -> DataFrame:
+        """The rows that were committed under ``label``."""
+        return self._read([self._numbers[label]]).drop(COMMIT)
+
     def read_with_commit(self) -> DataFrame:
         """The committed rows with ``COMMIT``, a number that rises in the order in which batches came."""
         if not self._live:
             raise FileNotFoundError(f"nothing has been committed to {self._path}")
+        return self._read(self._live)
+
+    def _read(self, numbers: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(StructType([*self._schema]).add(COMMIT, "long"))
-        return reader.option("basePath", self._path).parquet(*map(self._folder, self._live))
+        return reader.option("basePath", self._path).parquet(*map(self._folder, numbers))
 
-    def _commit(self, label: str, rows: DataFrame, replaces: bool) -> None:
+    def _commit(self, label: str, rows: DataFrame, replaces_from: int | None = None) -> None:
         if label in self:
             return
-        commit = _Commit(self._live[-1] + 1 if self._live else 0, replaces, label)
-        rows.write.mode("overwrite").partitionBy(self._partition_by).parquet(self._folder(commit.number))
+        number = self._live[-1] + 1 if self._live else 0
+        commit = _Commit(number, number if replaces_from is None else replaces_from, label)
+        rows.write.mode("overwrite").partitionBy(self._partition_by).parquet(self._folder(number))
         self._markers.add_file(commit.marker, rows.schema.json())
         self._schema = rows.schema
         self._note(commit)
 
     def _note(self, commit: _Commit) -> None:
-        if commit.replaces:
-            self._live.clear()
+        while self._live and self._live[-1] >= commit.replaces_from:
+            self._live.pop()
         self._live.append(commit.number)
-        self._labels.add(commit.label)
+        self._numbers[commit.label] = commit.number
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/{COMMIT}={number}"
 
 
 class UpsertTable:
-    """A table with one row per key. A batch writes only the keys it changes; the newest row counts."""
+    """A table with one row per key. A batch shuffles and writes only the keys it changes; the newest row counts."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self._batches = BatchTable(spark, path)
@@ -126,6 +163,15 @@ class UpsertTable:
         """The current row of every key."""
         return self._newest(self._batches.read_with_commit())
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, which should be stored or cached."""
+        return self._newest(rows_with_keys(self._batches.read_with_commit(), wanted.select(*self._keys)))
+
+    def put(self, label: str, rows: DataFrame) -> None:
+        """Make ``rows`` the current ones of their keys, unless a batch with this label is in already."""
+        self._batches.append(label, rows.sortWithinPartitions(*self._keys))
+        self._batches.merge_recent(lambda versions: self._newest(versions.repartitionByRange(*self._keys)))
+
     def upsert(self, label: str, changes: DataFrame, merges: Sequence[Column]) -> None:
         """Insert new keys and update known ones, unless a batch with this label is in already.
 
@@ -135,12 +181,10 @@ class UpsertTable:
         if label in self:
             return
         if not self.exists():
-            self._batches.append(label, changes)
+            self.put(label, changes)
             return
         with cached(changes):
-            touched = join_on(self._batches.read_with_commit(), changes.select(*self._keys), self._keys, "semi")
-            self._batches.append(label, self._newest(touched).unionByName(changes).groupBy(*self._keys).agg(*merges))
-        self._batches.compact(self.read)
+            self.put(label, self.read_keys(changes).unionByName(changes).groupBy(*self._keys).agg(*merges))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max(COMMIT).over(Window.partitionBy(*self._keys))

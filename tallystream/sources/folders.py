@@ -5,6 +5,7 @@ They go through Hadoop's ``FileSystem``, so they work for every path that Spark
 
 import tempfile
 import uuid
+from functools import cache
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
@@ -76,6 +77,10 @@ class Folder:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def modified_millis(self, name: str) -> int:
         """When a file was last changed."""
         return self._system.getFileStatus(self._child(name)).getModificationTime()
@@ -98,11 +103,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = Path(tempfile.mkdtemp(prefix="tallystream-")).as_uri()
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _folder_of_local_sessions()
     return f"{shared.rstrip('/')}/tallystream-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _folder_of_local_sessions() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallystream-")).as_uri()
+
+
 def require_separate(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output folder whose replacement would destroy one of the inputs."""
     target = Folder(spark, output)
