@@ -16,7 +16,7 @@ from tallystream.session import open_session
 from tallystream.sources.feeds import Feed
 from tallystream.sources.folders import require_separate
 from tallystream.sources.tables import replace_table
-from tallystream.streaming import activity, consumer, producer, replays, windows
+from tallystream.streaming import activity, consumer, plain_text, producer, replays, windows
 from tallystream.streaming import transactions as live_transactions
 from tallystream.streaming.job import Until
 
@@ -47,12 +47,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "produce": producer.produce_events,
     "export-events": events.export_events,
     "quarantine-lines": events.quarantine_lines,
+    "salvage-lines": events.salvage_lines,
     "backfill-windows": events.backfill_windows,
     "summarise-latency": events.summarise_latency,
     "consume": consumer.stream_metrics,
     "consume-strict": consumer.strict_consume,
     "consume-tumbling": windows.tumbling_metrics,
-    "consume-live": windows.live_clock_metrics,
+    "consume-text": plain_text.consume_text,
+    "consume-live": plain_text.live_clock_metrics,
     "consume-once": replays.exactly_once_totals,
     "ingest": consumer.ingest,
     "drain": consumer.drain_backlog,
@@ -97,7 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         if any(parameter.annotation is Feed for parameter in _parameters(job)):
-            command.add_argument("--files-per-batch", type=int, help="default: all files that have landed")
+            command.add_argument("--files-per-batch", type=int, help="default: as many as hold 8 MB per core")
     return parser
 
 

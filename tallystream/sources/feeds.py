@@ -22,22 +22,34 @@ _ROWS_WORTH_A_TASK = 10_000
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files land. A stream takes them oldest first, ``files_per_batch`` at most at a time."""
+    """A folder in which files land. A stream takes them oldest first, in batches of bounded size.
+
+    A batch has ``files_per_batch`` at most or, without that, about ``bytes_per_core`` for each core of
+    the cluster; with neither it has all that has landed. A file is read however old its date is, unless
+    ``max_file_age_days`` lets the stream forget, and skip, files that much older than the newest.
+    """
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_core: int | None = 8 * 2**20
+    max_file_age_days: int = 1_000_000
 
     def rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The folder's Parquet files as a stream."""
         return self._reader(spark).schema(schema).parquet(self._pattern(spark))
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """The folder's UTF-8 text files as a stream of ``raw_line``."""
-        return self._reader(spark).text(self._pattern(spark), lineSep="\n").toDF("raw_line")
+        """The folder's UTF-8 text files as a stream of ``raw_line`` and its ``file``. Only a line feed ends a line."""
+        text = self._reader(spark).text(self._pattern(spark), lineSep="\n")
+        return text.selectExpr("value AS raw_line", "_metadata.file_path AS file")
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.option("recursiveFileLookup", True)
-        return reader if self.files_per_batch is None else reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{self.max_file_age_days}d")
+        if self.files_per_batch is not None:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_core is not None:
+            return reader.option("maxBytesPerTrigger", self.bytes_per_core * spark.sparkContext.defaultParallelism)
+        return reader
 
     def _pattern(self, spark: SparkSession) -> str:
         """Spark won't stream from a single file, but it will from a pattern that matches just that file."""

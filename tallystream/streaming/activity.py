@@ -1,7 +1,8 @@
 """Live views of received events: sessions, throughput, volumes and estimated percentiles.
 
-The events must land in order of arrival. Each aggregate has a state row of fixed size, and tasks
-reduce their own rows first, so a busy connection or window adds no skew.
+The events should land in order of arrival; those that come too late go to ``output/late_rows``. Each
+aggregate has a state row of fixed size, and tasks reduce their own rows first, so a busy connection or
+window adds no skew.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from tallystream.operators.running import SUM, Running, with_running
 from tallystream.plans.connections import connection_targets
 from tallystream.plans.metrics import PERCENTILES, WINDOW_SECONDS, measure
 from tallystream.schemas import CONNECTIONS, LOAD_LEVELS, RECEIVED_EVENTS
-from tallystream.session import side_by_side
 from tallystream.sources.commits import UpsertTable
 from tallystream.sources.feeds import Feed
 from tallystream.sources.tables import read_table
-from tallystream.streaming.job import CLOCK, Carry, StreamJob, Until, batch_label, window_edge
+from tallystream.streaming.job import StreamJob, Until, batch_label
+from tallystream.streaming.watermark import CLOCK, ClockedInput, clock_window, window_edge
 
 # Makes each task merge its rows into sessions before they are shuffled by connection.
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -34,7 +35,7 @@ def activity_sessions(
     job.spark.conf.set(_MERGE_SESSIONS_EARLY, True)
     # The watermark trails by a second, as an event exactly one gap later still continues the session.
     sessions = (
-        job.on_clock(source.rows(job.spark, RECEIVED_EVENTS), "arrival_time", 1, closable=True)
+        job.on_clock(source, ClockedInput(RECEIVED_EVENTS, "arrival_time", gap_seconds=gap_seconds), 1, closable=True)
         .groupBy("connection_id", F.session_window(CLOCK, f"{gap_seconds} seconds"))
         .agg(
             F.min("arrival_time").alias("first_arrival"),
@@ -64,9 +65,9 @@ def throughput_against_target(
         read_table(job.spark, connections, CONNECTIONS), read_table(job.spark, load_levels, LOAD_LEVELS)
     )
     windows = (
-        job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time")
+        job.on_clock(source, _by_arrival(window_seconds))
         .withColumn("second", F.pmod(F.unix_seconds(CLOCK), F.lit(window_seconds)))
-        .groupBy("connection_id", F.window(CLOCK, f"{window_seconds} seconds"))
+        .groupBy("connection_id", clock_window(window_seconds))
         .agg(
             (F.count("*") / window_seconds).alias("throughput"),
             F.array(*(F.count_if(F.col("second") == second) for second in range(window_seconds))).alias("per_second"),
@@ -95,26 +96,26 @@ def running_volumes(
 ) -> DataFrame:
     """Append each connection's purchases and refunds per window, and its totals so far, to ``output/volumes``."""
     job = StreamJob(spark, output)
-    table, totals = job.batch_table("volumes"), Carry(job.path("totals"))
+    table, totals = job.batch_table("volumes"), UpsertTable(spark, job.path("totals"), ["connection_id"])
     volumes = {"running_purchases": "purchase_volume", "running_refunds": "refund_volume"}
     running = {name: Running(SUM, F.zeroifnull(volume)) for name, volume in volumes.items()}
     sums = [F.sum(volume).alias(volume) for volume in volumes.values()]
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
-        earlier = totals.load(spark, batch_id)
-        with cached(batch) as closed:
-            # The carried totals have no window, and nulls come first.
-            both = closed if earlier is None else closed.unionByName(earlier, allowMissingColumns=True)
+        with cached(batch) as closed, cached(closed.groupBy("connection_id").agg(*sums)) as changes:
+            # Counting reads the whole batch, without which Spark would not update its state.
+            if (not changes.count() and totals.exists()) or batch_label(batch_id) in totals:
+                return
+            # The stored totals have no window, and nulls come first.
+            earlier = totals.read_keys(changes) if totals.exists() else changes.limit(0)
+            both = closed.unionByName(earlier, allowMissingColumns=True)
             so_far = with_running(both, ["connection_id"], ["window_start"], running)
-            side_by_side(
-                spark,
-                lambda: table.append(batch_label(batch_id), so_far.where("window_start IS NOT NULL")),
-                lambda: totals.save(both.groupBy("connection_id").agg(*sums), batch_id),
-            )
+            table.append(batch_label(batch_id), so_far.where("window_start IS NOT NULL"))
+            totals.put(batch_label(batch_id), changes.unionByName(earlier).groupBy("connection_id").agg(*sums))
 
     windows = (
-        job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time", closable=True)
-        .groupBy("connection_id", F.window(CLOCK, f"{window_seconds} seconds"))
+        job.on_clock(source, _by_arrival(window_seconds), closable=True)
+        .groupBy("connection_id", clock_window(window_seconds))
         .agg(F.sum("purchase").alias("purchase_volume"), F.sum(amount_of_type("refund")).alias("refund_volume"))
     )
     job.each_batch("volumes", windows.select("connection_id", window_edge("start"), *volumes.values()), accumulate)
@@ -175,11 +176,15 @@ def estimated_percentiles(
     job = StreamJob(spark, output)
     estimates = F.percentile_approx("latency_us", list(PERCENTILES.values()), accuracy)
     windows = (
-        job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time")
-        .groupBy(F.window(CLOCK, f"{window_seconds} seconds"))
+        job.on_clock(source, _by_arrival(window_seconds))
+        .groupBy(clock_window(window_seconds))
         .agg(F.count("*").alias("event_count"), estimates.alias("estimates"))
     )
     in_millis = ((F.col("estimates")[place] / MICROS_PER_MILLI).alias(name) for place, name in enumerate(PERCENTILES))
     read = job.append("percentiles", windows.select(window_edge("start"), "event_count", *in_millis))
     job.run(until)
     return read()
+
+
+def _by_arrival(window_seconds: int) -> ClockedInput:
+    return ClockedInput(RECEIVED_EVENTS, "arrival_time", measure, window_seconds)

@@ -5,23 +5,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallystream.functions.clock import from_instant, to_instant
 from tallystream.operators.reuse import cached
 from tallystream.session import fork_session, is_local, shuffle_partitions
 from tallystream.sources.commits import BatchTable
+from tallystream.sources.feeds import Feed
 from tallystream.sources.folders import Folder
 from tallystream.sources.tables import empty_table
+from tallystream.streaming.watermark import CLOCK, END_OF_TIME_SECONDS, ClockedInput, find_late_rows
 
 log = logging.getLogger(__name__)
 
-CLOCK = "clock"
-
-_END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00Z'"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 # On a local disk, Spark's default manager starts a process for every rename. This one is as atomic there.
@@ -36,7 +36,7 @@ class Until(Enum):
     """How long a job runs.
 
     ``CAUGHT_UP`` takes what has landed and leaves windows open for the next run. ``END`` declares
-    the input complete: jobs that report their last windows then do so, and can take no more.
+    the input complete: jobs that report their last windows then do so, and fail on any more.
     ``STOPPED`` follows the source until the process is ended.
     """
 
@@ -50,9 +50,8 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def window_edge(edge: str) -> Column:
-    """``window_start`` or ``window_end`` of an aggregate's ``window``, as a zoneless timestamp."""
-    return from_instant(F.col("window")[edge]).alias(f"window_{edge}")
+class InputAfterEnd(RuntimeError):
+    """Rows landed after a run with ``Until.END`` had reported the last windows."""
 
 
 @dataclass(frozen=True)
@@ -72,6 +71,7 @@ class StreamJob:
         self._output = output
         self._queries: list[_Query] = []
         self._end_marker: Folder | None = None
+        self._clocked: list[ClockedInput | None] = []
 
     def path(self, name: str) -> str:
         """Where the job keeps the table ``name``."""
@@ -79,22 +79,34 @@ class StreamJob:
 
     def batch_table(self, name: str) -> BatchTable:
         """The job's table ``name``, for a handler to commit its batches to."""
-        return BatchTable(self._caller, self.path(name))
+        return BatchTable(self._caller, self.path(name), merge_small=True)
 
-    def on_clock(self, stream: DataFrame, time: str, delay_seconds: int = 0, *, closable: bool = False) -> DataFrame:
-        """Add ``CLOCK``, the column ``time`` under a watermark.
+    def on_clock(self, source: Feed, rows: ClockedInput, delay_seconds: int = 0, closable: bool = False) -> DataFrame:
+        """The prepared ``rows`` of ``source`` with ``CLOCK``, their time under a watermark. Late ones are set aside.
 
         If ``closable``, ``Until.END`` moves the watermark past every window, by a marker that is dated
-        at the end of time. The marker's own window never closes, so it reaches no output.
+        at the end of time. The marker's own window never closes, so it reaches no output. All clocked
+        streams must go into one query, in the order in which they were made.
         """
-        clocked = stream.withColumn(CLOCK, to_instant(F.col(time)))
+        clocked = rows.prepare(source.rows(self.spark, rows.schema)).withColumn(CLOCK, rows.clock())
+        self._clocked.append(rows)
         if closable:
             self._end_marker = Folder(self.spark, self.path("end_of_input"))
             self._end_marker.create()
-            marker = self.spark.readStream.text(self._end_marker.uri).select(F.expr(_END_OF_TIME).alias(CLOCK))
+            end = F.timestamp_seconds(F.lit(END_OF_TIME_SECONDS)).alias(CLOCK)
+            marker = self.spark.readStream.text(self._end_marker.uri).select(end)
             clocked = clocked.unionByName(marker, allowMissingColumns=True)
+            self._clocked.append(None)
         return clocked.withWatermark(CLOCK, f"{delay_seconds} seconds")
 
+    def set_aside(self, name: str, label: str, late: DataFrame) -> int:
+        """Keep rows that landed too late to be counted in the table ``name``, log that, and return their number."""
+        with cached(late):
+            if count := late.count():
+                self.batch_table(name).append(label, late)
+                log.warning("set aside %d rows that landed out of order in %s", count, self.path(name))
+        return count
+
     def append(self, name: str, stream: DataFrame) -> TableReader:
         """Append the stream to a Parquet table through Spark's file sink."""
         writer = stream.writeStream.format("parquet").option("path", self.path(name))
@@ -141,10 +153,14 @@ class StreamJob:
             self._end_marker.add_file("reached", "end of input\n")
         self._run_queries(until, flush=True)
         for query in self._queries:
-            if query.handler and not Folder(self.spark, f"{self._checkpoint(query)}/commits").names():
+            if query.handler and not self.batches_done(query.name):
                 # Nothing has landed yet. An empty batch gives the output tables their columns.
                 query.handler(empty_table(self.spark, query.schema), -1)
 
+    def batches_done(self, name: str) -> int:
+        """How many micro-batches the query ``name`` has finished, in all runs."""
+        return max(map(int, Folder(self.spark, f"{self._checkpoint(name)}/commits").names()), default=-1) + 1
+
     def _run_queries(self, until: Until, flush: bool) -> None:
         """With ``flush``, a last batch without data writes out the windows that the final rows closed."""
         self.spark.conf.set(_NO_DATA_BATCHES, flush)
@@ -152,22 +168,31 @@ class StreamJob:
         running: list[StreamingQuery] = []
         try:
             for query in self._queries:
-                writer = query.writer.queryName(query.name).option("checkpointLocation", self._checkpoint(query))
+                writer = query.writer.queryName(query.name).option("checkpointLocation", self._checkpoint(query.name))
                 running.append(writer.trigger(**trigger).start())
             waiting = running
             while waiting:
                 waiting = [query for query in waiting if not query.awaitTermination(1)]
+                for query in running if self._clocked else ():
+                    self._set_aside_late_rows(query)
         finally:
             for query in running:
                 query.stop()
-                _warn_of_dropped_rows(query)
 
-    def _checkpoint(self, query: _Query) -> str:
-        return self.path(f"checkpoints/{query.name}")
+    def _set_aside_late_rows(self, query: StreamingQuery) -> None:
+        after_the_end = 0
+        for late in find_late_rows(self._caller, query, self._checkpoint(query.name), self._clocked):
+            count = self.set_aside(late.table, batch_label(late.batch_id), late.rows)
+            after_the_end += count * late.after_the_end
+        if after_the_end:
+            raise InputAfterEnd(f"{after_the_end} rows came after the end of input; they are kept in {self._output}")
+
+    def _checkpoint(self, name: str) -> str:
+        return self.path(f"checkpoints/{name}")
 
 
 class Carry:
-    """State that is too large or too skewed for one state row per key, handed on as a Parquet table.
+    """The rows of the last few seconds, which are too skewed for one state row per key, handed on as a Parquet table.
 
     Batches write to two folders in turn. A batch that is done again after a crash therefore finds
     its predecessor's state intact, and no more than two copies ever exist.
@@ -206,11 +231,6 @@ def _stream_settings(spark: SparkSession, output: str) -> dict[str, str]:
         # Every state partition writes files in every batch, and Spark never merges small ones.
         cores = spark.sparkContext.defaultParallelism
         settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), cores))
+    elif spark.conf.get(_STATE_STORE, None) is None:
+        settings[_STATE_STORE] = _OFF_HEAP_STATE_STORE
     return settings
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if dropped:
-        log.warning("%s dropped %d rows that landed out of order or after the end of input", query.name, dropped)

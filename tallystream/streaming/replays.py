@@ -18,13 +18,12 @@ from tallystream.plans.metrics import WINDOW_SECONDS
 from tallystream.schemas import EVENT_LINES, RECEIVED_EVENTS, SENT_EVENTS
 from tallystream.sources.commits import BatchTable
 from tallystream.sources.feeds import Feed
-from tallystream.streaming.consumer import LINE_ORDER
-from tallystream.streaming.job import CLOCK, StreamJob, Until, window_edge
+from tallystream.streaming.event_closed import LINE_ORDER
+from tallystream.streaming.job import StreamJob, Until
+from tallystream.streaming.watermark import CLOCK, ClockedInput, clock_window, window_edge
 
 # Spark drops a row that is exactly at the watermark, so the watermark stays this much further behind.
 _MARGIN_SECONDS = 1
-# A watermark starts at 1970, so it would drop the sends of a producer whose clock was never set.
-_WITHIN_WATERMARK_RANGE = "least(greatest(event_time, TIMESTAMP_NTZ '1971-01-01'), TIMESTAMP_NTZ '9000-01-01')"
 
 
 @timed
@@ -37,12 +36,13 @@ def drop_replays(
     ``output/set_aside``. That is what lets an event be forgotten after twice the horizon.
     """
     job = StreamJob(spark, output)
-    received, accepted = source.rows(job.spark, RECEIVED_EVENTS), arrived_within(horizon_seconds)
-    job.append("set_aside", received.where(~accepted))
+    in_horizon = arrived_within(horizon_seconds)
+    job.append("set_aside", source.rows(job.spark, RECEIVED_EVENTS).where(~in_horizon))
+    accepted = ClockedInput(RECEIVED_EVENTS, "event_time", lambda rows: rows.where(in_horizon))
 
     # An update reports every event that the batch saw. It is new if no other batch has seen it.
     first_copies = (
-        job.on_clock(received.where(accepted), "event_time", 2 * horizon_seconds + _MARGIN_SECONDS)
+        job.on_clock(source, accepted, 2 * horizon_seconds + _MARGIN_SECONDS)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(CLOCK, "event_id")
         .agg(
@@ -71,11 +71,15 @@ def exactly_once_totals(
     Only events within ``lateness_seconds`` of their arrival count. The checkpoint holds the read
     position and the open windows, and Spark's file sink ignores a batch that it has already written.
     """
+
+    def timely_events(raw: DataFrame) -> DataFrame:
+        return lines.classify_lines(raw).where(lines.is_event() & arrived_within(lateness_seconds))
+
     job = StreamJob(spark, output)
-    events = lines.classify_lines(source.rows(job.spark, EVENT_LINES)).where(lines.is_event())
+    events = ClockedInput(EVENT_LINES, "event_time", timely_events, window_seconds)
     totals = (
-        job.on_clock(events.where(arrived_within(lateness_seconds)), "event_time", 2 * lateness_seconds, closable=True)
-        .groupBy(F.window(CLOCK, f"{window_seconds} seconds"), *EVENT_KEY)
+        job.on_clock(source, events, 2 * lateness_seconds, closable=True)
+        .groupBy(clock_window(window_seconds), *EVENT_KEY)
         .agg(F.min_by(purchase_amount(), F.struct(*LINE_ORDER)).alias("purchase"))
         .groupBy("window")
         .agg(F.count("*").alias("event_count"), F.sum("purchase").alias("total_purchase_volume"))
@@ -102,15 +106,13 @@ def undelivered_alerts(
     """
     job = StreamJob(spark, output)
     details = ["send_id", "connection_id", *EVENT_KEY, "amount", "event_type"]
-    sends = sent.rows(job.spark, SENT_EVENTS).select(*details)
-    receipts = received.rows(job.spark, RECEIVED_EVENTS).where(arrived_within(deadline_seconds)).select(*EVENT_KEY)
-
-    def clocked(stream: DataFrame, delay_seconds: int) -> DataFrame:
-        placed = stream.withColumn("waits_at", F.expr(_WITHIN_WATERMARK_RANGE))
-        return job.on_clock(placed, "waits_at", delay_seconds + _MARGIN_SECONDS, closable=True)
-
+    on_time = arrived_within(deadline_seconds)
+    logged = ClockedInput(SENT_EVENTS, "event_time", late_table="late_sends")
+    timely = ClockedInput(RECEIVED_EVENTS, "event_time", lambda rows: rows.where(on_time))
+    sends = job.on_clock(sent, logged, _MARGIN_SECONDS, closable=True).select(CLOCK, *details)
     # A timely receipt can be a deadline early, and the next one a deadline late.
-    waiting = clocked(sends, 0).unionByName(clocked(receipts, 2 * deadline_seconds), allowMissingColumns=True)
+    receipts = job.on_clock(received, timely, 2 * deadline_seconds + _MARGIN_SECONDS, closable=True)
+    waiting = sends.unionByName(receipts.select(CLOCK, *EVENT_KEY), allowMissingColumns=True)
 
     def raise_alerts(settled: DataFrame, label: str, alerts: BatchTable) -> None:
         delivered = settled.where("send_id IS NULL").select(*EVENT_KEY)

@@ -1,17 +1,19 @@
 """Features and the category summary, kept current while transaction files land."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.jobs.timing import timed
 from tallystream.operators.reuse import cached
 from tallystream.plans import summaries
-from tallystream.plans.features import CATEGORY, TIME, continue_features, user_totals
+from tallystream.plans.features import CATEGORY, TIME, USER, continue_features, user_totals
 from tallystream.schemas import DELIVERIES, TRANSACTIONS
-from tallystream.session import side_by_side
+from tallystream.sources.commits import UpsertTable
 from tallystream.sources.feeds import Feed
 from tallystream.sources.tables import read_table
-from tallystream.streaming.job import Carry, StreamJob, Until, batch_label
+from tallystream.streaming.job import StreamJob, Until, batch_label
 
 
 @timed
@@ -27,19 +29,17 @@ def serve_features(
     if source.files_per_batch is not None:
         raise ValueError("a limit on files per batch could split a delivery")
     job = StreamJob(spark, output)
-    features, totals = job.batch_table("features"), Carry(job.path("user_totals"))
+    features, totals = job.batch_table("features"), UpsertTable(spark, job.path("user_totals"), [USER])
+    totals.put("history", user_totals(read_table(spark, history, TRANSACTIONS)))
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        carried = totals.load(spark, batch_id)
-        with cached(user_totals(read_table(spark, history, TRANSACTIONS)) if carried is None else carried) as earlier:
-            served = continue_features(batch, earlier, ["batch_no", TIME])
-            side_by_side(
-                spark,
-                lambda: features.append(batch_label(batch_id), served),
-                lambda: totals.save(user_totals(batch, earlier), batch_id),
-            )
-
-    job.each_batch("features", source.rows(job.spark, DELIVERIES), serve)
+        if batch_label(batch_id) in totals:
+            return
+        with cached(batch.select(USER).distinct()) as users, cached(totals.read_keys(users)) as earlier:
+            features.append(batch_label(batch_id), continue_features(batch, earlier, ["batch_no", TIME]))
+            totals.put(batch_label(batch_id), user_totals(batch, earlier))
+
+    job.each_batch("features", replace(source, bytes_per_core=None).rows(job.spark, DELIVERIES), serve)
     job.run(until)
     return features.read()
 

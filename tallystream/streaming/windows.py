@@ -8,18 +8,24 @@ counts leave the state together and the percentiles are taken from them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.functions.clock import MICROS_PER_SECOND, from_epoch_micros, from_instant, seconds
+from tallystream.functions.clock import MICROS_PER_SECOND, from_epoch_micros, seconds
 from tallystream.functions.values import arrived_within
 from tallystream.jobs.timing import timed
+from tallystream.operators.lookup import lookup
 from tallystream.operators.reuse import cached
 from tallystream.plans import lines, report
-from tallystream.plans.metrics import METRICS, WINDOW_SECONDS, latency_histogram, measure, window_metrics
+from tallystream.plans.metrics import METRICS, PERCENTILES, WINDOW_SECONDS, latency_histogram, measure, window_metrics
 from tallystream.schemas import EVENT_LINES, RECEIVED_EVENTS
 from tallystream.session import side_by_side
 from tallystream.sources.commits import BatchTable
 from tallystream.sources.feeds import Feed
 from tallystream.sources.tables import replace_lines
-from tallystream.streaming.job import CLOCK, Carry, StreamJob, TableReader, Until, batch_label, window_edge
+from tallystream.streaming.event_closed import write_report
+from tallystream.streaming.job import Carry, StreamJob, TableReader, Until, batch_label
+from tallystream.streaming.watermark import CLOCK, CLOCK_LEAD_SECONDS, ClockedInput, clock_window, window_edge
+
+# Rises with the latency, in steps of about a percent.
+_LATENCY_BUCKET = "int(100 * sign(latency_us) * log1p(abs(latency_us)))"
 
 
 @timed
@@ -28,35 +34,21 @@ def tumbling_metrics(
     source: Feed,
     output: str,
     window_seconds: int = WINDOW_SECONDS,
+    text_report: bool = False,
     until: Until = Until.CAUGHT_UP,
 ) -> DataFrame:
     """From event lines to ``output/metrics``, one row per closed window of arrival over all connections.
 
-    Bad lines go to ``output/rejects``.
+    Bad lines go to ``output/rejects``, and with ``text_report`` a readable entry per window to ``output/text``.
     """
-    job = StreamJob(spark, output)
-    events = _decode(job, source.rows(job.spark, EVENT_LINES))
-    read = _write_metrics(job, job.on_clock(events, "arrival_time"), window_seconds)
-    job.run(until)
-    return read()
-
 
-@timed
-def live_clock_metrics(
-    spark: SparkSession,
-    source: Feed,
-    output: str,
-    window_seconds: int = WINDOW_SECONDS,
-    until: Until = Until.CAUGHT_UP,
-) -> DataFrame:
-    """Like ``tumbling_metrics``, for plain text files without arrival times.
+    def decode(raw: DataFrame) -> DataFrame:
+        return measure(lines.classify_lines(raw).where(lines.is_event()))
 
-    An event arrives at the wall-clock time of the micro-batch that parses it. Spark logs that time
-    with the batch, so a batch that is done again gives the same result.
-    """
     job = StreamJob(spark, output)
-    stamped = source.lines(job.spark).withColumn("arrival_time", from_instant(F.current_timestamp()))
-    read = _write_metrics(job, job.on_clock(_decode(job, stamped), "arrival_time", closable=True), window_seconds)
+    job.append("rejects", lines.rejects_of(lines.classify_lines(source.rows(job.spark, EVENT_LINES))))
+    events = job.on_clock(source, ClockedInput(EVENT_LINES, "arrival_time", decode, window_seconds))
+    read = _write_metrics(job, events, window_seconds, text_report)
     job.run(until)
     return read()
 
@@ -74,6 +66,7 @@ def sliding_metrics(
 
     The state holds an event's latency only under the first of its windows to close. The others get a
     row without a latency, which just tells when they close, and take the latency over from there.
+    They take it as a count per latency bucket, and sort only the few buckets that hold a wanted rank.
     """
     if slide_seconds < 1 or window_seconds % slide_seconds:
         raise ValueError(f"slide_seconds must divide window_seconds, got {slide_seconds} and {window_seconds}")
@@ -82,11 +75,18 @@ def sliding_metrics(
     reach = window_seconds - slide_seconds
 
     def publish(latencies: DataFrame, first: int | None, last: int | None, label: str) -> None:
-        spread = latencies.withColumn("second", F.expr(f"explode(sequence(second, second + {reach}, {slide_seconds}))"))
-        in_closed = spread.where(F.col("second").between(first, last))
-        start = from_epoch_micros(F.col("second") * MICROS_PER_SECOND)
-        metrics = window_metrics(in_closed, ["second"], window_seconds, weight="events")
-        table.append(label, _with_edges(metrics, start, window_seconds))
+        def in_windows(rows: DataFrame) -> DataFrame:
+            starts = F.expr(f"explode(sequence(pane, pane + {reach}, {slide_seconds})) AS second")
+            return rows.select("*", starts).where(F.col("second").between(first, last))
+
+        panes = latencies.withColumnRenamed("second", "pane").withColumn("bucket", F.expr(_LATENCY_BUCKET))
+        with cached(_with_wanted_ranks(in_windows(_buckets(panes, "pane")))) as buckets:
+            opened = buckets.where("is_wanted").select("pane", "bucket", "second")
+            detailed = lookup(panes, opened, ["pane", "bucket"], "inner")
+            histogram = detailed.unionByName(buckets.where("NOT is_wanted").select(*detailed.columns))
+            metrics = window_metrics(histogram, ["second"], window_seconds, weight="events")
+            start = from_epoch_micros(F.col("second") * MICROS_PER_SECOND)
+            table.append(label, _with_edges(metrics, start, window_seconds))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = recent.load(spark, batch_id)
@@ -100,12 +100,12 @@ def sliding_metrics(
                 lambda: recent.save(still_needed, batch_id),
             )
 
-    events = job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time")
-    windowed = events.withColumn("window", F.window(CLOCK, f"{window_seconds} seconds", f"{slide_seconds} seconds"))
+    events = job.on_clock(source, ClockedInput(RECEIVED_EVENTS, "arrival_time", measure, slide_seconds))
+    windowed = events.withColumn("window", clock_window(window_seconds, slide_seconds))
     closes_first = F.unix_seconds(CLOCK) >= F.unix_seconds("window.start") + reach
     kept_once = windowed.withColumn("latency_us", F.when(closes_first, F.col("latency_us")))
-    histograms = latency_histogram(kept_once, "window")
-    job.each_batch("metrics", histograms.withColumn("second", F.unix_seconds("window.start")).drop("window"), handle)
+    second = (F.unix_seconds("window.start") - CLOCK_LEAD_SECONDS).alias("second")
+    job.each_batch("metrics", latency_histogram(kept_once, "window").select("*", second).drop("window"), handle)
     job.run(until)
     return table.read()
 
@@ -125,9 +125,10 @@ def event_time_metrics(
     much late, so a watermark of twice the lateness never drops one.
     """
     job = StreamJob(spark, output)
-    received, on_time = source.rows(job.spark, RECEIVED_EVENTS), arrived_within(lateness_seconds)
-    job.append("set_aside", received.where(~on_time))
-    events = job.on_clock(measure(received.where(on_time)), "event_time", 2 * lateness_seconds, closable=True)
+    on_time = arrived_within(lateness_seconds)
+    job.append("set_aside", source.rows(job.spark, RECEIVED_EVENTS).where(~on_time))
+    accepted = ClockedInput(RECEIVED_EVENTS, "event_time", lambda rows: measure(rows.where(on_time)), window_seconds)
+    events = job.on_clock(source, accepted, 2 * lateness_seconds, closable=True)
     read = _write_metrics(job, events, window_seconds)
     job.run(until)
     return read()
@@ -154,29 +155,51 @@ def window_report(
             table.append(label, entries)
 
     job = StreamJob(spark, output)
-    events = job.on_clock(measure(source.rows(job.spark, RECEIVED_EVENTS)), "arrival_time")
+    events = job.on_clock(source, ClockedInput(RECEIVED_EVENTS, "arrival_time", measure, window_seconds))
     read = job.on_closed("metrics", _histograms(events, window_seconds, "connection_id"), publish)
     job.run(until)
     return read()
 
 
-def _decode(job: StreamJob, raw: DataFrame) -> DataFrame:
-    """The measured events among the lines. The bad lines go to the job's reject table."""
-    classified = lines.classify_lines(raw)
-    job.append("rejects", lines.rejects_of(classified))
-    return measure(classified.where(lines.is_event()))
+def aligned_metrics(histogram: DataFrame, window_seconds: int) -> DataFrame:
+    """The metrics and the edges of each ``window_start`` in a ``latency_histogram``."""
+    metrics = window_metrics(histogram, ["window_start"], window_seconds, weight="events")
+    return _with_edges(metrics, F.col("window_start"), window_seconds)
 
 
-def _write_metrics(job: StreamJob, events: DataFrame, window_seconds: int) -> TableReader:
+def _write_metrics(job: StreamJob, events: DataFrame, window_seconds: int, text_report: bool = False) -> TableReader:
     def publish(histograms: DataFrame, label: str, table: BatchTable) -> None:
-        metrics = window_metrics(histograms, ["window_start"], window_seconds, weight="events")
-        table.append(label, _with_edges(metrics, F.col("window_start"), window_seconds))
+        with cached(aligned_metrics(histograms, window_seconds)) as windows:
+            write_report(job, label, windows, window_seconds)
+            table.append(label, windows)
+
+    def store(histograms: DataFrame, label: str, table: BatchTable) -> None:
+        table.append(label, aligned_metrics(histograms, window_seconds))
+
+    return job.on_closed("metrics", _histograms(events, window_seconds), publish if text_report else store)
+
+
+def _buckets(histogram: DataFrame, key: str) -> DataFrame:
+    """A coarser histogram, in which each bucket's least latency stands for all of its events."""
+    sums = (F.sum(name).alias(name) for name in ("events", "purchase"))
+    return histogram.groupBy(key, "bucket").agg(F.min("latency_us").alias("latency_us"), *sums)
+
 
-    return job.on_closed("metrics", _histograms(events, window_seconds), publish)
+def _with_wanted_ranks(buckets: DataFrame) -> DataFrame:
+    """Add ``is_wanted``: whether a percentile of the window that starts at ``second`` may need the row's bucket."""
+    window = "PARTITION BY second ORDER BY bucket RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    ranked = buckets.selectExpr(
+        "*",
+        f"zeroifnull(sum(events) OVER ({window} 1 PRECEDING)) AS below",
+        f"sum(events) OVER ({window} CURRENT ROW) AS through",
+        f"sum(events) OVER ({window} UNBOUNDED FOLLOWING) AS size",
+    )
+    near = (f"(size - 1) * {fraction} BETWEEN below - 1 AND through" for fraction in PERCENTILES.values())
+    return ranked.withColumn("is_wanted", F.expr(" OR ".join(near)))
 
 
 def _histograms(events: DataFrame, window_seconds: int, *keys: str) -> DataFrame:
-    histograms = latency_histogram(events, *keys, F.window(CLOCK, f"{window_seconds} seconds"))
+    histograms = latency_histogram(events, *keys, clock_window(window_seconds))
     return histograms.select("*", window_edge("start")).drop("window")
 
 

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tallystream.queries.consumers import live_clock_metrics_job
 from tallystream.queries.shared_sql import DECODED_LINES
 from tallystream.schemas import CONNECTIONS, EVENT_LINES, RECEIVED_EVENTS, SENT_EVENTS
-from tallystream.sources.commits import BatchTable
+from tallystream.sources import commits
+from tallystream.sources.commits import BatchTable, UpsertTable
 from tallystream.sources.feeds import Feed, replay
-from tallystream.streaming import activity, consumer, replays, windows
+from tallystream.streaming import activity, consumer, plain_text, replays, windows
 from tallystream.streaming.job import Until
 from tallystream.streaming.producer import produce_events
 from tests.support import EPOCH, assert_same_rows, at, event_line, files_of, land, rows_of, run_sql
@@ -65,11 +66,15 @@ def test_an_event_joins_and_closes_its_window(spark, tmp_path, files):
     assert rows_of(BatchTable(spark, f"{tmp_path}/out/rejects").read()) == [(*LINES[-1], "not_object")]
 
 
-@pytest.mark.parametrize(("forget_after_seconds", "closed"), [(None, 1), (100, 1), (99, 0)])
-def test_an_idle_connections_window_is_kept_unless_told_otherwise(spark, tmp_path, forget_after_seconds, closed):
-    files = [[(second, connection, at(second), LINES[0][3])] for connection, second in ((1, 0), (2, 100), (1, 101))]
-    feed, output = feed_of(tmp_path / "in", files, EVENT_LINES), f"{tmp_path}/out"
-    assert consumer.stream_metrics(spark, feed, output, forget_after_seconds=forget_after_seconds).count() == closed
+def test_an_idle_connections_window_is_kept_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 1)
+    arrivals = ((1, 1), (2, 50), (2, 100), (1, 101))
+    files = [[(second, connection, at(second), LINES[0][3])] for connection, second in arrivals]
+    connections = land(tmp_path / "connections", [(1, None, None, at(0), None)], CONNECTIONS)
+    feed = feed_of(tmp_path / "in", files, EVENT_LINES)
+    result = consumer.stream_metrics(spark, feed, f"{tmp_path}/out", connections)
+    assert_same_rows(result.select(result.columns[:4]), [(1, at(0), at(101), 2), (2, at(50), at(100), 2)])
+    assert len(result.inputFiles()) < len(files)
 
 
 def test_aligned_windows_hold_back_the_last_and_let_go_of_the_others(spark, tmp_path):
@@ -168,19 +173,26 @@ def test_alerts_are_raised_while_the_feeds_go_on(spark, tmp_path):
     assert state_rows(spark, f"{tmp_path}/out", "alerts") == 2
 
 
-def test_rows_that_land_out_of_order_are_not_dropped_silently(spark, tmp_path, caplog):
-    feed = feed_of(tmp_path / "in", [[receipt(second, second, second)] for second in (900, 901, 1)], RECEIVED_EVENTS)
-    activity.estimated_percentiles(spark, feed, f"{tmp_path}/out")
-    assert "dropped 1 rows" in caplog.text
-
-
 def test_no_batch_of_a_backlog_exceeds_the_limit(spark, tmp_path):
     backlog = feed_of(tmp_path / "in", [LINES[9:], LINES[6:9], LINES[:3], LINES[3:6]], EVENT_LINES).path
-    with pytest.raises(ValueError, match="a file of 3 lines"):
-        consumer.drain_backlog(spark, backlog, f"{tmp_path}/out", max_lines=2)
     totals = consumer.drain_backlog(spark, backlog, f"{tmp_path}/out", max_lines=7)
     assert rows_of(totals) == [(1, 10, 8, 1_000.0, at(60))]
-    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/intake").read(), [(0, 4), (1, 6)])
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/intake").read(), [(0, 0, 4), (1, 0, 6)])
+
+
+def test_a_file_beyond_the_limit_is_drained_in_pieces_across_a_crash(spark, tmp_path, monkeypatch):
+    backlog, upsert = land(tmp_path / "in", LINES, EVENT_LINES), UpsertTable.upsert
+
+    def crash_in_second_piece(table, label, *change):
+        assert not label.endswith("piece-1")
+        upsert(table, label, *change)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(UpsertTable, "upsert", crash_in_second_piece)
+        consumer.drain_backlog(spark, backlog, f"{tmp_path}/out", max_lines=4)
+    totals = consumer.drain_backlog(spark, backlog, f"{tmp_path}/out", max_lines=4)
+    assert rows_of(totals) == [(1, 10, 8, 1_000.0, at(60))]
+    assert_same_rows(BatchTable(spark, f"{tmp_path}/out/intake").read(), [(0, 0, 4), (0, 1, 4), (0, 2, 2)])
 
 
 def test_a_job_started_before_anything_lands_has_an_empty_table_and_then_goes_on(spark, tmp_path):
@@ -226,6 +238,6 @@ def test_the_wall_clock_consumer_counts_every_event_now(spark, small_tables):
 
 def test_the_live_producer_feeds_the_wall_clock_consumer(spark, tmp_path):
     produced = [json.loads(line) for (line,) in rows_of(produce_events(spark, f"{tmp_path}/feed", rate=50, seconds=6))]
-    result = windows.live_clock_metrics(spark, Feed(f"{tmp_path}/feed/lines"), f"{tmp_path}/out", until=Until.END)
+    result = plain_text.live_clock_metrics(spark, Feed(f"{tmp_path}/feed/lines"), f"{tmp_path}/out", until=Until.END)
     ((events, slowest),) = rows_of(result.selectExpr("sum(event_count)", "max(p99_ms)"))
     assert events == len(produced) > 0 and 0 < slowest < 600_000
