@@ -48,6 +48,12 @@ def test_as_many_segments_are_used_as_the_profiles_allow(spark, tmp_path, distin
     assert {row[-1] for row in rows_of(result)} == set(range(distinct))
 
 
+def test_segments_that_have_not_settled_are_reported(spark, caplog):
+    profiles = spark.range(50).selectExpr("id AS user_id", *(f"double(id * id) AS {name}" for name in segments.PROFILE))
+    segments.fit_centres(profiles, max_steps=1)
+    assert "not settled after 1 steps" in caplog.text
+
+
 def test_saved_centres_place_a_new_user(spark, tmp_path):
     segments.save_centres(spark, [[1.0, 1.0, 0.0, 0.0, 0.0], [5.0, 0.0, 0.0, 1.0, 0.0]], str(tmp_path))
     newcomer = segments.spend_profiles(frame(spark, [(7, 120.0, None, "C")], TRANSACTIONS))

@@ -50,6 +50,14 @@ def test_upserts_write_only_touched_keys_and_survive_compaction(spark, tmp_path,
     assert BatchTable(spark, str(tmp_path)).oldest_commit == 3
 
 
+def test_small_batches_are_merged_and_a_large_old_one_is_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 2)
+    for number, size in enumerate([100_000, 1, 1, 1, 1]):
+        BatchTable(spark, str(tmp_path), merge_small=True).append(f"batch-{number}", spark.range(size))
+    per_commit = BatchTable(spark, str(tmp_path)).read_with_commit().groupBy(commits.COMMIT).count()
+    assert_same_rows(per_commit, [(0, 100_000), (4, 3), (5, 1)])
+
+
 def test_a_late_row_restates_only_its_users_later_rows(spark, tmp_path):
     history = [(user, 10.0, at(second), "A") for user in (1, 2) for second in range(5)]
     table = FeatureTable(spark, str(tmp_path))
