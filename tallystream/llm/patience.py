@@ -17,10 +17,11 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
     gaps = [((-1, -1), (len(text), len(template)))]
     while gaps:
         (left, top), (right, bottom) = gaps.pop()
-        while top >= 0 and min(right - left, bottom - top) > 1 and text[left + 1] == template[top + 1]:
+        follows_anchor, precedes_anchor = top >= 0, bottom < len(template)
+        while follows_anchor and min(right - left, bottom - top) > 1 and text[left + 1] == template[top + 1]:
             left, top = left + 1, top + 1
             pairs.append((left, top))
-        while bottom < len(template) and min(right - left, bottom - top) > 1 and text[right - 1] == template[bottom - 1]:
+        while precedes_anchor and min(right - left, bottom - top) > 1 and text[right - 1] == template[bottom - 1]:
             right, bottom = right - 1, bottom - 1
             pairs.append((right, bottom))
         in_text, in_template = _unique_places(text, left + 1, right), _unique_places(template, top + 1, bottom)
