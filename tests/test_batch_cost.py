@@ -28,7 +28,8 @@ def shuffled_bytes(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [consumer.stream_metrics, consumer.strict_consume, drain, activity.running_volumes, activity.corrected_totals]
+    "job",
+    [consumer.stream_metrics, consumer.strict_consume, drain, activity.running_volumes, activity.corrected_totals],
 )
 def test_idle_connections_are_neither_shuffled_nor_rewritten(spark, tmp_path, job):
     output = tmp_path / "out"

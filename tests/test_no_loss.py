@@ -86,9 +86,9 @@ def test_each_of_two_feeds_keeps_its_own_late_rows(spark, tmp_path):
     ("job", "counted"), [(consumer.stream_metrics, "event_count"), (consumer.strict_consume, "events_accepted")]
 )
 def test_a_line_that_its_connection_has_passed_is_set_aside(spark, tmp_path, job, counted):
-    files = [[(time, 1, at(time), event_line(time, at(time))) for time in file] for file in ([1, 3], [2, 9])]
+    files = [[(time, 1, at(time), event_line(time, at(time))) for time in file] for file in ([1, 4], [2], [3, 9])]
     assert total(job(spark, feed_of(tmp_path / "in", files, EVENT_LINES), f"{tmp_path}/out"), counted) == 3
-    assert rows_of(late_rows(spark, tmp_path / "out").select("line_id", "event_time", "amount")) == [(2, at(2), 10.0)]
+    assert_same_rows(late_rows(spark, tmp_path / "out").select("line_id", "event_time"), [(2, at(2)), (3, at(3))])
 
 
 def test_input_after_the_end_fails_the_job_and_is_kept(spark, tmp_path):
