@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.clock import MICROS_PER_MILLI
 from tallystream.operators.lookup import fits_broadcast, salted_join
+from tallystream.operators.percentiles import aggregate_with_percentiles
 from tallystream.operators.reuse import materialize
 from tallystream.operators.skew import join_on
 
@@ -26,9 +27,12 @@ def steady_latency(latencies: DataFrame, sigmas: float = 3.0, max_trims: int = 3
     if sigmas < 1:
         raise ValueError(f"sigmas below 1 could trim a level to nothing, got {sigmas}")
     extents = "sum(events) AS event_count", "double(min(latency_us)) AS low", "double(max(latency_us)) AS high"
-    levels = materialize(latencies.groupBy(*_LEVEL).agg(*map(F.expr, extents)), "levels")
-    # No later table of levels has more rows or columns than this one with a mean.
-    are_few = fits_broadcast(levels.withColumn("mean_us", F.lit(0.0)))
+    whole = aggregate_with_percentiles(
+        latencies, _LEVEL, "latency_us", {"median": 0.5}, [*map(F.expr, extents)], weight="events"
+    )
+    levels = materialize(whole, "levels")
+    # No later table of bounds has more rows or columns than this one.
+    are_few = fits_broadcast(levels)
     lowest, highest = (F.expr(f"mean_us {sign} {float(sigmas)!r}D * stddev_us") for sign in "-+")
     is_tight = (F.col("low") == F.col("high")) | ((F.col("low") >= lowest) & (F.col("high") <= highest))
 
@@ -41,7 +45,7 @@ def steady_latency(latencies: DataFrame, sigmas: float = 3.0, max_trims: int = 3
         if not progress.get["open"]:
             break
         narrowed = F.greatest("low", lowest).alias("low"), F.least("high", highest).alias("high")
-        levels = described.where(~is_settled).select(*_LEVEL, "event_count", *narrowed)
+        levels = described.where(~is_settled).select(*_LEVEL, "event_count", "median", *narrowed)
     return reduce(DataFrame.union, settled).select(
         *_LEVEL,
         "event_count",
@@ -53,19 +57,24 @@ def steady_latency(latencies: DataFrame, sigmas: float = 3.0, max_trims: int = 3
 
 
 def _describe(latencies: DataFrame, levels: DataFrame, are_few: bool) -> DataFrame:
-    """What each level keeps: its extent, size, mean and spread. Two passes, as sums of squares would lose precision."""
-
-    def kept(bounds: DataFrame) -> DataFrame:
-        if are_few:
-            return join_on(latencies, F.broadcast(bounds), _LEVEL).where("latency_us BETWEEN low AND high")
-        return salted_join(latencies, bounds, _LEVEL, "inner").where("latency_us BETWEEN low AND high")
+    """What each level keeps: its extent, size, mean and spread.
 
-    mean = F.expr("sum(double(latency_us) * events) / sum(events) AS mean_us")
-    spread = (
+    Sums of squares keep their precision because they are taken around the level's median, which no outlier moves.
+    """
+    if are_few:
+        bounded = join_on(latencies, F.broadcast(levels), _LEVEL)
+    else:
+        bounded = salted_join(latencies, levels, _LEVEL, "inner")
+    centred = bounded.where("latency_us BETWEEN low AND high").withColumn(
+        "centre", F.expr("least(greatest(double(median), low), high)")
+    )
+    shift = "(sum(events * (latency_us - centre)) / sum(events))"
+    scatter = f"greatest(sum(events * power(latency_us - centre, 2)) - sum(events) * power({shift}, 2), 0)"
+    described = (
         "double(min(latency_us)) AS low",
         "double(max(latency_us)) AS high",
         "sum(events) AS kept_count",
-        "sqrt(try_divide(sum(events * power(latency_us - mean_us, 2)), sum(events) - 1)) AS stddev_us",
+        f"centre + {shift} AS mean_us",
+        f"sqrt(try_divide(if(min(latency_us) = max(latency_us), 0, {scatter}), sum(events) - 1)) AS stddev_us",
     )
-    means = kept(levels).groupBy(*levels.columns).agg(mean)
-    return kept(means).groupBy(*_LEVEL, "event_count", "mean_us").agg(*map(F.expr, spread))
+    return centred.groupBy(*_LEVEL, "event_count", "median", "centre").agg(*map(F.expr, described))
