@@ -3,6 +3,7 @@
 import random
 import string
 
+from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ _SYLLABLES = ("ba", "do", "ki", "lu", "mer", "no", "pé", "ra", "sti", "tu", "vo
 # The names that the operators use inside, and one that needs quoting.
 CLASHING = ("id", "row", "run", "size", "digest", "root", "other", "rate", "draw", "host", "_salt", "Kept", "a.b")
 
+many_examples = settings(max_examples=500, deadline=None, database=None)
+
 
 def words(count: int, seed: object) -> list[str]:
     draws = random.Random(str(seed))

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tallystream.llm.license_templates import COMMON_LICENSES, Template
 from tallystream.llm.licenses import scan_licenses
 from tallystream.llm.patience import align
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, many_examples, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -14,12 +14,14 @@ def scan(spark, texts, **options):
     return sorted(scan_licenses(documents(spark, list(enumerate(texts))), **options).collect())
 
 
+@many_examples
 @given(st.permutations(range(8)))
 def test_unique_words_align_as_a_longest_increasing_subsequence(text):
     longest = max(size for size in range(9) for part in combinations(text, size) if list(part) == sorted(part))
     assert len(align(text, range(8))) == longest
 
 
+@many_examples
 @given(st.text("abcdefg", max_size=25), st.text("abcdefg", max_size=25))
 def test_an_alignment_is_a_common_subsequence(text, template):
     pairs = align(text, template)

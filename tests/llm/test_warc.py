@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallystream.llm.warc import read_archives, resolve_revisits, write_archives
 from tallystream.llm.warc_records import Gap, Record, encode_record, salvage
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, many_examples, prose
 from tests.support import assert_same_rows, rows_of
 
 SCHEMA = "page_id long, url string, html string"
@@ -58,6 +58,7 @@ def test_small_payloads_can_stay_responses_and_any_gzip_tool_reads_the_files(ske
 
 
 # The damage in these tests is made up: bytes are cut out, and others put in their place.
+@many_examples
 @given(
     st.sampled_from([3, None]),
     st.floats(0, 1),

@@ -4,11 +4,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallystream.llm.words import ALPHANUMERIC, ALPHANUMERIC_PATTERN, SPACED, SPACED_PATTERN, split_words
-from tests.llm.corpora import lower_ascii
+from tests.llm.corpora import lower_ascii, many_examples
 
 TEXTS = st.lists(st.text("aaabAZ09É𝄞\x00\x1c\x85  \t\n\x0b.-_", max_size=60), max_size=6)
 
 
+@many_examples
 @given(TEXTS, st.sampled_from([(SPACED, SPACED_PATTERN), (ALPHANUMERIC, ALPHANUMERIC_PATTERN)]))
 def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts, definition):
     word_bytes, pattern = definition
