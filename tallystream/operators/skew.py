@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.operators.names import helper_name
+from tallystream.operators.reuse import with_fields_once
 from tallystream.session import MIN_SLICE_ROWS
 
 MAX_SLICES = 65_536
@@ -102,7 +103,8 @@ def slice_hot_keys(
     is_at_cut = (_cut(cuts, _BELOW) == F.col(_POSITION)).eqNullSafe(True).cast("int")
     slot = F.when(F.col(_POSITION).isNull(), 0).otherwise(F.expr(f"2 * {_BELOW} + 1") + is_at_cut)
     number = F.coalesce(F.expr(f"shiftleft(bigint({_HOT_KEY}), 32)") + slot, F.lit(-1))
-    return searched.withColumn(SLICE, number).drop(_POSITION, _BELOW, *ranges)
+    # Spark would otherwise trace a join key back through the search, doubling the expression at every step.
+    return with_fields_once(searched, F.struct(number.alias(SLICE))).drop(_POSITION, _BELOW, *ranges)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -134,10 +136,7 @@ def _cut(cuts: Column, place: str) -> Column:
 
 
 def _count_cuts_below(rows: DataFrame, cuts: Column, most_cuts: int) -> DataFrame:
-    """Add ``_BELOW`` by a binary search, one projection per step to stay in generated code.
-
-    Mention ``_BELOW`` at most twice per step: planning a join on the result multiplies the mentions of all steps.
-    """
+    """Add ``_BELOW`` by a binary search, one projection per step to stay in generated code."""
     rows = rows.withColumn(_BELOW, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         is_below = _cut(cuts, f"{_BELOW} | {(1 << bit) - 1}") < F.col(_POSITION)
