@@ -2,10 +2,14 @@
 
 A record's key decides its slot for good. A small versioned map says which shard owns each slot. Rebalancing, or
 changing the number of shards, edits that map and so moves whole slots and nothing else. Only totals per slot
-leave the cluster, and ``MAX_SLOTS`` bounds these and the broadcast map.
+leave the cluster, and ``MAX_SLOTS`` bounds these and the map.
+
+No task has to sort a whole slot. Rows are counted in *parts* of a slot, and a part that one key crowds is cut into
+*pieces*. Running totals over these give each its first position, and deal them to tasks of equal size, in order.
 """
 
 import json
+import math
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -14,12 +18,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm.frames import named, text_or_empty, whole_row
+from tallystream.operators.lookup import lookup
+from tallystream.operators.reuse import materialize
+from tallystream.session import MIN_SLICE_ROWS
 from tallystream.sources.folders import Folder
 
 DEFAULT_SLOTS = 4096
 MAX_SLOTS = 2**20
 ADDED_COLUMNS = ("shard", "position", "virtual_slot", "map_version")
 
+_PART_BITS = 4
+_PART = ["virtual_slot", "part"]
+_PIECE = [*_PART, "piece"]
+# Hashing alone never gives a large part this many times the mean number of rows.
+_CROWDING = 4
+_TASK_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -106,33 +120,40 @@ def assign_shards(
     """Add ``shard``, the row's gapless ``position`` in it, ``virtual_slot`` and ``map_version`` to every row.
 
     The latest map in ``map_folder`` is rebalanced for these rows, and stored as a new version if that changed it.
-    ``slots`` counts only for a new folder; choose it so that one task can sort a slot. ``size`` defaults to
-    ``stored_bytes()``. The input is read twice and shuffled once.
+    ``slots`` counts only for a new folder. ``size`` defaults to ``stored_bytes()``. The input is read twice and
+    shuffled once, which leaves it sorted by shard and position. A crowded part costs one more read.
 
-    Rows with equal keys, null included, share a slot and get consecutive positions. A null size is 0, and a very
-    long text stays whole. Input columns named like the added ones are replaced. No rows in, no rows out.
+    Rows with equal keys share a slot, however many they are, and each gets its own position. In a crowded part,
+    positions follow the input's partitions. A row with a null key is placed by its content. A null size is 0, and a
+    very long text stays whole. Input columns named like the added ones are replaced. No rows in, no rows out.
     """
-    slot_maps = SlotMapStore(docs.sparkSession, map_folder)
+    spark = docs.sparkSession
+    slot_maps = SlotMapStore(spark, map_folder)
     current = slot_maps.latest() or slot_maps.add(SlotMap.round_robin(shards, slots))
     slot_count = len(current.owners)
-    slotted = docs.select(
-        whole_row(docs, without=ADDED_COLUMNS).alias("row"),
-        F.xxhash64(named(key)).alias("hash"),
-        F.zeroifnull(stored_bytes() if size is None else size).alias("size"),
-    ).withColumn("virtual_slot", F.pmod("hash", F.lit(slot_count)).cast("int"))
-
-    slot_rows, slot_bytes = [0] * slot_count, [0] * slot_count
-    for slot, rows, total in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
-        slot_rows[slot], slot_bytes[slot] = rows, total
+    slotted = _slotted(docs, named(key), stored_bytes() if size is None else size, slot_count)
+    pieces = materialize(_measured(slotted), "slot-parts")
+
+    slot_bytes, total_rows, most_rows = [0] * slot_count, 0, 0
+    per_slot = pieces.groupBy("virtual_slot").agg(F.sum("bytes"), F.sum("rows"), F.max("rows"))
+    for slot, total, rows, largest_part in per_slot.collect():
+        slot_bytes[slot], total_rows, most_rows = total, total_rows + rows, max(most_rows, largest_part)
     slot_map = current.rebalanced(slot_bytes, shards)
     if slot_map is not current:
         slot_maps.add(slot_map)
 
-    place_in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("hash", "size")) - 1
-    return slotted.join(F.broadcast(_layout(docs.sparkSession, slot_map, slot_rows)), "virtual_slot").select(
+    part_count = slot_count << _PART_BITS
+    piece_rows = max(MIN_SLICE_ROWS.of(spark), _CROWDING * total_rows // part_count)
+    if most_rows > piece_rows:
+        slotted, pieces = _split_crowded(slotted, pieces, piece_rows)
+    tasks = min(max(math.ceil(sum(slot_bytes) / _TASK_BYTES), spark.sparkContext.defaultParallelism), part_count)
+    layout = materialize(_layout(pieces, slot_map, tasks), "slot-layout")
+
+    place_in_piece = F.row_number().over(Window.partitionBy("task", "shard", "first_position").orderBy("hash", "size"))
+    return lookup(slotted, layout, _PIECE, "inner").repartitionById(tasks, "task").select(
         "row.*",
         "shard",
-        (F.col("first_position") + place_in_slot).alias("position"),
+        (F.col("first_position") + place_in_piece - 1).alias("position"),
         "virtual_slot",
         F.lit(slot_map.version).alias("map_version"),
     )
@@ -144,14 +165,51 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard", "virtual_slot").parquet(path)
 
 
-def _layout(spark: SparkSession, slot_map: SlotMap, slot_rows: Sequence[int]) -> DataFrame:
-    """Per slot, its shard and the position of its first row there."""
-    filled, entries = [0] * slot_map.shards, []
-    for slot, shard in enumerate(slot_map.owners):
-        entries.append({"virtual_slot": slot, "shard": shard, "first_position": filled[shard]})
-        filled[shard] += slot_rows[slot]
-    schema = "array<struct<virtual_slot int, shard int, first_position long>>"
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), schema)))
+def _slotted(docs: DataFrame, key: Column, size: Column, slots: int) -> DataFrame:
+    """Each ``row`` with its ``hash``, its ``size`` and its piece. Parts follow the order of the hashes."""
+    row = whole_row(docs, without=ADDED_COLUMNS)
+    hashed = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(F.to_json(row, {"timeZone": "UTC"})))
+    return docs.select(row.alias("row"), hashed.alias("hash"), F.zeroifnull(size).alias("size")).select(
+        "*",
+        F.pmod("hash", F.lit(slots)).cast("int").alias("virtual_slot"),
+        F.shiftright("hash", 64 - _PART_BITS).cast("int").alias("part"),
+        F.lit(0).alias("piece"),
+    )
+
+
+def _measured(slotted: DataFrame) -> DataFrame:
+    return slotted.groupBy(*_PIECE).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+
+
+def _split_crowded(slotted: DataFrame, parts: DataFrame, piece_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows and their measures again, with each part of over ``piece_rows`` cut by input partition.
+
+    Its rows are stored with their pieces, since counting and numbering must see the same cuts.
+    """
+    is_crowded = F.col("rows") > piece_rows
+    crowded = parts.where(is_crowded).select(*_PART, F.ceil(F.col("rows") / piece_rows).cast("int").alias("pieces"))
+    cut = lookup(slotted.withColumn("piece", F.spark_partition_id()), crowded, _PART, "inner")
+    stored = materialize(cut.withColumn("piece", F.expr("piece % pieces")).drop("pieces"), "crowded-rows")
+    others = lookup(slotted, crowded, _PART, "anti")
+    return others.unionByName(stored), parts.where(~is_crowded).unionByName(_measured(stored))
+
+
+def _layout(pieces: DataFrame, slot_map: SlotMap, tasks: int) -> DataFrame:
+    """Per piece: its ``shard``, its ``first_position`` there and the ``task`` that sorts it.
+
+    There are at most 24 pieces per slot, whatever the input's size, so one task can add them up.
+    """
+    shard = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")[F.col("virtual_slot")]
+    in_order = Window.orderBy("shard", *_PIECE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    work = F.sum(F.col("bytes") + F.col("rows"))
+    return pieces.withColumn("shard", shard).select(
+        *_PIECE,
+        "shard",
+        F.zeroifnull(F.sum("rows").over(earlier.partitionBy("shard"))).alias("first_position"),
+        F.floor(F.zeroifnull(work.over(earlier)) / work.over(everywhere) * tasks).cast("int").alias("task"),
+    )
 
 
 def _require_layout(shards: int, slots: int) -> None:

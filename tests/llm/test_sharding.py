@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallystream.llm.sharding import ADDED_COLUMNS, SlotMap, SlotMapStore, assign_shards, write_shards
 from tests.llm.corpora import CLASHING, documents
@@ -23,8 +24,9 @@ ROWS = [
 def test_shards_have_equal_bytes_and_gapless_positions(spark, tmp_path):
     sharded = assign_shards(documents(spark, ROWS).selectExpr("*", "'old' AS Shard"), str(tmp_path), 8)
     assert sharded.columns == ["doc_id", "text", *CLASHING, *ADDED_COLUMNS]
-    assert plan_of(sharded).count("Exchange hashpartitioning") == 1
+    assert plan_of(sharded).count(" Exchange ") == 1
     rows = sharded.collect()
+    assert rows == sorted(rows, key=lambda row: (row.shard, row.position))
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(ROWS)
     sizes = []
     for shard in range(8):
@@ -51,6 +53,27 @@ def test_the_map_gets_a_version_per_edit_and_growth_moves_little(spark, tmp_path
         SlotMapStore(spark, folder).add(old_map)
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_several_tasks(skewed_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallystream.llm.sharding._TASK_BYTES", 1000)
+    docs = skewed_spark.range(6000, numPartitions=20).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'abc' AS text")
+    sharded = assign_shards(docs, str(tmp_path), 2)
+    rows = sharded.select("doc_id", "shard", "position", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in docs.collect())
+    for shard in range(2):
+        positions = [row.position for row in rows if row.shard == shard]
+        assert positions == list(range(len(positions)))
+        assert len(positions) == pytest.approx(3000, abs=3)
+    assert len({row.shard for row in rows if row.doc_id == 0}) == 1
+    assert max(Counter(row.task for row in rows).values()) < 400
+
+
+def test_rows_without_a_key_spread_over_all_shards(spark, tmp_path):
+    docs = documents(spark, [(None, f"text {number:04d}") for number in range(800)])
+    assert sorted(rows_of(assign_shards(docs, str(tmp_path), 8).groupBy("shard").count())) == [
+        (shard, 100) for shard in range(8)
+    ]
+
+
 def test_one_huge_slot_leaves_the_other_shards_balanced_and_shards_can_go():
     sizes = [10**6, *range(1, 256)]
     shrunk = SlotMap.round_robin(8, 256).rebalanced(sizes, 5)
