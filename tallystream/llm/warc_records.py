@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,7 +30,10 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no valid record, and the first check that failed in them."""
+    """Bytes that hold no valid record, and the first check that failed in them.
+
+    A gap between the records of one gzip member has that member's offset, and counts uncompressed bytes.
+    """
 
     offset: int
     length: int
@@ -60,23 +63,11 @@ def encode_record(fields: Mapping[str, object], block: bytes, compression_level:
 def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
     """Every valid record of a plain or gzipped archive and every gap between them, in order.
 
-    After a failed check, reading goes on at the next gzip member or version line. A false start there only makes
-    the gap longer. Memory holds one record and a buffer, whatever the file's size.
+    After a failed check, reading goes on at the next gzip member or version line, also inside an intact member that
+    holds several records. A false start there only makes the gap longer. Memory holds one record or member and a
+    buffer, whatever the file's size.
     """
-    source, offset, gap = _Source(file), 0, None
-    while offset < source.size:
-        try:
-            records, end = _read_unit(source, offset, max_record_bytes)
-        except _Damage as damage:
-            gap = gap or Gap(offset, 0, str(damage))
-            offset = source.next_start(offset + 1)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from records
-        offset, gap = end, None
-    if gap:
-        yield gap._replace(length=source.size - gap.offset)
+    return _scan(_Source(file), _read_unit, max_record_bytes)
 
 
 class _Source:
@@ -101,17 +92,36 @@ class _Source:
         return self.size
 
 
-def _read_unit(source: _Source, offset: int, max_bytes: int) -> tuple[list[Record], int]:
-    """The plain record or the records of the gzip member at ``offset``, and where that ends."""
+_Unit = tuple[list[Record | Gap], int]
+
+
+def _scan(source: _Source, read: Callable[[_Source, int, int], _Unit], max_bytes: int) -> Iterator[Record | Gap]:
+    """All that ``read`` finds, trying again at the next possible start wherever it meets damage."""
+    offset, gap = 0, None
+    while offset < source.size:
+        try:
+            entries, end = read(source, offset, max_bytes)
+        except _Damage as damage:
+            gap = gap or Gap(offset, 0, str(damage))
+            offset = source.next_start(offset + 1)
+            continue
+        if gap:
+            yield gap._replace(length=offset - gap.offset)
+        yield from entries
+        offset, gap = end, None
+    if gap:
+        yield gap._replace(length=source.size - gap.offset)
+
+
+def _read_unit(source: _Source, offset: int, max_bytes: int) -> _Unit:
+    """The plain record or the contents of the gzip member at ``offset``, and where that ends."""
     if source.read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-        record, end = _parse(source, offset, max_bytes)
-        return [record], end
+        return _read_record(source, offset, max_bytes)
     content, end = _inflate(source, offset, max_bytes)
-    member, place, records = _Source(pa.BufferReader(content)), 0, []
-    while place < member.size:
-        record, place = _parse(member, place, max_bytes)
-        records.append(record._replace(offset=offset))
-    return records, end
+    entries = list(_scan(_Source(pa.BufferReader(content)), _read_record, max_bytes))
+    if len(entries) == 1 and isinstance(entries[0], Gap):
+        raise _Damage(entries[0].reason)
+    return [entry._replace(offset=offset) for entry in entries], end
 
 
 def _inflate(source: _Source, offset: int, max_bytes: int) -> tuple[bytearray, int]:
@@ -129,7 +139,7 @@ def _inflate(source: _Source, offset: int, max_bytes: int) -> tuple[bytearray, i
     return content, offset - len(inflater.unused_data)
 
 
-def _parse(source: _Source, offset: int, max_bytes: int) -> tuple[Record, int]:
+def _read_record(source: _Source, offset: int, max_bytes: int) -> _Unit:
     fields, block_start = _parse_header(source, offset)
     length = int(fields["content-length"])
     if length > max_bytes:
@@ -142,7 +152,7 @@ def _parse(source: _Source, offset: int, max_bytes: int) -> tuple[Record, int]:
         raise _Damage("wrong content length")
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong block digest")
-    return Record(offset, fields, block), end
+    return [Record(offset, fields, block)], end
 
 
 def _parse_header(source: _Source, offset: int) -> tuple[dict[str, str], int]:

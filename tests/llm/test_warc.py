@@ -94,6 +94,14 @@ def test_a_gap_covers_exactly_the_damaged_bytes(damaged, reason):
     assert read(first + damaged + record(2, None)) == ([BLOCKS[0], BLOCKS[2]], [Gap(len(first), len(damaged), reason)])
 
 
+def test_a_damaged_record_spares_the_others_in_its_gzip_member():
+    first, damaged = record(0, 3), record(2, None)[:-30]
+    member = gzip.compress(record(1, None) + damaged + record(3, None))
+    blocks, gaps = read(first + member + record(4, 3))
+    assert blocks == [BLOCKS[number] for number in (0, 1, 3, 4)]
+    assert gaps == [Gap(len(first), len(damaged), "wrong content length")]
+
+
 def test_gaps_are_listed_and_logged(spark, tmp_path, caplog):
     (tmp_path / "cut.warc.gz").write_bytes(record(0, 3) + record(1, 3)[:50])
     (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(record(2, None) + record(3, None)))
