@@ -4,6 +4,7 @@ import math
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ FILE_ROWS = 1_000_000
 SMALL_FILE_ROWS = 250_000
 
 _ROWS_WORTH_A_TASK = 10_000
+_FILES_DATED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Feed:
 def replay(
     log: DataFrame, path: str, order: Sequence[str] = (), min_batches: int = 2, file_rows: int = FILE_ROWS
 ) -> Feed:
-    """Land a stored log at ``path``, after earlier replays, so that a stream reads it in ``order``.
+    """Land a stored log in a new folder below ``path``, after earlier replays, so that a stream reads it in ``order``.
 
     Files hold consecutive ranges of the log and land in that sequence; without an order, the log
     is cut up as it lies and needs no shuffle. Files hold about ``file_rows`` at most, so a longer log
@@ -84,17 +86,38 @@ def replay(
         writer = log.write.option("maxRecordsPerFile", math.ceil(rows / files))
     writer.parquet(f"{path}/{staging}")
 
-    parts = sorted(Folder(spark, f"{path}/{staging}").names(), key=lambda name: int(name.split("-")[1]))
-    _land_in_sequence(Folder(spark, path), [f"{staging}/{part}" for part in parts])
-    return Feed(path, files_per_batch if order else math.ceil(files_per_batch * len(parts) / files))
+    landed = _land_in_sequence(spark, path, staging)
+    return Feed(path, files_per_batch if order else math.ceil(files_per_batch * landed / files))
 
 
-def _land_in_sequence(folder: Folder, drafts: Sequence[str]) -> None:
-    """Publish files under rising names and dates, a second apart as some file systems keep no finer time."""
-    earlier = folder.names()
-    first_second = int(time.time()) - len(drafts)
+def _land_in_sequence(spark: SparkSession, path: str, staging: str) -> int:
+    """Publish the staged files under rising dates, and return their number.
+
+    The dates are a second apart, as some file systems keep no finer time. One rename then lands all files or none.
+    Only a store that dates files by itself, as they are published, needs them published one by one.
+    """
+    folder, parts = Folder(spark, path), _parts(spark, f"{path}/{staging}")
+    earlier = [name for name in folder.names() if name.startswith("replayed-")]
+    first_second = int(time.time()) - len(parts) - 1
     if earlier:
-        first_second = max(first_second, folder.modified_millis(earlier[-1]) // 1_000 + 1)
-    for place, draft in enumerate(drafts):
-        folder.set_modified_millis(draft, (first_second + place) * 1_000)
-        folder.publish(draft, f"replayed-{len(earlier) + place:012d}.parquet")
+        latest = f"{earlier[-1]}/{_parts(spark, f'{path}/{earlier[-1]}')[-1]}"
+        first_second = max(first_second, folder.modified_millis(latest) // 1_000 + 1)
+
+    drafts = [f"{staging}/{part}" for part in parts]
+    dates = [(first_second + place) * 1_000 for place in range(len(parts))]
+    with ThreadPoolExecutor(_FILES_DATED_AT_ONCE) as pool:
+        list(pool.map(folder.set_modified_millis, drafts, dates))
+
+    name = f"replayed-{len(earlier):06d}"
+    if all(folder.modified_millis(drafts[end]) == dates[end] for end in (0, -1)):
+        folder.publish(staging, name)
+    else:
+        Folder(spark, f"{path}/{name}").create()
+        for draft, part in zip(drafts, parts):
+            folder.publish(draft, f"{name}/{part}")
+    return len(parts)
+
+
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark wrote to a folder, in the order of its tasks."""
+    return sorted(Folder(spark, path).names(), key=lambda name: int(name.split("-")[1]))

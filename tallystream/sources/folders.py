@@ -20,7 +20,8 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
@@ -50,8 +51,11 @@ class Folder:
         """The sorted names in the folder, without those that Spark treats as hidden."""
         if not self._system.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The paths leave the JVM as one string, since asking for each would cost several round trips per file.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def add_file(self, name: str, text: str) -> None:
         """Write a small new file, which appears whole or not at all. Fails if the name is taken."""
@@ -64,7 +68,7 @@ class Folder:
         self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a file that was written under a hidden name its visible one. Fails if the name is taken."""
+        """Give a file or folder that was written under a hidden name its visible one. Fails if the name is taken."""
         target = self._child(name)
         if self._system.exists(target) or not self._system.rename(self._child(draft), target):
             raise FileExistsError(f"{self.uri}/{name}")

@@ -14,6 +14,7 @@ from tallystream.schemas import CONNECTIONS, EVENT_LINES, RECEIVED_EVENTS, SENT_
 from tallystream.sources import commits
 from tallystream.sources.commits import BatchTable, UpsertTable
 from tallystream.sources.feeds import Feed, replay
+from tallystream.sources.folders import Folder
 from tallystream.streaming import activity, consumer, plain_text, replays, windows
 from tallystream.streaming.job import Until
 from tallystream.streaming.producer import produce_events
@@ -223,9 +224,37 @@ def test_a_following_job_takes_files_as_they_land_and_raises_a_failure(spark, tm
 def test_a_replay_lands_ordered_files_after_earlier_ones(spark, tmp_path):
     for first in (0, 50_000):
         feed = replay(spark.range(first, first + 50_000).repartition(5), str(tmp_path), ["id"], min_batches=2)
-    dates = [file.stat().st_mtime for file in sorted(tmp_path.glob("*.parquet"))]
+    replayed = sorted(tmp_path.iterdir())
+    assert [folder.name for folder in replayed] == ["replayed-000000", "replayed-000001"]
+    dates = [file.stat().st_mtime for file in sorted(tmp_path.glob("*/*.parquet"))]
     assert dates == sorted(set(dates)) and len(dates) == 4 * feed.files_per_batch
-    assert [number for file in files_of(tmp_path) for number in sorted(file["id"].to_pylist())] == list(range(100_000))
+    files = [file for folder in replayed for file in files_of(folder)]
+    assert [number for file in files for number in sorted(file["id"].to_pylist())] == list(range(100_000))
+
+
+@pytest.mark.parametrize("keeps_dates", [True, False])
+def test_a_replay_takes_one_rename_unless_the_store_dates_files_itself(spark, tmp_path, monkeypatch, keeps_dates):
+    published, publish = [], Folder.publish
+
+    def recording(folder, draft, name):
+        published.append(name)
+        publish(folder, draft, name)
+
+    monkeypatch.setattr(Folder, "publish", recording)
+    if not keeps_dates:
+        monkeypatch.setattr(Folder, "set_modified_millis", lambda *_: None)
+    replay(spark.range(600), str(tmp_path), ["id"], min_batches=6)
+    files = [str(file.relative_to(tmp_path)) for file in sorted(tmp_path.glob("replayed-*/*.parquet"))]
+    assert len(files) == 6
+    assert published == (["replayed-000000"] if keeps_dates else files)
+
+
+def test_a_folder_lists_odd_names_and_leaves_out_hidden_ones(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == Folder(spark, f"{tmp_path}/absent").names() == []
+    visible = ["a b, c", "day=1%3A2", "line\nfeed"]
+    for name in (*visible, "_draft", ".crc"):
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == visible
 
 
 def test_the_wall_clock_consumer_counts_every_event_now(spark, small_tables):
