@@ -60,6 +60,9 @@ def near_duplicates(
     candidates = materialize(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "candidates")
     wanted = lookup(texts, candidates, ["id"], "semi")
     sets = materialize(map_texts(wanted, lambda batch: [shingle_sets(batch, shingle_words)], "set array<long>"), "sets")
+    if sets.count() > candidates.count():
+        # Two documents would otherwise be compared once for every pair of their repeated rows.
+        sets = materialize(sets.distinct(), "sets")
 
     groups = connected_components(copies.union(_verified(pairs, sets, min_percent)))
     contested = _contested(followers, groups)
