@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 
 from tallystream.operators.names import helper_name
+from tallystream.session import default_setting
 from tallystream.sources.folders import scratch_path
 from tallystream.sources.tables import replace_table
 
+# Lets Spark merge small partitions and split skewed ones before caching.
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -30,7 +32,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
-    _persist_adaptively(rows)
+    with default_setting(rows.sparkSession, _ADAPTIVE_CACHE, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -45,16 +48,3 @@ def with_fields_once(rows: DataFrame, fields: Column) -> DataFrame:
     """
     packed = helper_name("fields")
     return rows.withColumn(packed, fields).selectExpr("*", f"inline(array({packed}))").drop(packed)
-
-
-def _persist_adaptively(rows: DataFrame) -> None:
-    """Unless the session has its own say, let Spark merge small partitions and split skewed ones before caching."""
-    settings = rows.sparkSession.conf
-    if settings.get(_ADAPTIVE_CACHE, None) is not None:
-        rows.persist()
-        return
-    settings.set(_ADAPTIVE_CACHE, True)
-    try:
-        rows.persist()
-    finally:
-        settings.unset(_ADAPTIVE_CACHE)

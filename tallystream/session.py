@@ -1,8 +1,8 @@
 """The library's settings, and sessions for the command line and for jobs with settings of their own."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -60,6 +60,19 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return fork
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value during the block, unless the session has its own say."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that each fills the cores that the others leave idle.
 
