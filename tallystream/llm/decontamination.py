@@ -16,7 +16,7 @@ The corpus is read twice and never shuffled. The benchmark is broadcast only whe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.llm.frames import keyed_texts, map_texts
+from tallystream.llm.frames import keyed_texts, map_texts, store_text_pass
 from tallystream.llm.probes import TokenSieve, item_windows, sifted_probes, sifted_tokens
 from tallystream.operators.lookup import lookup
 from tallystream.operators.reuse import materialize, with_fields_once
@@ -56,13 +56,13 @@ def benchmark_overlap(
         _WINDOWS,
     )
     named_windows = cut.select(F.col("id").alias("item"), F.inline("windows"))
-    windows = materialize(named_windows.withColumn("window", F.array_join("words", " ")), "item-windows")
+    windows = store_text_pass(named_windows.withColumn("window", F.array_join("words", " ")), "item-windows")
 
     texts = keyed_texts(docs, key, text)
     prefixes = _prefixes(windows, texts)
     sieve, reach = TokenSieve.of(prefixes), (prefixes.agg(F.max("length")).first()[0] or 1) - 1
     probed = map_texts(texts, lambda batch: sifted_probes(batch, sieve, reach), _PROBES)
-    rows = materialize(probed.withColumn("row", F.monotonically_increasing_id()), "probes")
+    rows = store_text_pass(probed.withColumn("row", F.monotonically_increasing_id()), "probes")
 
     hits = lookup(_occurrences(rows, prefixes), windows.select("window", "item"), ["window"], "inner")
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -81,7 +81,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame) -> DataFrame:
     shingles = materialize(shapes.selectExpr("*", "posexplode(tokens) AS (offset, token)").drop("tokens"), "shingles")
     sieve = TokenSieve.of(shingles)
     seen = map_texts(texts.select("text"), lambda batch: [sifted_tokens(batch, sieve)], "tokens array<long>")
-    uses = materialize(seen.select(F.explode("tokens").alias("token")).groupBy("token").count(), "shingle-uses")
+    uses = store_text_pass(seen.select(F.explode("tokens").alias("token")).groupBy("token").count(), "shingle-uses")
 
     by_rarity = Window.partitionBy("window").orderBy(F.zeroifnull("count"), "token", "offset")
     ranked = lookup(shingles, uses, ["token"]).withColumn("rank", F.row_number().over(by_rarity))

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallystream.operators.reuse import materialize
+from tallystream.session import default_setting
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
 # Texts are processed in slices of about this size, which keeps a task's arrays small and in the CPU's cache.
 _SLICE_BYTES = 512 * 1024
 
@@ -63,6 +69,15 @@ def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Sequence], added
     return encoded.mapInArrow(run, StructType([*carried.schema, *new_fields]))
 
 
+def store_text_pass(mapped: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` a plan with ``map_texts`` in it, handing the texts to Python about ``BATCH_BYTES`` at a time.
+
+    A task holds several copies of its batch outside the heap, where nothing can spill.
+    """
+    with default_setting(mapped.sparkSession, BATCH_BYTES_SETTING, str(BATCH_BYTES)):
+        return materialize(mapped, purpose)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into slices that exceed ``_SLICE_BYTES`` by one text at most."""
     for batch in batches:

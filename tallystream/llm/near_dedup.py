@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm.components import connected_components
-from tallystream.llm.frames import keyed_texts, map_texts
+from tallystream.llm.frames import keyed_texts, map_texts, store_text_pass
 from tallystream.llm.minhash import CirculantMinHash, shingle_sets
 from tallystream.operators.lookup import lookup, salted_join
 from tallystream.operators.reuse import materialize
@@ -52,14 +52,15 @@ def near_duplicates(
         lambda batch: hasher.sketch(shingle_sets(batch, shingle_words)),
         "n_shingles long, digest binary, buckets array<long>",
     )
-    sketches = materialize(sketched, "sketches")
+    sketches = store_text_pass(sketched, "sketches")
 
     copies, originals = _collapse_copies(sketches.where("id IS NOT NULL AND n_shingles > 0"))
     followers = _followers(originals)
     pairs = materialize(followers.select("id", "other").distinct(), "pairs")
     candidates = materialize(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "candidates")
     wanted = lookup(texts, candidates, ["id"], "semi")
-    sets = materialize(map_texts(wanted, lambda batch: [shingle_sets(batch, shingle_words)], "set array<long>"), "sets")
+    shingled = map_texts(wanted, lambda batch: [shingle_sets(batch, shingle_words)], "set array<long>")
+    sets = store_text_pass(shingled, "sets")
     if sets.count() > candidates.count():
         # Two documents would otherwise be compared once for every pair of their repeated rows.
         sets = materialize(sets.distinct(), "sets")

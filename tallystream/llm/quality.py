@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.llm import text_statistics
-from tallystream.llm.frames import map_texts, named, text_or_empty
+from tallystream.llm.frames import map_texts, named, store_text_pass, text_or_empty
 from tallystream.llm.gru import sigmoid
 from tallystream.llm.labelled import labelled_sample
 from tallystream.operators.lookup import lookup
@@ -89,7 +89,7 @@ def score_quality(
     """
     sited = docs.select(named(key), host, path, text_or_empty(text)).toDF("id", "host", "path", "text")
     measured = map_texts(sited, lambda texts: [text_statistics.measure(texts).tolist()], "statistics array<double>")
-    measured = materialize(measured, "text-statistics")
+    measured = store_text_pass(measured, "text-statistics")
 
     sample = labelled_sample(measured, "statistics", labels, key, label, max_sample_rows).toArrow().sort_by("draw")
     statistics = np.array(sample["statistics"].to_pylist()).reshape(-1, text_statistics.COUNT)
