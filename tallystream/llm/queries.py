@@ -89,14 +89,18 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document with its source's target, and the words that the mix has ``taken`` from it."""
+    """Each document with its source's target, and the words that the mix has ``taken`` from it.
+
+    Every row is credited with its own copies only, also where its ``doc_id`` is null or repeated.
+    """
     docs = load(spark, sf_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    sized = materialize(docs.select(row_no, "doc_id", "source", word_count().alias("size")), "sizes")
     rates = repetition_rates(sized, weights_in_turn(MIX_WEIGHTS), size=F.col("size"), budget=MIX_BUDGET)
-    emitted = repeat_documents(sized, rates).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    emitted = repeat_documents(sized, rates).groupBy("row_no").agg(F.sum("size").alias("taken"))
     return (
         lookup(sized, rates, ["source"])
-        .join(emitted, "doc_id", "left")
+        .join(emitted, "row_no", "left")
         .selectExpr("doc_id", "size", "source_size", "target", "zeroifnull(taken) AS taken", "source", "rate")
     )
 

@@ -5,7 +5,7 @@ import zlib
 import pytest
 
 from tallystream.llm import queries
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 STATED = [
     (queries.exact_dedup, queries.EXACT_DUPLICATES_SQL),
@@ -72,6 +72,14 @@ def test_the_mix_comes_near_each_target(spark, medium_tables, texts):
         assert abs(source["taken"].sum() - source["target"].iloc[0]) <= 4 * deviation
 
 
+def test_the_mix_credits_repeated_and_unnamed_rows_with_their_own_words(spark, tmp_path):
+    # The weights 5 and 2 fill the first source, at the rate 2, and leave the second exactly its own size.
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d e", "x"), (1, "f g h i", "y"), (None, "j k l", "y")]
+    frame(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mix = queries.source_mix(spark, str(tmp_path)).select("doc_id", "size", "taken")
+    assert_same_rows(mix, [(1, 2, 4), (1, 2, 4), (None, 3, 6), (1, 4, 4), (None, 3, 3)])
+
+
 def test_every_page_comes_back_from_the_archives(spark, small_tables):
     expected = run_sql(small_tables, "SELECT page_id, strlen(html) FROM pages")
     assert_same_rows(queries.warc_round_trip(spark, small_tables).select("page_id", "payload_bytes"), rows_of(expected))
