@@ -7,8 +7,8 @@ from tallystream.llm.frames import named
 
 
 def is_held_out(key: str = "doc_id", folds: int = 5) -> Column:
-    """Whether a row belongs to the one fold in ``folds`` that is kept for measuring accuracy."""
-    return F.crc32(named(key).cast("string").cast("binary")) % folds == 0
+    """Whether a row belongs to the one fold in ``folds`` that is kept for measuring accuracy. A null key doesn't."""
+    return (F.crc32(named(key).cast("string").cast("binary")) % folds).eqNullSafe(0)
 
 
 def labelled_sample(rows: DataFrame, value: str, labels: DataFrame, key: str, label: str, max_rows: int) -> DataFrame:
