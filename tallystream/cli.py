@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from tallystream.streaming import activity, consumer, plain_text, producer, repl
 from tallystream.streaming import transactions as live_transactions
 from tallystream.streaming.job import Until
 
+Job = Callable[..., DataFrame]
+
 
 @timed
 def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
@@ -31,7 +33,7 @@ def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataF
     return replace_table(queries[name](spark, tables), output)
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+JOBS: dict[str, Job] = {
     "features": transactions.build_features,
     "summary": transactions.build_summary,
     "validate": transactions.validate,
@@ -80,6 +82,7 @@ _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
     Sequence[str]: {"nargs": "+"},
     datetime: {"type": datetime.fromisoformat},
     Feed: {"metavar": "FOLDER"},
@@ -87,15 +90,16 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser whose options are read off the signatures of the ``JOBS``."""
-    parser = argparse.ArgumentParser(prog="tallystream", description="Transaction features and stream metrics.")
+def build_parser(jobs: Mapping[str, Job], program: str, purpose: str) -> argparse.ArgumentParser:
+    """A parser whose options are read off the signatures of the ``jobs``."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     parser.add_argument("--master", help="Spark master, such as local[1]; by default spark-submit decides")
     parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         for parameter in _parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         if any(parameter.annotation is Feed for parameter in _parameters(job)):
@@ -105,11 +109,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A failure ends the process with a non-zero status."""
-    options = build_parser().parse_args(arguments)
+    run(build_parser(JOBS, "tallystream", "Transaction features and stream metrics.").parse_args(arguments))
+
+
+def run(options: argparse.Namespace) -> None:
+    """Run the job that a parser from ``build_parser`` has chosen."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallystream").setLevel(logging.INFO)
 
-    job, values = JOBS[options.job], {}
+    job, values = options.function, {}
     for parameter in _parameters(job):
         value = getattr(options, parameter.name)
         values[parameter.name] = Feed(value, options.files_per_batch) if parameter.annotation is Feed else value
@@ -118,7 +126,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _parameters(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
 
 
