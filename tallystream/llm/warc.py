@@ -92,9 +92,10 @@ def read_archives(
 ) -> Salvage:
     """Read the ``.warc`` and ``.warc.gz`` files at or below ``path`` once, into a table in the shared folder.
 
-    A record must pass the gzip checksum, and have a version line, the mandatory fields, the declared length and the
-    declared block digest. All other bytes are quarantined as gaps, whose total is logged. So is a record or gzip
-    member beyond ``max_record_bytes``, which guards memory against corrupt lengths and compression bombs.
+    A record must have a version line, the mandatory fields, the declared length and the declared block digest. Of a
+    gzip member that is cut off or corrupt, the leading records count if it has several and these declare a digest.
+    All other bytes are quarantined as gaps, whose total is logged. So is a record beyond ``max_record_bytes``, which
+    guards memory against corrupt lengths and compression bombs. A member may have any size.
 
     The payload is the block without its HTTP header. Its digest is computed anew, except for a revisit, which has
     only the declared one. Fields that a record lacks are null. Empty files and folders give no rows.

@@ -3,8 +3,10 @@
 import base64
 import hashlib
 import re
+import sys
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,8 +18,10 @@ _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern
 _LONGEST_START = len(b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_DIGEST_KINDS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 256 * 1024
 _STEP_BYTES = 16 * 1024
+_READ_AHEAD_BYTES = 1024
 _BUFFER_BYTES = 4 * 2**20
 
 
@@ -64,8 +68,9 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
     """Every valid record of a plain or gzipped archive and every gap between them, in order.
 
     After a failed check, reading goes on at the next gzip member or version line, also inside an intact member that
-    holds several records. A false start there only makes the gap longer. Memory holds one record or member and a
-    buffer, whatever the file's size.
+    holds several records. A false start there only makes the gap longer. A member that is cut off or corrupt gives
+    its leading records, as far as their digests vouch for them. Memory holds one record and two buffers, whatever
+    the size of the file or of a member.
     """
     return _scan(_Source(file), _read_unit, max_record_bytes)
 
@@ -84,59 +89,136 @@ class _Source:
             self._start, self._buffer = offset, self._file.read_at(wanted, offset)
         return self._buffer[offset - self._start : end - self._start]
 
+    def release(self, offset: int) -> None:
+        """Promise to read nothing before ``offset`` again."""
+
     def next_start(self, offset: int) -> int:
         while offset < self.size:
+            self.release(offset)
             if found := _RECORD_START.search(self.read(offset, _STEP_BYTES + _LONGEST_START)):
                 return offset + found.start()
             offset += _STEP_BYTES
         return self.size
 
 
-_Unit = tuple[list[Record | Gap], int]
+class _Member(_Source):
+    """The content of a gzip member up to ``limit`` or to its ``damage``, and the ``end`` of that in the file.
+
+    A member that outgrows the buffer is inflated twice: to test its checksum, and then as it is read.
+    """
+
+    def __init__(self, source: _Source, offset: int, limit: int = sys.maxsize) -> None:
+        self.size, self.end, self.damage = 0, offset, None
+        self._start, self._buffer, self._pieces = 0, bytearray(), _inflate(source, offset, limit)
+        try:
+            for piece, end in _inflate(source, offset, limit):
+                self.size, self.end = self.size + len(piece), end
+                if self.size <= _BUFFER_BYTES:
+                    self._buffer += piece
+                else:
+                    self._buffer.clear()
+        except _Damage as damage:
+            self.damage = str(damage)
+
+    def read(self, offset: int, length: int) -> bytes:
+        end = min(offset + length, self.size)
+        while self._start + len(self._buffer) < end:
+            self._buffer += next(self._pieces)[0]
+        return bytes(self._buffer[offset - self._start : end - self._start])
+
+    def release(self, offset: int) -> None:
+        dropped = min(offset - self._start, len(self._buffer))
+        del self._buffer[:dropped]
+        self._start += dropped
+
+
+class _Unit(NamedTuple):
+    """What was read up to ``end``, and the ``damage`` that is already known to begin there."""
+
+    entries: Iterable[Record | Gap]
+    end: int
+    damage: str | None = None
 
 
 def _scan(source: _Source, read: Callable[[_Source, int, int], _Unit], max_bytes: int) -> Iterator[Record | Gap]:
     """All that ``read`` finds, trying again at the next possible start wherever it meets damage."""
     offset, gap = 0, None
     while offset < source.size:
+        source.release(offset)
         try:
-            entries, end = read(source, offset, max_bytes)
+            unit = read(source, offset, max_bytes)
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = source.next_start(offset + 1)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
-        yield from entries
-        offset, gap = end, None
+        yield from unit.entries
+        offset, gap = unit.end, Gap(unit.end, 0, unit.damage) if unit.damage else None
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
 
 def _read_unit(source: _Source, offset: int, max_bytes: int) -> _Unit:
-    """The plain record or the contents of the gzip member at ``offset``, and where that ends."""
+    """The plain record or the contents of the gzip member at ``offset``."""
     if source.read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
         return _read_record(source, offset, max_bytes)
-    content, end = _inflate(source, offset, max_bytes)
-    entries = list(_scan(_Source(pa.BufferReader(content)), _read_record, max_bytes))
-    if len(entries) == 1 and isinstance(entries[0], Gap):
-        raise _Damage(entries[0].reason)
-    return [entry._replace(offset=offset) for entry in entries], end
-
-
-def _inflate(source: _Source, offset: int, max_bytes: int) -> tuple[bytearray, int]:
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
-    while not inflater.eof:
-        if not (step := source.read(offset, _STEP_BYTES)):
+    member = _Member(source, offset)
+    if damage := member.damage:
+        if not (intact := _intact_bytes(member, max_bytes)):
+            raise _Damage(damage)
+        member = _Member(source, offset, intact)
+    entries = _scan(member, _read_record, max_bytes)
+    leading = list(islice(entries, 2))
+    if len(leading) == 1 and isinstance(leading[0], Gap):
+        raise _Damage(leading[0].reason)
+    end = _before_next_member(source, offset, member.end) if damage else member.end
+    return _Unit((entry._replace(offset=offset) for entry in chain(leading, entries)), end, damage)
+
+
+def _before_next_member(source: _Source, offset: int, end: int) -> int:
+    """Inflating reads a little ahead of its output, so after a cut ``end`` may already lie within the next member."""
+    first = max(end - _READ_AHEAD_BYTES, offset + 1)
+    found = source.read(first, end - first + len(_GZIP_MAGIC)).find(_GZIP_MAGIC)
+    return end if found < 0 else first + found
+
+
+def _intact_bytes(member: _Member, max_bytes: int) -> int:
+    """How far a damaged member consists of records that match a digest.
+
+    A member's only record never counts, since the damage can then lie nowhere else than in it or its wrapping.
+    """
+    offset = 0
+    while True:
+        member.release(offset)
+        try:
+            [record], end, _ = _read_record(member, offset, max_bytes)
+        except _Damage:
+            return offset
+        kind = record.fields.get("warc-block-digest", "").lower().partition(":")[0]
+        if kind not in _DIGEST_KINDS or not (offset or _VERSION_LINE.match(member.read(end, _LONGEST_START))):
+            return offset
+        offset = end
+
+
+def _inflate(source: _Source, offset: int, limit: int) -> Iterator[tuple[bytes, int]]:
+    """The first ``limit`` bytes of a gzip member in pieces, each with the place in the file where it ends."""
+    inflater, step_bytes = zlib.decompressobj(_GZIP_FORMAT), _STEP_BYTES
+    while limit and not inflater.eof:
+        if not (step := source.read(offset, step_bytes)):
             raise _Damage("truncated gzip member")
+        before = inflater.copy()
         try:
-            content += inflater.decompress(step)
+            piece = inflater.decompress(step, limit)
         except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        if len(content) > max_bytes:
-            raise _Damage("oversized record")
-        offset += len(step)
-    return content, offset - len(inflater.unused_data)
+            if len(step) == 1:
+                raise _Damage("corrupt gzip member") from error
+            # A failed step gives no output at all, so smaller ones close in on the bad byte.
+            inflater, step_bytes = before, len(step) // 2
+            continue
+        limit -= len(piece)
+        offset += len(step) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+        yield piece, offset
 
 
 def _read_record(source: _Source, offset: int, max_bytes: int) -> _Unit:
@@ -152,7 +234,7 @@ def _read_record(source: _Source, offset: int, max_bytes: int) -> _Unit:
         raise _Damage("wrong content length")
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong block digest")
-    return [Record(offset, fields, block)], end
+    return _Unit([Record(offset, fields, block)], end)
 
 
 def _parse_header(source: _Source, offset: int) -> tuple[dict[str, str], int]:
@@ -174,7 +256,7 @@ def _parse_header(source: _Source, offset: int) -> tuple[dict[str, str], int]:
 def _has_digest(block: bytes, declared: str) -> bool:
     """A digest that is absent, or of an unknown kind, can't fail."""
     algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGEST_KINDS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())

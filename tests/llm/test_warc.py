@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from itertools import accumulate
 
 import pyarrow as pa
@@ -102,6 +104,48 @@ def test_a_damaged_record_spares_the_others_in_its_gzip_member():
     assert gaps == [Gap(len(first), len(damaged), "wrong content length")]
 
 
+@many_examples
+@given(st.sampled_from([0, 6]), st.floats(0.4, 0.8), st.booleans())
+def test_a_member_that_is_cut_off_gives_each_leading_record_once(level, share, is_followed):
+    member = gzip.compress(b"".join(record(number, None) for number in range(5)), level, mtime=0)
+    cut = member[: int(share * len(member))]
+    whole_records = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(cut).count(b"WARC/1.1\r\n") - 1
+    blocks, [gap] = read(cut + record(5, 3) * is_followed)
+    assert blocks[:whole_records] == BLOCKS[:whole_records]
+    assert blocks == sorted(set(blocks), key=BLOCKS.index)
+    assert (BLOCKS[5] in blocks) == is_followed
+    assert gap.offset + gap.length == len(cut)
+    assert gap.reason.endswith("gzip member")
+
+
+@pytest.mark.parametrize("level", [0, 1, 6])
+def test_no_cut_in_a_member_costs_the_next_one(level):
+    member, following = gzip.compress(b"".join(record(number, None) for number in range(5)), level), record(5, 3)
+    for length in range(1, len(member)):
+        blocks, gaps = read(member[:length] + following)
+        assert blocks == [*BLOCKS[: len(blocks) - 1], BLOCKS[5]]
+        assert gaps
+
+
+def test_a_failed_checksum_spares_only_the_records_that_a_digest_vouches_for():
+    unvouched = record(1, None).replace(b"WARC-Block-Digest", b"Comment")
+    member = gzip.compress(record(0, None) + unvouched + record(2, None))
+    assert read(member) == (BLOCKS[:3], [])
+    blocks, [gap] = read(member[:-8] + bytes(8))
+    assert (blocks, gap.offset + gap.length, gap.reason) == (BLOCKS[:1], len(member), "corrupt gzip member")
+
+
+def test_a_member_of_any_size_is_read_in_bounded_memory():
+    large, damaged = record(0, None, BLOCKS[0] * 500), record(1, None)[:-30]
+    archive = pa.BufferReader(gzip.compress((large * 100 + damaged) * 3, 1))
+    tracemalloc.start()
+    kinds = [type(entry) for entry in salvage(archive, 2**20)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == ([Record] * 100 + [Gap]) * 3
+    assert peak < 100 * len(large)
+
+
 def test_gaps_are_listed_and_logged(spark, tmp_path, caplog):
     (tmp_path / "cut.warc.gz").write_bytes(record(0, 3) + record(1, 3)[:50])
     (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(record(2, None) + record(3, None)))
