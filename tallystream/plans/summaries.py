@@ -50,30 +50,54 @@ def category_mix(transactions: DataFrame) -> DataFrame:
 
 def period_rollup(transactions: DataFrame) -> DataFrame:
     """The ``totals`` and exact active users by day, month and all time, per category and over all of them."""
-    per_user_day = (
-        transactions.where(F.col(TIME).isNotNull())
-        .groupBy(event_date(), CATEGORY, USER)
-        .agg(*totals())
-        .withColumn("month", F.date_sub("event_date", F.dayofmonth("event_date") - 1))
-    )
+    month = F.date_sub("event_date", F.dayofmonth("event_date") - 1)
+    dated = transactions.where(F.col(TIME).isNotNull()).select(USER, AMOUNT, CATEGORY, event_date())
+    daily = dated.groupBy("event_date", CATEGORY).agg(*totals()).withColumn("month", month)
     groupings = [[*period, *code] for period in (["event_date"], ["month"], []) for code in ([CATEGORY], [])]
     grain = F.when(F.grouping("event_date") == 0, "day").when(F.grouping("month") == 0, "month").otherwise("all")
     return (
-        per_user_day.groupingSets(groupings, "event_date", "month", CATEGORY)
+        daily.groupingSets(groupings, "event_date", "month", CATEGORY)
+        .agg(grain.alias("grain"), (F.grouping(CATEGORY) == 1).alias("all_categories"), *merged_totals())
+        .withColumn("period_start", F.coalesce("event_date", "month"))
+        .unionByName(_active_users(dated.withColumn("month", month)), allowMissingColumns=True)
+        .groupBy("grain", "period_start", "all_categories", CATEGORY)
         .agg(
-            grain.alias("grain"),
-            (F.grouping(CATEGORY) == 1).alias("all_categories"),
-            F.count_distinct(USER).alias("active_users"),
-            *merged_totals(),
+            F.sum("total_transactions").alias("total_transactions"),
+            F.zeroifnull(F.sum("active_users")).alias("active_users"),
+            F.sum("total_volume").alias("total_volume"),
         )
+    )
+
+
+def _active_users(dated: DataFrame) -> DataFrame:
+    """The distinct users of those rows of ``period_rollup`` that have any.
+
+    A user's days in a month are the bits of one number, so no task holds an entry per user and day.
+    """
+    user_months = (
+        dated.where(F.col(USER).isNotNull())
+        .groupBy(USER, "month", CATEGORY)
+        .agg(F.expr("bit_or(shiftleft(1, dayofmonth(event_date) - 1)) AS days"))
+    )
+    groupings = [[USER, *period, *code] for period in (["month"], []) for code in ([CATEGORY], [])]
+    users_by_day = F.array(*(F.sum(F.getbit("days", F.lit(day))) for day in range(31)))
+    counted = (
+        user_months.groupingSets(groupings, USER, "month", CATEGORY)
+        .agg((F.grouping(CATEGORY) == 1).alias("all_categories"), F.bit_or("days").alias("days"))
+        .groupBy("month", "all_categories", CATEGORY)
+        .agg(F.array_prepend(users_by_day, F.count("*")).alias("users"))
+    )
+    # Day 0 stands for the whole month, or for all time where there is no month.
+    day = F.col("day")
+    return (
+        counted.select("*", F.posexplode("users").alias("day", "active_users"))
+        .where("active_users > 0 AND (month IS NOT NULL OR day = 0)")
         .select(
-            "grain",
-            F.coalesce("event_date", "month").alias("period_start"),
+            F.when(day > 0, "day").when(F.col("month").isNotNull(), "month").otherwise("all").alias("grain"),
+            F.date_add("month", F.greatest(day - 1, F.lit(0))).alias("period_start"),
             "all_categories",
             CATEGORY,
-            "total_transactions",
             "active_users",
-            "total_volume",
         )
     )
 
