@@ -24,6 +24,7 @@ from tallystream.streaming.watermark import CLOCK, ClockedInput, clock_window, w
 
 # Spark drops a row that is exactly at the watermark, so the watermark stays this much further behind.
 _MARGIN_SECONDS = 1
+_BUNDLE_SECONDS = 1
 
 
 @timed
@@ -103,22 +104,34 @@ def undelivered_alerts(
 
     ``sent`` lands in order of event time and ``received`` in order of arrival. Sends and receipts
     wait in one state under their event time, and leave it together once both feeds have moved on.
+
+    Storing and evicting a state row costs far more than matching an event. So a row bundles what one task has
+    read of one second, and a busy second has as many rows as tasks read it.
     """
     job = StreamJob(spark, output)
     details = ["send_id", "connection_id", *EVENT_KEY, "amount", "event_type"]
     on_time = arrived_within(deadline_seconds)
-    logged = ClockedInput(SENT_EVENTS, "event_time", late_table="late_sends")
-    timely = ClockedInput(RECEIVED_EVENTS, "event_time", lambda rows: rows.where(on_time))
+    logged = ClockedInput(SENT_EVENTS, "event_time", window_seconds=_BUNDLE_SECONDS, late_table="late_sends")
+    timely = ClockedInput(RECEIVED_EVENTS, "event_time", lambda rows: rows.where(on_time), _BUNDLE_SECONDS)
     sends = job.on_clock(sent, logged, _MARGIN_SECONDS, closable=True).select(CLOCK, *details)
     # A timely receipt can be a deadline early, and the next one a deadline late.
     receipts = job.on_clock(received, timely, 2 * deadline_seconds + _MARGIN_SECONDS, closable=True)
     waiting = sends.unionByName(receipts.select(CLOCK, *EVENT_KEY), allowMissingColumns=True)
+    is_send = F.col("send_id").isNotNull()
+    bundles = (
+        waiting.withColumn("task", F.spark_partition_id())
+        .groupBy(clock_window(_BUNDLE_SECONDS), "task")
+        .agg(
+            F.collect_set(F.when(is_send, F.struct(*details))).alias("sends"),
+            F.collect_set(F.when(~is_send, F.struct(*EVENT_KEY))).alias("receipts"),
+        )
+    )
 
     def raise_alerts(settled: DataFrame, label: str, alerts: BatchTable) -> None:
-        delivered = settled.where("send_id IS NULL").select(*EVENT_KEY)
-        missing = salted_join(settled.where("send_id IS NOT NULL"), delivered, EVENT_KEY, "anti")
+        delivered = settled.select(F.inline("receipts"))
+        missing = salted_join(settled.select(F.inline("sends")), delivered, EVENT_KEY, "anti").distinct()
         alerts.append(label, missing.withColumn("deadline", F.col("event_time") + seconds(deadline_seconds)))
 
-    read = job.on_closed("alerts", waiting.groupBy(CLOCK, *details).count().select(*details), raise_alerts)
+    read = job.on_closed("alerts", bundles.select("sends", "receipts"), raise_alerts)
     job.run(until)
     return read()
