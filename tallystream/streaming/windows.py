@@ -2,7 +2,8 @@
 
 The state holds a count per window and distinct latency, not a list per window. Even a single busy
 window is therefore spread over every state partition. When the watermark closes a window, its
-counts leave the state together and the percentiles are taken from them.
+counts leave the state together and the percentiles are taken from them. Sliding windows spread their
+state by latency bucket and task instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,8 @@ from tallystream.streaming.event_closed import write_report
 from tallystream.streaming.job import Carry, StreamJob, TableReader, Until, batch_label
 from tallystream.streaming.watermark import CLOCK, CLOCK_LEAD_SECONDS, ClockedInput, clock_window, window_edge
 
-# Rises with the latency, in steps of about a percent.
-_LATENCY_BUCKET = "int(100 * sign(latency_us) * log1p(abs(latency_us)))"
+# Rises with the latency, in steps of about five percent.
+_LATENCY_BUCKET = "int(20 * sign(latency_us) * log1p(abs(latency_us)))"
 
 
 @timed
@@ -67,6 +68,9 @@ def sliding_metrics(
     The state holds an event's latency only under the first of its windows to close. The others get a
     row without a latency, which just tells when they close, and take the latency over from there.
     They take it as a count per latency bucket, and sort only the few buckets that hold a wanted rank.
+
+    Nearly all latencies differ, and a state row for each would cost more than all the rest. So a row lists those
+    of one bucket that one task has read, and a busy bucket has as many rows as tasks read it.
     """
     if slide_seconds < 1 or window_seconds % slide_seconds:
         raise ValueError(f"slide_seconds must divide window_seconds, got {slide_seconds} and {window_seconds}")
@@ -75,16 +79,20 @@ def sliding_metrics(
     reach = window_seconds - slide_seconds
 
     def publish(latencies: DataFrame, first: int | None, last: int | None, label: str) -> None:
-        def in_windows(rows: DataFrame) -> DataFrame:
-            starts = F.expr(f"explode(sequence(pane, pane + {reach}, {slide_seconds})) AS second")
-            return rows.select("*", starts).where(F.col("second").between(first, last))
-
-        panes = latencies.withColumnRenamed("second", "pane").withColumn("bucket", F.expr(_LATENCY_BUCKET))
-        with cached(_with_wanted_ranks(in_windows(_buckets(panes, "pane")))) as buckets:
-            opened = buckets.where("is_wanted").select("pane", "bucket", "second")
-            detailed = lookup(panes, opened, ["pane", "bucket"], "inner")
-            histogram = detailed.unionByName(buckets.where("NOT is_wanted").select(*detailed.columns))
-            metrics = window_metrics(histogram, ["second"], window_seconds, weight="events")
+        panes = latencies.withColumnRenamed("second", "pane")
+        coarse = panes.selectExpr(
+            "bucket", "array_min(latencies) AS latency_us", "size(latencies) AS events", "purchase", "pane"
+        ).withColumn("second", F.expr(f"explode(sequence(pane, pane + {reach}, {slide_seconds}))"))
+        with cached(_with_wanted_ranks(_buckets(coarse.where(F.col("second").between(first, last))))) as buckets:
+            own_panes = f"explode(sequence(second - {reach}, second, {slide_seconds})) AS pane"
+            opened = buckets.where("is_wanted").selectExpr(own_panes, "bucket", "second")
+            detailed = lookup(panes, opened, ["pane", "bucket"], "inner").selectExpr(
+                "second", "explode(latencies) AS latency_us", "1L AS events", "double(NULL) AS purchase"
+            )
+            others = buckets.selectExpr(
+                "second", "if(is_wanted, NULL, latency_us)", "if(is_wanted, 0, events)", "purchase"
+            )
+            metrics = window_metrics(detailed.union(others), ["second"], window_seconds, weight="events")
             start = from_epoch_micros(F.col("second") * MICROS_PER_SECOND)
             table.append(label, _with_edges(metrics, start, window_seconds))
 
@@ -92,7 +100,7 @@ def sliding_metrics(
         earlier = recent.load(spark, batch_id)
         with cached(batch) as closed:
             first, last = closed.agg(F.min("second"), F.max("second")).first()
-            latencies = (closed if earlier is None else closed.unionByName(earlier)).where("latency_us IS NOT NULL")
+            latencies = (closed if earlier is None else closed.unionByName(earlier)).where("bucket IS NOT NULL")
             still_needed = latencies if last is None else latencies.where(F.col("second") + reach > last)
             side_by_side(
                 spark,
@@ -105,7 +113,12 @@ def sliding_metrics(
     closes_first = F.unix_seconds(CLOCK) >= F.unix_seconds("window.start") + reach
     kept_once = windowed.withColumn("latency_us", F.when(closes_first, F.col("latency_us")))
     second = (F.unix_seconds("window.start") - CLOCK_LEAD_SECONDS).alias("second")
-    job.each_batch("metrics", latency_histogram(kept_once, "window").select("*", second).drop("window"), handle)
+    bundles = (
+        kept_once.withColumns({"bucket": F.expr(_LATENCY_BUCKET), "task": F.spark_partition_id()})
+        .groupBy("window", "bucket", "task")
+        .agg(F.collect_list("latency_us").alias("latencies"), F.sum("purchase").alias("purchase"))
+    )
+    job.each_batch("metrics", bundles.select(second, "bucket", "latencies", "purchase"), handle)
     job.run(until)
     return table.read()
 
@@ -179,10 +192,10 @@ def _write_metrics(job: StreamJob, events: DataFrame, window_seconds: int, text_
     return job.on_closed("metrics", _histograms(events, window_seconds), publish if text_report else store)
 
 
-def _buckets(histogram: DataFrame, key: str) -> DataFrame:
-    """A coarser histogram, in which each bucket's least latency stands for all of its events."""
+def _buckets(histogram: DataFrame) -> DataFrame:
+    """One row per window and bucket, in which the bucket's least latency stands for all of its events."""
     sums = (F.sum(name).alias(name) for name in ("events", "purchase"))
-    return histogram.groupBy(key, "bucket").agg(F.min("latency_us").alias("latency_us"), *sums)
+    return histogram.groupBy("second", "bucket").agg(F.min("latency_us").alias("latency_us"), *sums)
 
 
 def _with_wanted_ranks(buckets: DataFrame) -> DataFrame:
