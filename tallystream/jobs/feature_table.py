@@ -53,14 +53,21 @@ class FeatureTable:
         )
 
     def _merge_one(self, label: str, batch: DataFrame) -> None:
-        """One scan of the table yields both the rows that the batch can change and those that enter as a total."""
+        """One scan of the table yields both the rows that the batch can change and those that enter as a total.
+
+        The running means pass over their input up to four times, so the batch and the totals are cached for them.
+        """
         stored = self._batches.read().where("NOT restated").drop("restated", *FEATURES)
-        with cached(batch.groupBy(USER).agg(F.expr(f"min({_TIME_NULLS_FIRST}) AS _earliest"))) as earliest:
+        first_time = F.expr(f"min({_TIME_NULLS_FIRST}) AS _earliest")
+        with cached(batch), cached(batch.groupBy(USER).agg(first_time)) as earliest:
             is_reached = F.expr(f"{_TIME_NULLS_FIRST} >= _earliest")
             of_same_users = lookup(stored, earliest, [USER], "inner").withColumn("restated", is_reached)
-            with cached(of_same_users.drop("_earliest")) as known:
+            with (
+                cached(of_same_users.drop("_earliest")) as known,
+                cached(user_totals(known.where("NOT restated"))) as earlier,
+            ):
                 changing = _as_first_written(batch).unionByName(known.where("restated"))
-                featured = continue_features(changing, user_totals(known.where("NOT restated")))
+                featured = continue_features(changing, earlier)
                 self._batches.append(label, featured.select(*batch.columns, *FEATURES, "restated"))
 
 

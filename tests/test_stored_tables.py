@@ -13,7 +13,7 @@ from tallystream.schemas import DELIVERIES, TRANSACTIONS
 from tallystream.sources import commits
 from tallystream.sources.commits import BatchTable, UpsertTable
 from tallystream.sources.folders import Folder
-from tests.support import assert_same_rows, at, frame, land, rows_of
+from tests.support import assert_same_rows, at, frame, land, rows_of, rows_read
 
 
 def data_files(folder):
@@ -84,6 +84,36 @@ def test_the_feature_table_equals_a_rebuild_after_every_commit(spark, tmp_path,
     assert len(merged) == 100
 
 
+def test_a_merge_reads_its_delivery_once(spark, tmp_path):
+    size, table = 20_000, FeatureTable(spark, f"{tmp_path}/table")
+    table.merge({"history": frame(spark, some_transactions(0, 30), TRANSACTIONS)})
+    delivery = spark.read.parquet(land(tmp_path / "new", some_transactions(1, size), TRANSACTIONS))
+    assert size <= rows_read(spark, lambda: table.merge({"delivery": delivery})) < 2 * size
+
+
+def test_a_backlog_of_odd_rows_goes_on_after_a_stop_and_equals_a_rebuild(either_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_LIVE_COMMITS", 3)
+    history = [(user, 1.0 + hour, at(3_600 * hour), "A") for user in (1, 2, 3, None) for hour in range(15)]
+    batches = {
+        "history": [*history, (2, None, None, None), (3, float("inf"), at(0), "A"), (4, None, at(0), "A")],
+        "late": [(1, 50.0, at(3_600), "B"), (None, None, at(36_000), None), (5, 1.0, at(90_000), "B")] * 2,
+        "empty": [],
+        "untimed": [(None, 7.0, None, "C"), (2, -3.0, at(43_200), "C"), (5, 3.0, None, "C")],
+        "timely": [(user, 9.0, at(90_000), "D") for user in (1, 2, 3, 4, 5, 5, None)],
+    }
+    offered = {label: frame(either_spark, rows, TRANSACTIONS) for label, rows in batches.items()}
+    FeatureTable(either_spark, str(tmp_path)).merge({"history": offered["history"]})
+    with monkeypatch.context() as crash, pytest.raises(TypeError):
+        crash.setattr(BatchTable, "compact", None)
+        FeatureTable(either_spark, str(tmp_path)).merge(offered)
+    assert [label for label in batches if label in BatchTable(either_spark, str(tmp_path))] == ["history", "late"]
+
+    table = FeatureTable(either_spark, str(tmp_path))
+    table.merge(offered)
+    everything = [row for rows in batches.values() for row in rows]
+    assert_same_rows(table.read(), add_features(frame(either_spark, everything, TRANSACTIONS)))
+
+
 @pytest.mark.parametrize(
     "job", [deliveries.refresh_features, deliveries.refresh_daily_summary, deliveries.refresh_user_snapshot]
 )
