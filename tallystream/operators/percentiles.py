Summarise hot categories while their slices are counted

Symptom: feature_statistics scanned the stored features three times to place every value in its slice, the last time only for counts, means and ranges.
Evidence: On 4,500,000 rows it read 40,500,000 in 9 scans; the stage with that last scan was the costliest, at 26 of 76 JVM CPU seconds.
Fix: The percentile operator also takes aggregates that can be computed in parts and gathers them with the slice counts; only slices that hold a rank are picked out again, and they are sorted without the columns that their slice already tells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 644 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.98 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4323 -> 3105 s, shuffle 5.58 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 28.98 -> 23.62 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 901 -> 616 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.87 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -3,31 +3,40 @@
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here values are
 ranked by a sort, which can spill, and the two around each wanted rank are picked by an ordinary
 aggregate. A hot group is first cut into slices by value (see ``skew``). Counting the slices shows
-which few hold a wanted rank; only those are shuffled and sorted.
+which few hold a wanted rank; only those are shuffled and sorted. Aggregates that can be computed in
+parts are taken in the same pass as the counts, so the other slices are not needed again.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystream.operators.names import helper_name
+from tallystream.operators.running import Fold
 from tallystream.operators.skew import (
     IS_TIE_SLICE,
     IS_UNSLICED,
     KEY_OF_SLICE,
     SLICE,
     broadcast_per_slice,
+    join_on,
     slice_hot_keys,
 )
 
+# By the name of its result, a ``Fold`` and the column that it takes in.
+Folds = Mapping[str, tuple[Fold, Column]]
+
+_PLACE = (SLICE, "_slice_before", "_slice_through", "_key_size", "_needs_sort")
+
 
 def aggregate_with_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    aggregates: Sequence[Column] = (),
+    aggregates: Sequence[Column] | Folds = (),
     *,
     weight: str | None = None,
 ) -> DataFrame:
@@ -35,7 +44,7 @@ def aggregate_with_percentiles(
 
     A percentile is interpolated linearly at rank (n - 1) * fraction of the n non-null values. It is
     an exact decimal for integer values and a double for doubles. With ``weight``, a row stands for
-    that many copies of its value.
+    that many copies of its value. If a group is hot, ``aggregates`` given as ``Folds`` save a pass over the rows.
     """
     exact = {name: Decimal(str(fraction)) for name, fraction in fractions.items()}
     if not exact or not all(0 <= fraction <= 1 for fraction in exact.values()):
@@ -43,11 +52,15 @@ def aggregate_with_percentiles(
     groups, measure = [f"`{key}`" for key in keys], f"`{value}`"
     copies = f"if({measure} IS NULL, 0, {f'`{weight}`' if weight else 1})"
     sliced = slice_hot_keys(rows, keys, [value])
+    picks = [F.expr(f"{_percentile(measure, fraction)} AS `{name}`") for name, fraction in exact.items()]
+    if isinstance(aggregates, Mapping):
+        if sliced is not None:
+            return _folded_in_slices(sliced, keys, measure, copies, exact.values(), aggregates, picks)
+        aggregates = _of_values(aggregates)
     if sliced is None:
         ranked = _ranked(rows, groups, measure, copies)
     else:
         ranked = _ranked_in_slices(sliced, groups, measure, copies, exact.values())
-    picks = (F.expr(f"{_percentile(measure, fraction)} AS `{name}`") for name, fraction in exact.items())
     return ranked.groupBy(*keys).agg(*aggregates, *picks)
 
 
@@ -66,23 +79,82 @@ def _ranked_in_slices(
 ) -> DataFrame:
     """Like ``_ranked``, but the rows of a slice whose order can't matter all get the slice's last rank."""
     counts = sliced.groupBy(SLICE).agg(F.expr(f"sum({copies}) AS _values"))
+    placed = sliced.join(broadcast_per_slice(_with_places(counts, fractions).select(*_PLACE)), SLICE)
+    by_row = _ranked_by_row(_ranked(placed.where("_needs_sort"), [*groups, SLICE], measure, copies))
+    return by_row.unionByName(_ranked_by_slice(placed))
+
+
+def _folded_in_slices(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    measure: str,
+    copies: str,
+    fractions: Iterable[Decimal],
+    folds: Folds,
+    picks: Sequence[Column],
+) -> DataFrame:
+    """Per group, ``folds`` and ``picks``. The least value of a slice that needs no sort stands in for all its rows."""
+    groups = [f"`{key}`" for key in keys]
+    # Groups that were left whole share one row, which keeps the table of slices bounded.
+    hot_groups = (F.expr(f"if({IS_UNSLICED}, NULL, {group}) AS {group}") for group in groups)
+    parts = sliced.groupBy(SLICE, *hot_groups).agg(
+        F.expr(f"sum({copies}) AS _values"), F.expr(f"min({measure}) AS {measure}"), *_of_values(folds)
+    )
+    largest_first = Window.partitionBy(F.expr(KEY_OF_SLICE)).orderBy(F.desc("_values"), SLICE)
+    whole_key = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        helper_name(f"total_{name}"): fold.of_parts(F.col(name), lambda aggregate: aggregate.over(whole_key))
+        for name, (fold, _) in folds.items()
+    }
+    is_first = F.expr(f"NOT {IS_UNSLICED}") & (F.row_number().over(largest_first) == 1)
+    slices = broadcast_per_slice(_with_places(parts, fractions).withColumns({**totals, "_first": is_first}))
+
+    by_row = _ranked_by_row(_sorted_slices(sliced, slices, keys, measure, copies))
+    ranked = by_row.unionByName(_ranked_by_slice(slices.select(*groups, measure, *_PLACE)), allowMissingColumns=True)
+    picked = ranked.groupBy(*keys).agg(*_of_values(folds), *picks)
+    of_hot_groups = slices.where("_first").select(*groups, F.lit(True).alias("_is_hot"), *totals)
+    chosen = {name: F.when(F.col("_is_hot"), F.col(total)).otherwise(F.col(name)) for name, total in zip(folds, totals)}
+    return join_on(picked, of_hot_groups, keys, "left").withColumns(chosen).drop("_is_hot", *totals)
+
+
+def _sorted_slices(sliced: DataFrame, slices: DataFrame, keys: Sequence[str], measure: str, copies: str) -> DataFrame:
+    """Rank the rows within the slices that need it. What their slice tells about them is joined on after the sort."""
+    of_slice = {key: helper_name(f"key{place}") for place, key in enumerate(keys)}
+    needed = slices.where("_needs_sort").withColumnsRenamed(of_slice).select(*_PLACE, *of_slice.values())
+    unless_hot = {key: F.when(F.expr(IS_UNSLICED), F.col(key)) for key in keys}
+    narrow = sliced.join(needed, SLICE, "semi").withColumns(unless_hot)
+    ranked = _ranked(narrow, [SLICE, *(f"`{key}`" for key in keys)], measure, copies).join(needed, SLICE)
+    return ranked.withColumns({key: F.coalesce(key, other) for key, other in of_slice.items()}).drop(*of_slice.values())
+
+
+def _of_values(folds: Folds) -> list[Column]:
+    return [fold.of_values(value, lambda whole: whole).alias(name) for name, (fold, value) in folds.items()]
+
+
+def _with_places(counts: DataFrame, fractions: Iterable[Decimal]) -> DataFrame:
+    """From each slice's number of ``_values``, add its ``_PLACE`` among the ranks of its group."""
     holds_a_rank = " OR ".join(
         f"{_reaches_lower('_through', fraction)} AND NOT {_reaches_upper('(_through - _values)', fraction)}"
         for fraction in fractions
     )
-    slices = _ranked(counts, [KEY_OF_SLICE], SLICE, "_values").selectExpr(
-        SLICE,
+    return _ranked(counts, [KEY_OF_SLICE], SLICE, "_values").selectExpr(
+        "*",
         "_through - _values AS _slice_before",
         "_through AS _slice_through",
         f"if({IS_UNSLICED}, NULL, _size) AS _key_size",
         f"{IS_UNSLICED} OR ({holds_a_rank}) AND NOT {IS_TIE_SLICE} AS _needs_sort",
     )
-    placed = sliced.join(broadcast_per_slice(slices), SLICE)
-    by_row = _ranked(placed.where("_needs_sort"), [*groups, SLICE], measure, copies).withColumns(
+
+
+def _ranked_by_row(placed: DataFrame) -> DataFrame:
+    """Turn ranks within a slice into ranks within its group."""
+    return placed.withColumns(
         {"_through": F.expr("_slice_before + _through"), "_size": F.expr("coalesce(_key_size, _size)")}
     )
-    by_slice = placed.where("NOT _needs_sort").selectExpr("*", "_slice_through AS _through", "_key_size AS _size")
-    return by_row.unionByName(by_slice)
+
+
+def _ranked_by_slice(placed: DataFrame) -> DataFrame:
+    return placed.where("NOT _needs_sort").selectExpr("*", "_slice_through AS _through", "_key_size AS _size")
 
 
 def _reaches_lower(values: str, fraction: Decimal) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystream.functions.values import is_valid_amount
 from tallystream.operators.percentiles import aggregate_with_percentiles
 from tallystream.operators.reuse import materialize
-from tallystream.operators.running import SUM, Running, with_running
+from tallystream.operators.running import COUNT, MAX, MIN, MOMENTS, SUM, Running, with_running
 from tallystream.operators.skew import join_on
 from tallystream.plans.features import AMOUNT, CATEGORY, FEATURES, USER
 from tallystream.schemas import CATEGORIES
@@ -17,19 +17,26 @@ from tallystream.schemas import CATEGORIES
 def feature_statistics(featured: DataFrame, features: Sequence[str] = (AMOUNT, *FEATURES)) -> DataFrame:
     """Per category and feature: counts, mean, standard deviation, range and exact percentiles."""
     values = featured.unpivot(CATEGORY, list(features), "feature_name", "value")
-    return aggregate_with_percentiles(
-        values,
-        [CATEGORY, "feature_name"],
-        "value",
-        {"p50": 0.5, "p95": 0.95, "p99": 0.99},
-        [
-            F.count("value").alias("value_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("stddev_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        ],
+    value, fractions = F.col("value"), {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    folds = {
+        "value_count": (COUNT, value),
+        "row_count": (COUNT, F.lit(1)),
+        "value_sum": (SUM, value.cast("double")),
+        "moments": (MOMENTS, value),
+        "min_value": (MIN, value),
+        "max_value": (MAX, value),
+    }
+    count = F.col("value_count")
+    return aggregate_with_percentiles(values, [CATEGORY, "feature_name"], "value", fractions, folds).select(
+        CATEGORY,
+        "feature_name",
+        count,
+        (F.col("row_count") - count).alias("null_count"),
+        F.try_divide("value_sum", count).alias("mean_value"),
+        F.sqrt(F.try_divide("moments.scatter", count - 1)).alias("stddev_value"),
+        "min_value",
+        "max_value",
+        *fractions,
     )
 
 
